@@ -9,13 +9,21 @@ shared checkpoint folder and return a report DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import access as A
+from ..operators import invitations as I
 from ..operators import messages as M
 from ..sources.tables import Tables
 
 
+# The reference instant of the chat data set: all reports and writes use it as "now".
+AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -84,3 +92,161 @@ def message_cards_search(spark: SparkSession, root: str) -> DataFrame:
     """In-workspace search hits as search-page cards."""
     t = _t(spark, root)
     return M.message_cards_search(M.search_workspace_messages(t, _workspace_searches(t)))
+
+
+# -- directory and access ----------------------------------------------------
+
+def _distinct_keys(t: Tables, column: str) -> DataFrame:
+    return t.write_requests.where(F.col(column).isNotNull()) \
+        .select(F.col(column).alias("lookup_key")).distinct()
+
+
+def resolve_users_by_username(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve every distinct username named in the write log to an account."""
+    t = _t(spark, root)
+    return A.resolve_users(t, _distinct_keys(t, "username"), by="username")
+
+
+def resolve_users_by_email(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve every distinct e-mail named in the write log to an account."""
+    t = _t(spark, root)
+    return A.resolve_users(t, _distinct_keys(t, "email"), by="email")
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts joined with their profiles."""
+    return A.user_profiles(_t(spark, root))
+
+
+def workspace_admins(spark: SparkSession, root: str) -> DataFrame:
+    """Administrators of every workspace."""
+    return A.workspace_admins(_t(spark, root))
+
+
+def workspace_admins_with_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Administrators who have a profile, with nickname and joining time."""
+    return A.workspace_admins(_t(spark, root), with_profile=True)
+
+
+def workspace_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Member list of every workspace."""
+    return A.workspace_roster(_t(spark, root))
+
+
+def workspace_invite_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Per page view, the other members who can be invited to a channel."""
+    t = _t(spark, root)
+    return A.workspace_members_for_viewers(t, _page_views(t), exclude_viewer=True)
+
+
+def dm_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Per page view, the members one can message directly, the viewer flagged."""
+    t = _t(spark, root)
+    return A.workspace_members_for_viewers(t, _page_views(t), exclude_viewer=False)
+
+
+def user_workspaces(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's joined workspaces as dashboard cards."""
+    return A.user_workspaces(_t(spark, root))
+
+
+def workspace_access(spark: SparkSession, root: str) -> DataFrame:
+    """The workspace membership gate per page view."""
+    t = _t(spark, root)
+    return A.workspace_access(t, _page_views(t))
+
+
+def workspace_access_by_email(spark: SparkSession, root: str) -> DataFrame:
+    """Membership check by normalised e-mail for every workspace invitation request."""
+    t = _t(spark, root)
+    req = _writes(t, "invite_to_workspace").where(F.col("email").isNotNull())
+    return A.workspace_access_by_email(t, req)
+
+
+def visible_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Per page view, the sidebar's channels, oldest first."""
+    t = _t(spark, root)
+    return A.visible_channels(t, _page_views(t))
+
+
+def channel_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every channel with its members."""
+    return A.channel_members(_t(spark, root))
+
+
+def channel_members_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Channel lookups by (workspace, exact name) from channel-creation requests."""
+    t = _t(spark, root)
+    return A.channel_members_by_name(t, _writes(t, "create_channel").select("request_id", "workspace_id", "name"))
+
+
+def channel_access(spark: SparkSession, root: str) -> DataFrame:
+    """The channel page verdict for every posting request read as a page open."""
+    t = _t(spark, root)
+    req = _writes(t, "post_message").select("request_id", "workspace_id", "channel_id",
+                                            F.col("actor_id").alias("user_id"))
+    return A.channel_access(t, req)
+
+
+def find_direct_channels(spark: SparkSession, root: str) -> DataFrame:
+    """The shared direct channel for every open-direct-channel request."""
+    t = _t(spark, root)
+    return A.find_direct_channels(t, _writes(t, "open_direct_channel"))
+
+
+def direct_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Per page view, the viewer's direct conversations, one per partner."""
+    t = _t(spark, root)
+    return A.direct_conversations(t, _page_views(t))
+
+
+def direct_channel_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The header each member sees on each direct channel page."""
+    return A.direct_channel_headers(_t(spark, root))
+
+
+# -- invitations ---------------------------------------------------------------
+
+def stale_invite_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per public channel, invitations older than five days not answered by joining."""
+    return I.stale_invite_counts(_t(spark, root), AS_OF)
+
+
+def stale_pending_invite_counts(spark: SparkSession, root: str) -> DataFrame:
+    """As stale_invite_counts, counting only invitations still pending."""
+    return I.stale_invite_counts(_t(spark, root), AS_OF, pending_only=True)
+
+
+def pending_workspace_invitations(spark: SparkSession, root: str) -> DataFrame:
+    """Open invitations addressed to each registered address."""
+    return I.pending_workspace_invitations(_t(spark, root), AS_OF)
+
+
+def actionable_invitations(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the open invitations they can act on."""
+    return I.actionable_invitations(_t(spark, root), AS_OF)
+
+
+def has_pending_workspace_invitation(spark: SparkSession, root: str) -> DataFrame:
+    """Open-invitation screen for every workspace invitation request."""
+    t = _t(spark, root)
+    return I.has_pending_workspace_invitation(t, _writes(t, "invite_to_workspace"), AS_OF)
+
+
+def has_pending_channel_invitation(spark: SparkSession, root: str) -> DataFrame:
+    """Pending-invitation screen for every channel invitation request."""
+    t = _t(spark, root)
+    req = _writes(t, "invite_to_channel").select("request_id", "channel_id",
+                                                 F.col("target_id").alias("invitee_id"))
+    return I.has_pending_channel_invitation(t, req)
+
+
+def pending_channel_invitations(spark: SparkSession, root: str) -> DataFrame:
+    """Per page view, pending invitations to private channels of the workspace."""
+    t = _t(spark, root)
+    return I.pending_channel_invitations(t, _page_views(t))
+
+
+def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's workspace and invitation counts."""
+    return I.dashboard_view(_t(spark, root), AS_OF)
