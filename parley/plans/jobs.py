@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import access as A
+from ..operators import integrity as C
 from ..operators import invitations as I
 from ..operators import messages as M
-from ..sources.tables import Tables
+from ..schema import ALL_TABLES, CHAT_TABLES
+from ..session import scratch_dir
+from ..sources.tables import Tables, read_tables, table_row_counts, write_tables
 
 
 # The reference instant of the chat data set: all reports and writes use it as "now".
@@ -250,3 +253,101 @@ def pending_channel_invitations(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
     """Every user's workspace and invitation counts."""
     return I.dashboard_view(_t(spark, root), AS_OF)
+
+
+# -- tables, integrity and erasure ---------------------------------------------
+
+def read_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the eleven tables with their declared schemas; row count per table.
+
+    Fails, naming the table, when a declared column is missing or mistyped.
+    """
+    return table_row_counts(read_tables(spark, root, ALL_TABLES), ALL_TABLES)
+
+
+def write_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the nine chat tables to a fresh folder as a full refresh."""
+    return write_tables(_t(spark, root), scratch_dir(spark, "tables"), mode="refresh")
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Channel invitations reduced to their references, refilled with defaults."""
+    rows = _t(spark, root).channel_invitations.select("channel_id", "inviter_id", "invitee_id")
+    return C.apply_defaults("channel_invitations", rows, AS_OF)
+
+
+def audit_columns(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in required columns and out-of-domain enum values."""
+    return C.audit_columns(_t(spark, root))
+
+
+def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated primary and unique key values."""
+    return C.audit_unique_keys(_t(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References to missing parents."""
+    return C.audit_foreign_keys(_t(spark, root))
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Run the three audits, write their findings, and summarise per table and rule."""
+    t = _t(spark, root)
+    out = scratch_dir(spark, "integrity")
+    C.audit_columns(t).write.parquet(f"{out}/column_findings.parquet")
+    C.audit_unique_keys(t).write.parquet(f"{out}/key_findings.parquet")
+    C.audit_foreign_keys(t).write.parquet(f"{out}/reference_findings.parquet")
+    summary = C.integrity_summary(
+        spark.read.parquet(f"{out}/column_findings.parquet"),
+        spark.read.parquet(f"{out}/key_findings.parquet"),
+        spark.read.parquet(f"{out}/reference_findings.parquet"),
+    )
+    summary.write.parquet(f"{out}/summary.parquet")
+    return spark.read.parquet(f"{out}/summary.parquet")
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean tables and the quarantine to a fresh folder; return the quarantine."""
+    t = _t(spark, root)
+    out = scratch_dir(spark, "quarantine")
+    clean, quarantine = C.quarantine_invalid_rows(t)
+    quarantine.write.parquet(f"{out}/quarantine.parquet")
+    write_tables(Tables(spark, None, clean), f"{out}/clean", mode="refresh", names=CHAT_TABLES)
+    q = spark.read.parquet(f"{out}/quarantine.parquet")
+    q.groupBy("table_name", "reason").count().write.parquet(f"{out}/quarantine_counts.parquet")
+    return q
+
+
+def _targets(t: Tables, kind: str, name: str) -> DataFrame:
+    return _writes(t, kind).select(F.col("target_id").alias(name))
+
+
+def delete_users(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every user named by a delete_user request; write the next snapshot."""
+    t = _t(spark, root)
+    nxt, report, refused = C.delete_users(t, _targets(t, "delete_user", "user_id"))
+    out = scratch_dir(spark, "delete_users")
+    write_tables(nxt, f"{out}/tables", mode="refresh",
+                 names=("users", "profiles", "workspace_memberships", "channel_memberships", "messages"))
+    refused.write.parquet(f"{out}/refused.parquet")
+    return report
+
+
+def delete_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every channel named by a delete_channel request; write the next snapshot."""
+    t = _t(spark, root)
+    nxt, report = C.delete_channels(t, _targets(t, "delete_channel", "channel_id"))
+    write_tables(nxt, f"{scratch_dir(spark, 'delete_channels')}/tables", mode="refresh",
+                 names=("channels", "channel_memberships", "channel_invitations", "messages"))
+    return report
+
+
+def delete_workspaces(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every workspace named by a delete_workspace request; write the next snapshot."""
+    t = _t(spark, root)
+    nxt, report = C.delete_workspaces(t, _targets(t, "delete_workspace", "workspace_id"))
+    write_tables(nxt, f"{scratch_dir(spark, 'delete_workspaces')}/tables", mode="refresh",
+                 names=("workspaces", "workspace_memberships", "workspace_invitations", "channels",
+                        "channel_memberships", "channel_invitations", "messages"))
+    return report

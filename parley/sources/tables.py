@@ -9,6 +9,7 @@ nulls, invalid enum text, repeated rows and dangling references pass through.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -164,7 +165,7 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
     counts = []
     for n in names:
         df = frames[n].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[n].fields])
-        obs = Observation(f"rows_{n}")
+        obs = Observation(f"rows_{n}_{uuid.uuid4().hex}")
         df = df.observe(obs, F.count(F.lit(1)).alias("n"))
         (df.sortWithinPartitions(*WRITE_ORDER[n])
            .write.mode("overwrite" if mode == "refresh" else "append")
