@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import access as A
+from ..operators import ingest as W
 from ..operators import integrity as C
 from ..operators import invitations as I
 from ..operators import messages as M
@@ -351,3 +352,106 @@ def delete_workspaces(spark: SparkSession, root: str) -> DataFrame:
                  names=("workspaces", "workspace_memberships", "workspace_invitations", "channels",
                         "channel_memberships", "channel_invitations", "messages"))
     return report
+
+
+# -- bulk ingestion ----------------------------------------------------------------
+
+BATCH_ID = "write-log"
+
+
+def _persist(spark: SparkSession, label: str, result: W.IngestResult) -> DataFrame:
+    """Write a batch's report, rejections, appended rows and updated tables to a
+    fresh folder, and return the report as written."""
+    out = scratch_dir(spark, label)
+    result.report.write.parquet(f"{out}/report.parquet")
+    report = spark.read.parquet(f"{out}/report.parquet")
+    W.IngestResult(report).rejected().write.parquet(f"{out}/rejected.parquet")
+    for table, rows in result.inserts.items():
+        W._conform(table, rows).write.mode("append").parquet(f"{out}/appended/{table}.parquet")
+    if result.updates:
+        write_tables(Tables(spark, None, result.updates), f"{out}/updated", mode="refresh",
+                     names=tuple(result.updates))
+    return report
+
+
+def post_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every post_message request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "post_message").select("request_id", "workspace_id", "channel_id",
+                                            F.col("actor_id").alias("sender_id"), "body")
+    return _persist(spark, "post_messages", W.post_messages(t, req, AS_OF, BATCH_ID))
+
+
+def create_workspaces(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every create_workspace request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "create_workspace").select("request_id", F.col("actor_id").alias("creator_id"),
+                                                "name", "description")
+    return _persist(spark, "create_workspaces", W.create_workspaces(t, req, AS_OF, BATCH_ID))
+
+
+def invite_to_workspaces(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every invite_to_workspace request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "invite_to_workspace").select("request_id", "workspace_id",
+                                                   F.col("actor_id").alias("inviter_id"), "email")
+    return _persist(spark, "invite_to_workspaces", W.invite_to_workspaces(t, req, AS_OF, BATCH_ID))
+
+
+def accept_workspace_invitations(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every accept_workspace_invitation request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "accept_workspace_invitation").select("request_id", "invitation_id", "workspace_id",
+                                                           F.col("actor_id").alias("user_id"))
+    return _persist(spark, "accept_workspace_invitations",
+                    W.accept_workspace_invitations(t, req, AS_OF, BATCH_ID))
+
+
+def _channel_requests(t: Tables) -> DataFrame:
+    return _writes(t, "create_channel").select("request_id", "workspace_id",
+                                               F.col("actor_id").alias("creator_id"), "name", "channel_type")
+
+
+def create_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every create_channel request with the application's rules."""
+    t = _t(spark, root)
+    return _persist(spark, "create_channels", W.create_channels(t, _channel_requests(t), AS_OF, BATCH_ID))
+
+
+def create_public_channels_script(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every create_channel request with the script's rules (public, raw names)."""
+    t = _t(spark, root)
+    return _persist(spark, "create_public_channels",
+                    W.create_channels(t, _channel_requests(t), AS_OF, BATCH_ID, normalize=False))
+
+
+def get_or_create_direct_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every open_direct_channel request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "open_direct_channel").select("request_id", "workspace_id", "actor_id", "target_id")
+    return _persist(spark, "direct_channels", W.get_or_create_direct_channels(t, req, AS_OF, BATCH_ID))
+
+
+def invite_to_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every invite_to_channel request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "invite_to_channel").select("request_id", "workspace_id", "channel_id",
+                                                 F.col("actor_id").alias("inviter_id"),
+                                                 F.col("target_id").alias("invitee_id"))
+    return _persist(spark, "invite_to_channels", W.invite_to_channels(t, req, AS_OF, BATCH_ID))
+
+
+def accept_channel_invitations(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every accept_channel_invitation request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "accept_channel_invitation").select("request_id", "invitation_id",
+                                                         F.col("actor_id").alias("user_id"))
+    return _persist(spark, "accept_channel_invitations",
+                    W.accept_channel_invitations(t, req, AS_OF, BATCH_ID))
+
+
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every register_user request of the write log."""
+    t = _t(spark, root)
+    req = _writes(t, "register_user").select("request_id", "email", "username", "password_hash", "nickname")
+    return _persist(spark, "register_users", W.register_users(t, req, AS_OF, BATCH_ID))
