@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import access as A
+from ..operators import fulltext as X
 from ..operators import ingest as W
 from ..operators import integrity as C
 from ..operators import invitations as I
@@ -455,3 +456,20 @@ def register_users(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     req = _writes(t, "register_user").select("request_id", "email", "username", "password_hash", "nickname")
     return _persist(spark, "register_users", W.register_users(t, req, AS_OF, BATCH_ID))
+
+
+# -- full-text ---------------------------------------------------------------------
+
+def build_term_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the postings table of all messages, range-partitioned and sorted by
+    term so lookups of one term touch few files; return it as written."""
+    out = f"{scratch_dir(spark, 'postings')}/postings.parquet"
+    post = X.term_postings(_t(spark, root).messages)
+    post.repartitionByRange("term").sortWithinPartitions("term", "message_id").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def search_fulltext(spark: SparkSession, root: str) -> DataFrame:
+    """Stemmed whole-word search for every search request without a workspace."""
+    t = _t(spark, root)
+    return X.search_fulltext(t, _cross_workspace_searches(t))
