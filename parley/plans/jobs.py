@@ -23,6 +23,7 @@ from ..operators import messages as M
 from ..schema import ALL_TABLES, CHAT_TABLES
 from ..session import scratch_dir
 from ..sources.tables import Tables, read_tables, table_row_counts, write_tables
+from ..streaming import feeds as L
 
 
 # The reference instant of the chat data set: all reports and writes use it as "now".
@@ -473,3 +474,40 @@ def search_fulltext(spark: SparkSession, root: str) -> DataFrame:
     """Stemmed whole-word search for every search request without a workspace."""
     t = _t(spark, root)
     return X.search_fulltext(t, _cross_workspace_searches(t))
+
+
+# -- streaming -----------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = scratch_dir(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def live_channel_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live feed over the message log until caught up; return the feed."""
+    out, ck = _stream_dirs(spark, "feed")
+    L.live_channel_feed(spark, root, out, ck)
+    return L.read_output(spark, out, L.FEED_SCHEMA)
+
+
+def stream_post_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Post from the write log read as a stream until caught up; return the outcomes."""
+    out, ck = _stream_dirs(spark, "posting")
+    L.stream_post_messages(spark, root, out, ck, AS_OF)
+    return L.read_output(spark, f"{out}/outcomes", L.POST_SCHEMA).select(
+        "request_id", "outcome", "channel_id", "sender_id", "body")
+
+
+def stream_term_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Index the message log as a stream until caught up; return the postings."""
+    out, ck = _stream_dirs(spark, "postings-stream")
+    L.stream_term_postings(spark, root, out, ck)
+    return L.read_output(spark, out, L.POSTINGS_SCHEMA)
+
+
+def live_sidebar(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain sidebars from the channel, membership and invitation tables read
+    as change streams until caught up; return every member's latest sidebar."""
+    out, ck = _stream_dirs(spark, "sidebar")
+    L.live_sidebar(spark, root, out, ck)
+    return L.latest_sidebars(spark, out)
