@@ -120,7 +120,7 @@ def member_visible_channels(t: Tables, viewers: DataFrame) -> DataFrame:
     Starting from the viewers keeps the membership joins proportional to the
     requests, not to the whole membership tables.
     """
-    cm = t.channel_memberships.select("channel_id", "user_id").distinct()
+    cm = t.channel_memberships.select("channel_id", "user_id")
     ch = t.channels.select("channel_id", "workspace_id", F.col("name").alias("channel_name"))
     ws = t.workspaces.select("workspace_id", F.col("name").alias("workspace_name"))
     wm = t.workspace_memberships.select("workspace_id", "user_id")
@@ -147,23 +147,29 @@ def search_member_messages(t: Tables, requests: DataFrame) -> DataFrame:
                       "posted_by", "body", "posted_at", "seq")
 
 
-def direct_partner_names(t: Tables) -> DataFrame:
-    """For every member of every direct channel: the smallest username among the
-    channel's other members that exist in users (NULL when there is none).
+def two_smallest_members(t: Tables) -> DataFrame:
+    """Per direct channel, its two smallest (username, user_id) members that exist
+    in users, as structs ``_first`` and ``_second`` (NULL when missing).
 
-    Computed from the two smallest (username, user_id) pairs per channel -- two
-    map-side-combined aggregates -- so no member pairs are ever enumerated.
+    Two map-side-combined aggregates, so no member pairs are ever enumerated.
     """
     direct = t.channels.where(F.col("type") == "direct").select("channel_id")
-    members = t.channel_memberships.select("channel_id", "user_id").distinct() \
-        .join(direct, "channel_id", "left_semi")
+    members = t.channel_memberships.select("channel_id", "user_id").join(direct, "channel_id", "left_semi")
     named = members.join(t.users.select("user_id", "username"), "user_id")
     key = F.struct("username", "user_id")
     first = named.groupBy("channel_id").agg(F.min(key).alias("_first"))
     second = (named.join(first, "channel_id")
               .where(F.col("user_id") != F.col("_first.user_id"))
               .groupBy("channel_id").agg(F.min(key).alias("_second")))
-    best = first.join(second, "channel_id", "left")
+    return first.join(second, "channel_id", "left")
+
+
+def direct_partner_names(t: Tables) -> DataFrame:
+    """For every member of every direct channel: the smallest username among the
+    channel's other members that exist in users (NULL when there is none)."""
+    direct = t.channels.where(F.col("type") == "direct").select("channel_id")
+    members = t.channel_memberships.select("channel_id", "user_id").join(direct, "channel_id", "left_semi")
+    best = two_smallest_members(t)
     return (members.join(best, "channel_id", "left")
             .select("channel_id", "user_id",
                     F.when(F.col("_first.user_id") != F.col("user_id"), F.col("_first.username"))
@@ -183,7 +189,7 @@ def workspace_search_access(t: Tables, requests: DataFrame) -> DataFrame:
     ch = t.channels.select("channel_id", "workspace_id", F.col("type").alias("channel_type"),
                            F.col("name").alias("stored_name"))
     public = (req.join(ch.where(F.col("channel_type") == "public"), "workspace_id"))
-    cm = t.channel_memberships.select("channel_id", "user_id").distinct()
+    cm = t.channel_memberships.select("channel_id", "user_id")
     member_ch = ch.where(F.col("channel_type").isin("private", "direct")).join(cm, "channel_id")
     private = req.join(member_ch, ["workspace_id", "user_id"])
     access = public.unionByName(private)

@@ -24,6 +24,8 @@ from ..schema import ALL_TABLES, CHAT_TABLES
 from ..session import scratch_dir
 from ..sources.tables import Tables, read_tables, table_row_counts, write_tables
 from ..streaming import feeds as L
+from . import pages as P
+from . import replay as R
 
 
 # The reference instant of the chat data set: all reports and writes use it as "now".
@@ -511,3 +513,35 @@ def live_sidebar(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "sidebar")
     L.live_sidebar(spark, root, out, ck)
     return L.latest_sidebars(spark, out)
+
+
+# -- pages and whole-log replay --------------------------------------------------------
+
+def channel_page(spark: SparkSession, root: str) -> DataFrame:
+    """Serve every post_message request as a channel page open."""
+    t = _t(spark, root)
+    req = _writes(t, "post_message").select("request_id", "workspace_id", "channel_id",
+                                            F.col("actor_id").alias("user_id"))
+    return P.channel_page(t, req)
+
+
+def search_page(spark: SparkSession, root: str) -> DataFrame:
+    """Serve every in-workspace search request as a search page."""
+    t = _t(spark, root)
+    return P.search_page(t, _workspace_searches(t))
+
+
+def workspace_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The nested sidebar row for every workspace page view."""
+    t = _t(spark, root)
+    return P.workspace_overview(t, _page_views(t))
+
+
+def replay_write_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole write log; write the next snapshot; return every outcome."""
+    t = _t(spark, root)
+    nxt, outcomes = R.replay_write_requests(t, t.write_requests, AS_OF)
+    out = scratch_dir(spark, "replay")
+    write_tables(nxt, f"{out}/tables", mode="refresh")
+    outcomes.write.parquet(f"{out}/outcomes.parquet")
+    return spark.read.parquet(f"{out}/outcomes.parquet")
