@@ -36,6 +36,8 @@ JOIN channels c ON c.channel_id = m.channel_id
 JOIN workspaces w ON w.workspace_id = c.workspace_id
 """
 
+USER_MESSAGE_HISTORY_OLDEST_FIRST = USER_MESSAGE_HISTORY.replace("m.posted_at DESC", "m.posted_at")
+
 SEARCH_MEMBER_MESSAGES = f"""
 WITH r AS (
   SELECT request_id, user_id, {_TRIM.format('keyword')} AS kw

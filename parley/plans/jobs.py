@@ -73,6 +73,11 @@ def user_message_history(spark: SparkSession, root: str) -> DataFrame:
     return M.user_message_history(_t(spark, root))
 
 
+def user_message_history_oldest_first(spark: SparkSession, root: str) -> DataFrame:
+    """Everything each user posted, oldest first (the form a per-user audit reads)."""
+    return M.user_message_history(_t(spark, root), ascending=True)
+
+
 def search_member_messages(spark: SparkSession, root: str) -> DataFrame:
     """Cross-workspace keyword search for every search request without a workspace."""
     t = _t(spark, root)

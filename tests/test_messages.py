@@ -11,6 +11,7 @@ CASES = [
     ("channel_timeline", Q.CHANNEL_TIMELINE),
     ("channel_timeline_known_senders", Q.CHANNEL_TIMELINE_KNOWN_SENDERS),
     ("user_message_history", Q.USER_MESSAGE_HISTORY),
+    ("user_message_history_oldest_first", Q.USER_MESSAGE_HISTORY_OLDEST_FIRST),
     ("search_member_messages", Q.SEARCH_MEMBER_MESSAGES),
     ("search_workspace_messages", Q.SEARCH_WORKSPACE_MESSAGES),
     ("search_hit_counts", Q.SEARCH_HIT_COUNTS),
