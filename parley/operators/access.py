@@ -29,8 +29,10 @@ _USER_COLUMNS = ("user_id", "email", "username", "created_at", "updated_at")
 
 
 def _flag(keys: DataFrame, name: str) -> DataFrame:
-    """Distinct key rows with a TRUE marker column, for existence tests by left join."""
-    return keys.distinct().withColumn(name, F.lit(True))
+    """Rows of a key the schema makes unique (a primary key, a membership pair, a
+    member's e-mail per workspace) with a TRUE marker, for existence tests by
+    left join."""
+    return keys.withColumn(name, F.lit(True))
 
 
 def resolve_users(t: Tables, keys: DataFrame, by: str = "username") -> DataFrame:
@@ -161,7 +163,7 @@ def visible_channels(t: Tables, views: DataFrame) -> DataFrame:
         .join(cm, ["channel_id", "user_id"], "left_semi")
     rows = public.unionByName(private).select(
         "request_id", "channel_id", "name", "type", "creator_id", "created_at")
-    return sequence_within(rows, ["request_id"], ["created_at", "channel_id"])
+    return sequence_within(rows, ["request_id"], ["created_at", "channel_id"], key_cols=["request_id", "channel_id"])
 
 
 def channel_members(t: Tables) -> DataFrame:

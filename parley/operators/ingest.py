@@ -72,9 +72,16 @@ def _conform(table: str, rows: DataFrame) -> DataFrame:
 
 
 def _flag(keys: DataFrame, name: str) -> DataFrame:
+    """Key rows that may repeat, made distinct, with a TRUE marker for left joins."""
     return keys.distinct().withColumn(name, F.lit(True))
 
 
+def _key_flag(keys: DataFrame, name: str) -> DataFrame:
+    """Values of a key the schema makes unique (a primary key or membership
+    pair), with a TRUE marker; no dedupe shuffle is needed."""
+    return keys.withColumn(name, F.lit(True))
+
+
 def _has(name: str) -> F.Column:
     return F.col(name).isNotNull()
 
@@ -93,12 +100,12 @@ def _first_passing(df: DataFrame, keys: list[str], passes: F.Column, name: str =
 
 
 def _member_flag(t: Tables, ws_col: str, user_col: str, name: str) -> DataFrame:
-    return _flag(t.workspace_memberships.select(F.col("workspace_id").alias(ws_col),
+    return _key_flag(t.workspace_memberships.select(F.col("workspace_id").alias(ws_col),
                                                 F.col("user_id").alias(user_col)), name)
 
 
 def _user_flag(t: Tables, col: str, name: str) -> DataFrame:
-    return _flag(t.users.select(F.col("user_id").alias(col)), name)
+    return _key_flag(t.users.select(F.col("user_id").alias(col)), name)
 
 
 # -- posting -----------------------------------------------------------------------
@@ -113,7 +120,7 @@ def post_messages(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str =
     """
     rows = (req.select("request_id", "workspace_id", "channel_id", "sender_id", "body")
             .join(_member_flag(t, "workspace_id", "sender_id", "_wm"), ["workspace_id", "sender_id"], "left")
-            .join(_flag(t.channels.select("channel_id"), "_ch"), "channel_id", "left")
+            .join(_key_flag(t.channels.select("channel_id"), "_ch"), "channel_id", "left")
             .join(_user_flag(t, "sender_id", "_u"), "sender_id", "left"))
     reason = _first_reason([
         (~_has("_wm"), "not_workspace_member"),
@@ -175,7 +182,7 @@ def invite_to_workspaces(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id
     accepted earlier in the batch), 'null_value', 'unknown_reference'.
     """
     now = instant(as_of)
-    member_emails = _flag(t.workspace_memberships.select("workspace_id", "user_id")
+    member_emails = _key_flag(t.workspace_memberships.select("workspace_id", "user_id")
                           .join(t.users.select("user_id", F.col("email").alias("_email")), "user_id")
                           .select("workspace_id", "_email"), "_member")
     open_inv = _flag(t.workspace_invitations
@@ -184,7 +191,7 @@ def invite_to_workspaces(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id
     rows = (req.select("request_id", "workspace_id", "inviter_id", normalize_email("email").alias("_email"))
             .join(member_emails, ["workspace_id", "_email"], "left")
             .join(open_inv, ["workspace_id", "_email"], "left")
-            .join(_flag(t.workspaces.select("workspace_id"), "_ws"), "workspace_id", "left")
+            .join(_key_flag(t.workspaces.select("workspace_id"), "_ws"), "workspace_id", "left")
             .join(_user_flag(t, "inviter_id", "_u"), "inviter_id", "left"))
     blank = F.col("_email").isNull() | (F.length("_email") == 0)
     nulls = F.col("workspace_id").isNull() | F.col("inviter_id").isNull()
@@ -222,9 +229,9 @@ def accept_workspace_invitations(t: Tables, req: DataFrame, as_of: dt.datetime,
     """
     rows = (req.select("request_id", "invitation_id", "workspace_id", "user_id")
             .join(_member_flag(t, "workspace_id", "user_id", "_wm"), ["workspace_id", "user_id"], "left")
-            .join(_flag(t.workspaces.select("workspace_id"), "_ws"), "workspace_id", "left")
+            .join(_key_flag(t.workspaces.select("workspace_id"), "_ws"), "workspace_id", "left")
             .join(_user_flag(t, "user_id", "_u"), "user_id", "left")
-            .join(_flag(t.workspace_invitations.select("invitation_id"), "_inv"), "invitation_id", "left"))
+            .join(_key_flag(t.workspace_invitations.select("invitation_id"), "_inv"), "invitation_id", "left"))
     nulls = F.col("workspace_id").isNull() | F.col("user_id").isNull()
     missing = ~_has("_ws") | ~_has("_u")
     rows = _first_passing(rows, ["workspace_id", "user_id"], ~_has("_wm") & ~nulls & ~missing)
@@ -271,7 +278,7 @@ def create_channels(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
                        name.alias("_name"), ctype.alias("_type"))
             .join(_member_flag(t, "workspace_id", "creator_id", "_wm"), ["workspace_id", "creator_id"], "left")
             .join(taken, ["workspace_id", "_name"], "left")
-            .join(_flag(t.workspaces.select("workspace_id"), "_ws"), "workspace_id", "left")
+            .join(_key_flag(t.workspaces.select("workspace_id"), "_ws"), "workspace_id", "left")
             .join(_user_flag(t, "creator_id", "_u"), "creator_id", "left"))
     not_member = ~_has("_wm")
     missing = ~_has("_ws") | ~_has("_u")
@@ -318,14 +325,14 @@ def invite_to_channels(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id:
     'unknown_reference' (channel, inviter or invitee missing).
     """
     now = instant(as_of)
-    cm = _flag(t.channel_memberships.select("channel_id", F.col("user_id").alias("invitee_id")), "_cm")
+    cm = _key_flag(t.channel_memberships.select("channel_id", F.col("user_id").alias("invitee_id")), "_cm")
     pending = _flag(t.channel_invitations.where(F.col("status") == "pending")
                     .select("channel_id", "invitee_id"), "_pending")
     rows = (req.select("request_id", "workspace_id", "channel_id", "inviter_id", "invitee_id")
             .join(_member_flag(t, "workspace_id", "inviter_id", "_wm"), ["workspace_id", "inviter_id"], "left")
             .join(cm, ["channel_id", "invitee_id"], "left")
             .join(pending, ["channel_id", "invitee_id"], "left")
-            .join(_flag(t.channels.select("channel_id"), "_ch"), "channel_id", "left")
+            .join(_key_flag(t.channels.select("channel_id"), "_ch"), "channel_id", "left")
             .join(_user_flag(t, "inviter_id", "_ui"), "inviter_id", "left")
             .join(_user_flag(t, "invitee_id", "_ue"), "invitee_id", "left"))
     nulls = F.col("channel_id").isNull() | F.col("invitee_id").isNull() | F.col("inviter_id").isNull()
@@ -369,7 +376,7 @@ def accept_channel_invitations(t: Tables, req: DataFrame, as_of: dt.datetime,
     ok = eligible & (F.col("request_id") == F.col("_first"))
     rows = rows.withColumn("outcome", F.when(ok, F.lit("accepted")).otherwise(F.lit("no_pending_invitation")))
     acc = rows.where(F.col("outcome") == "accepted")
-    cm = _flag(t.channel_memberships.select(F.col("channel_id").alias("_channel"), "user_id"), "_cm")
+    cm = _key_flag(t.channel_memberships.select(F.col("channel_id").alias("_channel"), "user_id"), "_cm")
     acc = _first_passing(acc.join(cm, ["_channel", "user_id"], "left"), ["_channel", "user_id"],
                          ~_has("_cm"), "_first_add")
     added = acc.select("request_id", (F.col("request_id") == F.col("_first_add")).alias("membership_added"))

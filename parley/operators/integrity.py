@@ -33,6 +33,7 @@ from ..schema import (
     UNIQUE_KEYS,
     required_columns,
 )
+from ..session import pin
 from ..sources.tables import Tables
 
 INVITATION_LIFETIME_DAYS = 7
@@ -190,6 +191,11 @@ def quarantine_invalid_rows(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]
 
 # -- erasure ---------------------------------------------------------------------
 
+def _flag_keys(keys: DataFrame, name: str) -> DataFrame:
+    """Primary-key values with a TRUE marker column (keys are unique by the schema)."""
+    return keys.withColumn(name, F.lit(True))
+
+
 def _count_by(df: DataFrame, key: str, name: str, distinct_col: str | None = None) -> DataFrame:
     agg = F.countDistinct(distinct_col) if distinct_col else F.count(F.lit(1))
     return df.groupBy(key).agg(agg.cast("long").alias(name))
@@ -200,7 +206,7 @@ def _outcomes(targets: DataFrame, key: str, counts: list[DataFrame], deleted: Da
     out = targets
     if extra is not None:
         out = out.join(extra, key, "left")
-    out = out.join(deleted.withColumn("_deleted", F.lit(True)), key, "left")
+    out = out.withColumn("_deleted", F.col("outcome") == "deleted")
     for c in counts:
         out = out.join(c, key, "left")
     return out.select(
@@ -238,12 +244,15 @@ def delete_users(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame, Data
     refused = blockers.groupBy("user_id").agg(F.min(F.struct("_p", "rule")).alias("_b")) \
         .select("user_id", F.col("_b.rule").alias("blocking_rule"))
     deleted = known.join(refused, "user_id", "left_anti")
-    outcome = (targets.join(known.withColumn("_known", F.lit(True)), "user_id", "left")
-               .join(refused.withColumn("_refused", F.lit(True)), "user_id", "left")
-               .select("user_id", F.when(F.col("_known").isNull(), F.lit("unknown"))
-                       .when(F.col("_refused").isNotNull(), F.lit("refused"))
-                       .otherwise(F.lit("deleted")).alias("outcome")))
-    d = deleted.select("user_id")
+    refused = pin(refused)
+    # The verdicts are as small as the target list; pinning them keeps every
+    # count and every rewritten table from re-deriving them.
+    outcome = pin(targets.join(known.withColumn("_known", F.lit(True)), "user_id", "left")
+                  .join(refused.withColumn("_refused", F.lit(True)), "user_id", "left")
+                  .select("user_id", F.when(F.col("_known").isNull(), F.lit("unknown"))
+                          .when(F.col("_refused").isNotNull(), F.lit("refused"))
+                          .otherwise(F.lit("deleted")).alias("outcome")))
+    d = outcome.where(F.col("outcome") == "deleted").select("user_id")
     counts = [
         _count_by(t.profiles.join(d, "user_id", "left_semi"), "user_id", "n_profiles"),
         _count_by(t.workspace_memberships.join(d, "user_id", "left_semi"), "user_id",
@@ -284,9 +293,10 @@ def delete_channels(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]:
     invitations and messages. Unknown targets are reported as 'unknown'.
     Counts are taken on the input tables; messages count distinct ids."""
     targets = targets.select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
-    d = targets.join(t.channels.select("channel_id"), "channel_id", "left_semi")
-    outcome = targets.join(d.withColumn("_k", F.lit(True)), "channel_id", "left") \
-        .select("channel_id", F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome"))
+    known = _flag_keys(t.channels.select("channel_id"), "_k")
+    outcome = pin(targets.join(known, "channel_id", "left")
+                  .select("channel_id", F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome")))
+    d = outcome.where(F.col("outcome") == "deleted").select("channel_id")
     counts = [
         _count_by(t.channel_memberships.join(d, "channel_id", "left_semi"), "channel_id", "n_channel_memberships"),
         _count_by(t.channel_invitations.join(d, "channel_id", "left_semi"), "channel_id", "n_channel_invitations"),
@@ -301,11 +311,12 @@ def delete_workspaces(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]
     """Erase workspaces named in ``targets`` (workspace_id) with their memberships,
     invitations and channels, cascading through the channels. Never refused."""
     targets = targets.select("workspace_id").where(F.col("workspace_id").isNotNull()).distinct()
-    d = targets.join(t.workspaces.select("workspace_id"), "workspace_id", "left_semi")
-    outcome = targets.join(d.withColumn("_k", F.lit(True)), "workspace_id", "left") \
-        .select("workspace_id",
-                F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome"))
-    chans = t.channels.select("channel_id", "workspace_id").join(d, "workspace_id", "left_semi")
+    known = _flag_keys(t.workspaces.select("workspace_id"), "_k")
+    outcome = pin(targets.join(known, "workspace_id", "left")
+                  .select("workspace_id",
+                          F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome")))
+    d = outcome.where(F.col("outcome") == "deleted").select("workspace_id")
+    chans = pin(t.channels.select("channel_id", "workspace_id").join(d, "workspace_id", "left_semi"))
     gone_channels = chans.select("channel_id")
 
     def via_channel(df: DataFrame, name: str, distinct_col: str | None = None) -> DataFrame:

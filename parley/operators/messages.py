@@ -64,7 +64,8 @@ def channel_timeline(t: Tables, require_sender: bool = False) -> DataFrame:
     msgs = t.messages.select("channel_id", "message_id", "sender_id", "body", "posted_at")
     msgs = msgs.join(t.channels.select("channel_id"), "channel_id", "left_semi")
     msgs = with_sender_name(msgs, t, require_sender=require_sender)
-    return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True).select(
+    return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True,
+                           key_cols=["message_id"]).select(
         "channel_id", "message_id", "sender_id", "body", "posted_at", "sender_name", "seq"
     )
 
@@ -85,7 +86,7 @@ def user_message_history(t: Tables, ascending: bool = False) -> DataFrame:
             .join(ch, "channel_id")
             .join(ws, "workspace_id"))
     out = sequence_within(rows, ["user_id"], ["posted_at", "message_id"],
-                          descending=() if ascending else ("posted_at",), dedupe=True)
+                          descending=() if ascending else ("posted_at",), dedupe=True, key_cols=["message_id"])
     return out.select("user_id", "message_id", "workspace_name", "channel_name",
                       "posted_at", "body", "seq")
 
@@ -142,7 +143,7 @@ def search_member_messages(t: Tables, requests: DataFrame) -> DataFrame:
     access = member_visible_channels(t, req)
     hits = _match(access, t.messages)
     hits = with_sender_name(hits, t, name="posted_by")
-    out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"])
+    out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_name", "workspace_name",
                       "posted_by", "body", "posted_at", "seq")
 
@@ -213,7 +214,8 @@ def search_workspace_messages(t: Tables, requests: DataFrame) -> DataFrame:
     access = workspace_search_access(t, req)
     hits = _match(access, t.messages)
     hits = with_sender_name(hits, t, require_sender=True)
-    out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], descending=("posted_at",))
+    out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], descending=("posted_at",),
+                          key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_id", "sender_id", "body", "posted_at",
                       "sender_name", "channel_type", "channel_name", "seq")
 
