@@ -70,6 +70,15 @@ _BULK = {
 }
 
 
+# Tables each deletion stage rewrites.
+_CHANNEL_TABLES = ("channels", "channel_memberships", "channel_invitations", "messages")
+_DELETE_CHANGES = {
+    "delete_channel": _CHANNEL_TABLES,
+    "delete_workspace": ("workspaces", "workspace_memberships", "workspace_invitations") + _CHANNEL_TABLES,
+    "delete_user": ("users", "profiles", "workspace_memberships", "channel_memberships", "messages"),
+}
+
+
 def _delete(t: Tables, kind: str, req: DataFrame) -> tuple[Tables, DataFrame]:
     """Apply one deletion stage; every request gets its target's outcome."""
     if kind == "delete_channel":
@@ -102,8 +111,7 @@ def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
         else:
             t, report = _delete(t, kind, req)
             report = pin(report)
-            changed = {"users", "profiles", "workspaces", "workspace_memberships", "workspace_invitations",
-                       "channels", "channel_memberships", "channel_invitations", "messages"}
+            changed = _DELETE_CHANGES[kind]
         t = t.replace(**{name: pin(t[name]) for name in changed})
         reports.append(report.withColumn("kind", F.lit(kind)))
     out = reports[0]
