@@ -15,6 +15,9 @@ sequential loop, the replay is expressed with set operations:
   name, a membership) is settled by "the first request per key that passes
   every other check wins": a map-side-combined ``min(request_id)`` per key,
   joined back, so a hot key never lands in one task;
+* each batch's decisions (one row per request) are checkpointed once, so the
+  report, the appended rows and the rejections all read the same decided rows
+  instead of re-running the checks;
 * registration has two unique keys (e-mail and username), where one pass is not
   enough; it resolves conflicts in rounds, checkpointed between rounds, each
   accepting the requests that come first on both keys among those left.
@@ -131,10 +134,10 @@ def post_messages(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str =
     ok = reason.isNull()
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select(
+    report = pin(rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("messages"), F.lit(batch_id), "request_id")).alias("message_id"),
-        "channel_id", "sender_id", F.when(ok, java_trim("body")).alias("body"))
+        "channel_id", "sender_id", F.when(ok, java_trim("body")).alias("body")))
     inserts = report.where(ok).select(
         "message_id", "channel_id", "sender_id", "body", instant(as_of).alias("posted_at"))
     return IngestResult(report, {"messages": inserts})
@@ -159,11 +162,11 @@ def create_workspaces(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: s
     ])
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select(
+    report = pin(rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("workspaces"), F.lit(batch_id), "request_id")).alias("workspace_id"),
         F.when(ok, java_trim("name")).alias("name"), F.when(ok, java_trim("description")).alias("description"),
-        "creator_id")
+        "creator_id"))
     acc = report.where(ok)
     now = instant(as_of)
     return IngestResult(report, {
@@ -207,10 +210,10 @@ def invite_to_workspaces(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id
     ])
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select(
+    report = pin(rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("workspace_invitations"), F.lit(batch_id), "request_id")).alias("invitation_id"),
-        "workspace_id", F.col("_email").alias("invitee_email"), "inviter_id")
+        "workspace_id", F.col("_email").alias("invitee_email"), "inviter_id"))
     inserts = report.where(ok).select(
         "invitation_id", "workspace_id", "inviter_id", "invitee_email", F.lit("pending").alias("status"),
         now.alias("created_at"), days_after(as_of, INVITATION_LIFETIME_DAYS).alias("expiry_at"))
@@ -242,8 +245,8 @@ def accept_workspace_invitations(t: Tables, req: DataFrame, as_of: dt.datetime,
     ])
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select("request_id", "outcome", "workspace_id", "user_id",
-                         (ok & _has("_inv")).alias("invitation_updated"), "invitation_id")
+    report = pin(rows.select("request_id", "outcome", "workspace_id", "user_id",
+                         (ok & _has("_inv")).alias("invitation_updated"), "invitation_id"))
     acc = report.where(ok)
     touched = _flag(acc.where("invitation_updated").select("invitation_id"), "_acc")
     wi = t.workspace_invitations.join(touched, "invitation_id", "left")
@@ -299,10 +302,10 @@ def create_channels(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
     reason = _first_reason(checks_before + [(taken_now, "name_taken")] + after)
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select(
+    report = pin(rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("channels"), F.lit(batch_id), "request_id")).alias("channel_id"),
-        "workspace_id", F.col("_name").alias("name"), F.col("_type").alias("type"), "creator_id")
+        "workspace_id", F.col("_name").alias("name"), F.col("_type").alias("type"), "creator_id"))
     acc = report.where(ok)
     now = instant(as_of)
     inserts = {
@@ -348,10 +351,10 @@ def invite_to_channels(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id:
     ])
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select(
+    report = pin(rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("channel_invitations"), F.lit(batch_id), "request_id")).alias("invitation_id"),
-        "channel_id", "invitee_id", "inviter_id")
+        "channel_id", "invitee_id", "inviter_id"))
     inserts = report.where(ok).select(
         "invitation_id", "channel_id", "inviter_id", "invitee_id", F.lit("pending").alias("status"),
         now.alias("created_at"), days_after(as_of, INVITATION_LIFETIME_DAYS).alias("expiry_at"))
@@ -380,11 +383,11 @@ def accept_channel_invitations(t: Tables, req: DataFrame, as_of: dt.datetime,
     acc = _first_passing(acc.join(cm, ["_channel", "user_id"], "left"), ["_channel", "user_id"],
                          ~_has("_cm"), "_first_add")
     added = acc.select("request_id", (F.col("request_id") == F.col("_first_add")).alias("membership_added"))
-    report = rows.join(added, "request_id", "left").select(
+    report = pin(rows.join(added, "request_id", "left").select(
         "request_id", "outcome",
         F.when(F.col("outcome") == "accepted", F.col("_channel")).alias("channel_id"),
         F.when(F.col("outcome") == "accepted", F.coalesce("membership_added", F.lit(False)))
-        .alias("membership_added"), "user_id", "invitation_id")
+        .alias("membership_added"), "user_id", "invitation_id"))
     accepted = report.where(F.col("outcome") == "accepted")
     touched = _flag(accepted.select("invitation_id"), "_acc")
     ci = t.channel_invitations.join(touched, "invitation_id", "left") \
@@ -485,8 +488,8 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
                .when(_has("_existing"), F.col("_existing"))
                .when(is_self, F.col("_self_channel"))
                .when(F.col("_pair_outcome") != "unknown_reference", F.col("_new")))
-    out = out.select("request_id", outcome.alias("outcome"), channel.alias("channel_id"), "workspace_id",
-                     "actor_id", "target_id")
+    out = pin(out.select("request_id", outcome.alias("outcome"), channel.alias("channel_id"), "workspace_id",
+                         "actor_id", "target_id"))
     # New channels and their members.
     new_channels = out.where(F.col("outcome") == "created")
     inserts_channels = new_channels.select(
@@ -556,11 +559,11 @@ def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
     ])
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = rows.select(
+    report = pin(rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("users"), F.lit(batch_id), "request_id")).alias("user_id"),
         "email", "username", F.when(ok, F.col("nickname").isNotNull()).alias("has_profile"),
-        "password_hash", "nickname")
+        "password_hash", "nickname"))
     acc = report.where(ok)
     now = instant(as_of)
     inserts = {

@@ -127,66 +127,82 @@ def integrity_summary(columns: DataFrame, unique_keys: DataFrame, foreign_keys:
     return rows.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("long").alias("n_findings"))
 
 
-def quarantine_invalid_rows(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split every chat table into clean rows and a quarantine.
-
-    Each input row gets the first reason that applies: 'null', 'domain',
-    'duplicate_row' (an identical copy of a row that stays), 'duplicate_key'
-    (its primary or unique key value is shared with a non-identical row),
-    'unknown_reference' (judged against the input tables). Returns the clean
-    tables and the quarantine (table_name, row_key, reason); clean plus
-    quarantined rows equal the input row count of every table.
-
-    Identical copies are collapsed first with a count (one aggregate), so the
-    later checks run over distinct rows and copies are re-expanded only as
-    quarantine rows.
+def classify_rows(t: Tables) -> dict[str, DataFrame]:
+    """Every chat table's distinct rows with ``_copies`` (how many identical
+    input rows each stands for) and ``_reason``, the first rule the row breaks
+    among 'null', 'domain', 'duplicate_key' and 'unknown_reference' (NULL when
+    clean). Identical copies are collapsed first with a count (one aggregate),
+    so the key and reference checks run over distinct rows.
     """
-    clean: dict[str, DataFrame] = {}
-    quarantined = []
+    classified: dict[str, DataFrame] = {}
     for table in CHAT_TABLES:
         cols = [f.name for f in SCHEMAS[table].fields]
         g = t[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        reasons = []
         checks = _column_checks(table)
-        reasons.append(("null", reduce(lambda a, b: a | b, [c[1] for c in checks])))
-        reasons.append(("domain", reduce(lambda a, b: a | b, [c[2] for c in checks])))
-        for i, (tb, key) in enumerate(k for k in _all_keys() if k[0] == table):
+        is_null = reduce(lambda a, b: a | b, [c[1] for c in checks])
+        off_domain = reduce(lambda a, b: a | b, [c[2] for c in checks])
+        for i, (_, key) in enumerate(k for k in _all_keys() if k[0] == table):
             shared = (g.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
                       .where(F.col("_n") > 1).select(*[F.col(c).alias(f"_k{i}_{c}") for c in key])
                       .withColumn(f"_dk{i}", F.lit(True)))
             g = g.join(shared, [g[c] == shared[f"_k{i}_{c}"] for c in key], "left") \
                 .drop(*[f"_k{i}_{c}" for c in key])
-        dk_cols = [c for c in g.columns if c.startswith("_dk")]
-        dup_key = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in dk_cols])
-        for j, (child, col, parent, pcol, _) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == table):
+        dup_key = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in g.columns if c.startswith("_dk")])
+        fks = [fk for fk in FOREIGN_KEYS if fk[0] == table]
+        for j, (_, col, parent, pcol, _) in enumerate(fks):
             parents = t[parent].select(F.col(pcol).alias(f"_p{j}")).distinct() \
                 .withColumn(f"_fk{j}", F.lit(True))
             g = g.join(parents, g[col] == parents[f"_p{j}"], "left").drop(f"_p{j}")
-        fk_cols = [c for c in g.columns if c.startswith("_fk")]
-        fk_fks = [fk for fk in FOREIGN_KEYS if fk[0] == table]
         orphan = reduce(lambda a, b: a | b,
-                        [F.col(fk[1]).isNotNull() & F.col(f"_fk{j}").isNull() for j, fk in enumerate(fk_fks)],
-                        F.lit(False)) if fk_cols else F.lit(False)
-        first = (F.when(reasons[0][1], F.lit("null"))
-                 .when(reasons[1][1], F.lit("domain"))
+                        [F.col(fk[1]).isNotNull() & F.col(f"_fk{j}").isNull() for j, fk in enumerate(fks)],
+                        F.lit(False))
+        first = (F.when(is_null, F.lit("null"))
+                 .when(off_domain, F.lit("domain"))
                  .when(dup_key, F.lit("duplicate_key"))
                  .when(orphan, F.lit("unknown_reference")))
-        g = g.withColumn("_reason", first)
-        clean[table] = g.where(F.col("_reason").isNull()).select(*cols)
-        # Rows failing a per-row rule are quarantined with every copy; otherwise
-        # all copies but one are 'duplicate_row' and the one left carries the
-        # key or reference reason, if any.
+        classified[table] = g.select(*cols, "_copies", first.alias("_reason"))
+    return classified
+
+
+def clean_rows(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that break no rule, one per group of identical copies."""
+    return {table: g.where(F.col("_reason").isNull()).drop("_copies", "_reason")
+            for table, g in classified.items()}
+
+
+def quarantine_rows(classified: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, reason) for every quarantined input row.
+
+    Rows failing a per-row rule are quarantined with every copy; otherwise all
+    copies but one are 'duplicate_row' and the one left carries the key or
+    reference reason, if any.
+    """
+    parts = []
+    for table, g in classified.items():
         per_row = F.col("_reason").isin("null", "domain")
-        qr = g.select(
-            row_key(table).alias("row_key"),
-            F.when(per_row, F.array_repeat(F.col("_reason"), F.col("_copies").cast("int")))
+        reasons = F.when(per_row, F.array_repeat(F.col("_reason"), F.col("_copies").cast("int"))) \
             .otherwise(F.concat(
                 F.array_repeat(F.lit("duplicate_row"), (F.col("_copies") - 1).cast("int")),
                 F.when(F.col("_reason").isNotNull(), F.array(F.col("_reason")))
-                .otherwise(F.array().cast("array<string>")))).alias("_rs"))
-        quarantined.append(qr.select(F.lit(table).alias("table_name"), "row_key",
-                                     F.explode("_rs").alias("reason")))
-    return clean, _union_all(quarantined)
+                .otherwise(F.array().cast("array<string>"))))
+        parts.append(g.select(F.lit(table).alias("table_name"), row_key(table).alias("row_key"),
+                              F.explode(reasons).alias("reason")))
+    return _union_all(parts)
+
+
+def quarantine_invalid_rows(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Split every chat table into clean rows and a quarantine.
+
+    Each input row gets the first reason that applies: 'null', 'domain',
+    'duplicate_row' (an identical copy of a row that stays), 'duplicate_key'
+    (its primary or unique key value is shared with a non-identical row),
+    'unknown_reference' (judged against the input tables). Returns the clean
+    tables and the quarantine (table_name, row_key, reason); clean plus
+    quarantined rows equal the input row count of every table. Jobs that need
+    both should write ``classify_rows`` once and derive both from it.
+    """
+    classified = classify_rows(t)
+    return clean_rows(classified), quarantine_rows(classified)
 
 
 # -- erasure ---------------------------------------------------------------------
