@@ -202,6 +202,14 @@ def workspace_search_access(t: Tables, requests: DataFrame) -> DataFrame:
     return access.withColumn("channel_name", label).drop("partner_name", "stored_name")
 
 
+def workspace_search_hits(t: Tables, requests: DataFrame) -> DataFrame:
+    """Unnumbered hits of the in-workspace search (see ``search_workspace_messages``)."""
+    req = _search_requests(requests.select("request_id", "workspace_id", "user_id", "keyword"))
+    access = workspace_search_access(t, req)
+    hits = _match(access, t.messages)
+    return with_sender_name(hits, t, require_sender=True)
+
+
 def search_workspace_messages(t: Tables, requests: DataFrame) -> DataFrame:
     """Substring search inside one workspace per request, newest first.
 
@@ -210,10 +218,7 @@ def search_workspace_messages(t: Tables, requests: DataFrame) -> DataFrame:
     or unknown are dropped. ``seq`` runs by posted_at descending, then
     message_id.
     """
-    req = _search_requests(requests.select("request_id", "workspace_id", "user_id", "keyword"))
-    access = workspace_search_access(t, req)
-    hits = _match(access, t.messages)
-    hits = with_sender_name(hits, t, require_sender=True)
+    hits = workspace_search_hits(t, requests)
     out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], descending=("posted_at",),
                           key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_id", "sender_id", "body", "posted_at",
@@ -227,7 +232,7 @@ def search_hit_counts(t: Tables, requests: DataFrame, hits: DataFrame | None = N
     keywords count 0. Counting is a map-side-combined aggregate joined back.
     """
     if hits is None:
-        hits = search_workspace_messages(t, requests)
+        hits = workspace_search_hits(t, requests)
     wm = t.workspace_memberships.select("workspace_id", "user_id")
     authorised = requests.join(wm, ["workspace_id", "user_id"], "left_semi").select("request_id")
     counts = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_hits"))
