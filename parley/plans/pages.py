@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from ..operators import access as A
 from ..operators import invitations as I
 from ..operators import messages as M
+from ..session import pin
 from ..sources.tables import Tables
 
 PAGE_COLUMNS = (
-    ("request_id", "bigint"), ("section", "string"), ("seq", "int"), ("item_id", "string"),
+    ("request_id", "bigint"), ("section", "string"), ("channel_id", "string"), ("seq", "int"), ("item_id", "string"),
     ("label", "string"), ("detail", "string"), ("body", "string"), ("at", "timestamp"),
     ("flag", "boolean"), ("n", "bigint"),
 )
@@ -76,20 +77,27 @@ def channel_page(t: Tables, requests: DataFrame) -> DataFrame:
     """Channel page opens: (request_id, workspace_id, channel_id, user_id).
 
     Every request gets a 'verdict' row (flag = allowed, detail = reason).
-    Allowed requests also get a 'header' row, the sidebar sections and the
-    channel's full history as 'message' rows (seq oldest first, label = sender
-    name). The history is numbered once per requested channel, then joined to
-    the requests that opened it.
+    Allowed requests also get a 'header' row, the sidebar sections and a
+    'history' row naming the channel whose history the page shows (n = its
+    message count). Each opened channel's full history appears once, as
+    'message' rows with a NULL request_id and the channel_id set (seq oldest
+    first, label = sender name): a busy channel opened by a thousand requests
+    is numbered and emitted once, not a thousand times. Readers join a page's
+    'history' row to the messages of its channel.
     """
-    verdict = A.channel_access(t, requests)
+    verdict = pin(A.channel_access(t, requests))
     rows = [page_rows(verdict, "verdict", flag="allowed", detail="reason")]
     allowed = requests.join(verdict.where("allowed").select("request_id"), "request_id", "left_semi")
     rows.append(page_rows(_headers(t, allowed), "header", label="label", detail="detail"))
     rows.append(sidebar_sections(t, allowed.select("request_id", "workspace_id", "user_id")))
     opened = allowed.select("channel_id").distinct()
     history = M.channel_timeline(t.replace(messages=t.messages.join(opened, "channel_id", "left_semi")))
-    msgs = allowed.select("request_id", "channel_id").join(history, "channel_id")
-    rows.append(page_rows(msgs, "message", seq="seq", item_id="message_id", label="sender_name",
+    sizes = history.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n"))
+    pointers = allowed.select("request_id", "channel_id").join(sizes, "channel_id", "left")
+    rows.append(page_rows(pointers, "history", channel_id="channel_id", item_id="channel_id",
+                          n=F.coalesce("_n", F.lit(0))))
+    rows.append(page_rows(history.withColumn("request_id", F.lit(None).cast("bigint")), "message",
+                          channel_id="channel_id", seq="seq", item_id="message_id", label="sender_name",
                           detail="sender_id", body="body", at="posted_at"))
     out = rows[0]
     for r in rows[1:]:
@@ -104,9 +112,10 @@ def search_page(t: Tables, requests: DataFrame) -> DataFrame:
     row (n = hits), one 'hit' row per hit as a search card (seq newest first,
     label = channel badge, detail = sender) and the sidebar sections.
     """
-    gate = A.workspace_access(t, requests.select("request_id", "workspace_id", "user_id"))
+    gate = pin(A.workspace_access(t, requests.select("request_id", "workspace_id", "user_id")))
     rows = [page_rows(gate, "gate", flag="is_member", item_id="workspace_id", label="name")]
-    hits = M.search_workspace_messages(t, requests)
+    # The hits feed the count, the cards and their order: decide them once.
+    hits = pin(M.search_workspace_messages(t, requests))
     rows.append(page_rows(M.search_hit_counts(t, requests, hits), "count", n="n_hits"))
     cards = M.message_cards_search(hits).join(hits.select("request_id", "message_id", "seq", "posted_at"),
                                               ["request_id", "message_id"])

@@ -20,16 +20,17 @@ def test_channel_page_matches_its_parts(spark):
     verdicts = page.where("section = 'verdict'")
     assert verdicts.count() == req.count()
     allowed = {r["request_id"] for r in verdicts.where("flag").collect()}
-    msg_requests = {r["request_id"] for r in page.where("section = 'message'").select("request_id").distinct().collect()}
-    assert msg_requests <= allowed
-    # each allowed request carries its channel's whole history, numbered 1..n
-    timeline = M.channel_timeline(t).groupBy("channel_id").count()
-    per_req = (page.where("section = 'message'").groupBy("request_id")
-               .agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("top")))
-    assert per_req.where("n != top").count() == 0
-    want = req.join(verdicts.where("flag").select("request_id"), "request_id").join(timeline, "channel_id")
-    got = {r["request_id"]: r["n"] for r in per_req.collect()}
-    assert {r["request_id"]: r["count"] for r in want.collect()} == got
+    pointers = {r["request_id"]: (r["channel_id"], r["n"]) for r in page.where("section = 'history'").collect()}
+    assert set(pointers) == allowed
+    # each opened channel's history appears once, numbered 1..n, and matches the timeline
+    msgs = page.where("section = 'message'")
+    assert msgs.where("request_id IS NOT NULL").count() == 0
+    per_channel = {r["channel_id"]: (r["n"], r["top"]) for r in msgs.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("seq").alias("top")).collect()}
+    assert all(n == top for n, top in per_channel.values())
+    timeline = {r["channel_id"]: r["count"] for r in M.channel_timeline(t).groupBy("channel_id").count().collect()}
+    for channel, n in pointers.values():
+        assert n == timeline.get(channel, 0) == per_channel.get(channel, (0, 0))[0]
     assert page.where("section = 'header'").count() == len(allowed)
 
 
