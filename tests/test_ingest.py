@@ -71,3 +71,16 @@ def test_self_direct_channel_sees_pair_created_earlier(spark):
     assert got[3] == ("found", min(self_a, pair), 1 if min(self_a, pair) == self_a else 2)
     assert got[4] == ("found", pair, 2)
     assert got[5] == ("found", pair, 2)
+
+
+SQL_CASES = ["post_messages", "create_workspaces", "invite_to_workspaces", "accept_workspace_invitations",
+             "create_channels", "create_public_channels_script", "invite_to_channels", "accept_channel_invitations"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_batch_matches_reference_sql(spark, scale, name):
+    from compare import assert_same
+    from parley.operators import ingest_sql
+    root = data_dir(scale)
+    assert_same(getattr(jobs, name)(spark, root), root, getattr(ingest_sql, name.upper()))
