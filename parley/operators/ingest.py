@@ -532,21 +532,23 @@ def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
     nulls = F.col("email").isNull() | F.col("username").isNull() | F.col("password_hash").isNull()
     rows = pin(rows.withColumn("_cand", ~_has("_e_taken") & ~_has("_u_taken") & ~nulls))
     cand = rows.where("_cand").select("request_id", "email", "username")
-    spark = req.sparkSession
-    accepted = spark.createDataFrame([], "request_id bigint, email string, username string")
+    rounds = []
     for _ in range(max_rounds):
         first_e = cand.groupBy("email").agg(F.min("request_id").alias("_fe"))
         first_u = cand.groupBy("username").agg(F.min("request_id").alias("_fu"))
         winners = pin(cand.join(first_e, "email").join(first_u, "username")
                       .where((F.col("request_id") == F.col("_fe")) & (F.col("request_id") == F.col("_fu")))
                       .select("request_id", "email", "username"))
-        accepted = pin(accepted.unionByName(winners))
+        rounds.append(winners)
         cand = pin(cand.join(winners.select("email"), "email", "left_anti")
                    .join(winners.select("username"), "username", "left_anti"))
         if cand.isEmpty():
             break
     else:
         raise RuntimeError("register_users did not settle within max_rounds")
+    accepted = rounds[0]
+    for winners in rounds[1:]:
+        accepted = accepted.unionByName(winners)
     win_e = accepted.select("email", F.col("request_id").alias("_we"))
     win_u = accepted.select("username", F.col("request_id").alias("_wu"))
     first_win_e = win_e.groupBy("email").agg(F.min("_we").alias("_we"))

@@ -14,8 +14,12 @@ So a user registered anywhere in the log can create a workspace, a member who
 joins anywhere in the log can post, and deletions see everything created in
 the batch. This staged order is the one deliberate difference from strict
 one-request-at-a-time replay: a request that depends on a *later* request of an
-earlier stage (a post before the poster joins) is accepted here. Changed tables
-are checkpointed after each stage so the plan stays small.
+earlier stage (a post before the poster joins) is accepted here.
+
+Each stage checkpoints only its decisions, which are as small as its requests;
+the snapshot stays a shallow lazy plan -- the input tables plus checkpointed
+additions, minus checkpointed deletions -- so no full table is copied between
+stages, and the caller writes each table once at the end.
 """
 
 from __future__ import annotations
@@ -70,15 +74,6 @@ _BULK = {
 }
 
 
-# Tables each deletion stage rewrites.
-_CHANNEL_TABLES = ("channels", "channel_memberships", "channel_invitations", "messages")
-_DELETE_CHANGES = {
-    "delete_channel": _CHANNEL_TABLES,
-    "delete_workspace": ("workspaces", "workspace_memberships", "workspace_invitations") + _CHANNEL_TABLES,
-    "delete_user": ("users", "profiles", "workspace_memberships", "channel_memberships", "messages"),
-}
-
-
 def _delete(t: Tables, kind: str, req: DataFrame) -> tuple[Tables, DataFrame]:
     """Apply one deletion stage; every request gets its target's outcome."""
     if kind == "delete_channel":
@@ -105,14 +100,11 @@ def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
         req = _requests(log, kind)
         if kind in _BULK:
             res = _BULK[kind](t, req, as_of, batch_id)
-            report = pin(res.report.select("request_id", "outcome"))
+            report = res.report.select("request_id", "outcome")
             t = res.apply(t)
-            changed = set(res.inserts) | set(res.updates)
         else:
             t, report = _delete(t, kind, req)
             report = pin(report)
-            changed = _DELETE_CHANGES[kind]
-        t = t.replace(**{name: pin(t[name]) for name in changed})
         reports.append(report.withColumn("kind", F.lit(kind)))
     out = reports[0]
     for r in reports[1:]:

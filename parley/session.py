@@ -11,6 +11,39 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings the jobs are designed for on a large cluster. They are applied by the
+# caller (spark-submit --conf, or ``builder_with_settings``), never by the jobs.
+CLUSTER_SETTINGS: dict[str, str] = {
+    # Re-plan at runtime: coalesce small shuffle partitions, split skewed ones
+    # (a company-wide channel or workspace), and pick broadcasts from measured sizes.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    # Start with enough shuffle partitions for the largest stage; AQE merges the rest.
+    "spark.sql.shuffle.partitions": "8000",
+    # Broadcast only what AQE measures below this size.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    # Instants are stored and compared in UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # Arrow batches for the stemming UDF.
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    # Stream dedupe state grows with distinct message ids: keep it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def builder_with_settings(builder: SparkSession.Builder, overrides: dict[str, str] | None = None):
+    """Apply ``CLUSTER_SETTINGS`` (and ``overrides``) to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
