@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the directory and access operators.
+"""Expected-result SQL (DuckDB dialect) for the directory and access operators.
 
 Requests come from the logs exactly as the ready-made jobs derive them: search
 requests naming a workspace are page views; write requests of a kind are

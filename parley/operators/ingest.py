@@ -269,7 +269,7 @@ def create_channels(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
     ``normalize=True`` is the application's form: the name is trimmed,
     lower-cased and ASCII white-space runs become '-'; reasons are
     'not_workspace_member', 'blank_name', 'bad_type', 'name_taken',
-    'null_value', 'unknown_reference'. ``normalize=False`` is the script's
+    'null_value', 'unknown_reference'. ``normalize=False`` is the plain
     form: public channels only, the raw name, and reasons
     'not_workspace_member', 'null_value', 'name_taken', 'unknown_reference'.
     The creator joins the new channel.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bulk write reports over the write log.
+"""Expected-result SQL (DuckDB dialect) for the bulk write reports over the write log.
 
 Requests of one kind are decided as the application would decide them one at a
 time; where a later request can only fail because an earlier one of the same

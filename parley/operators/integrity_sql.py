@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the integrity audits and erasure reports.
+"""Expected-result SQL (DuckDB dialect) for the integrity audits and erasure reports.
 
 The statements are spelled out per table from the declared schema lists; the
 DataFrame code checks the same rules with array-of-findings scans and joins.

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the invitation reports, at the data set's
-reference instant 2026-07-01 00:00 UTC."""
+"""Expected-result SQL (DuckDB dialect) for the invitation reports, at the data
+set's fixed "now", 2026-07-01 00:00 UTC."""
 
 _TRIM = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 _AS_OF = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"

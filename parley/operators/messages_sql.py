@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message and search operators.
+"""Expected-result SQL (DuckDB dialect) for the message and search operators.
 
 Each constant states, independently of the DataFrame code, what one operator
 returns over the tables registered as views under their own names. The test

@@ -28,7 +28,7 @@ from . import pages as P
 from . import replay as R
 
 
-# The reference instant of the chat data set: all reports and writes use it as "now".
+# The fixed "now" of the chat data set: all reports and writes use it.
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -432,7 +432,7 @@ def create_channels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_public_channels_script(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every create_channel request with the script's rules (public, raw names)."""
+    """Apply every create_channel request in the plain form: public channels, raw names, no outsiders."""
     t = _t(spark, root)
     return _persist(spark, "create_public_channels",
                     W.create_channels(t, _channel_requests(t), AS_OF, BATCH_ID, normalize=False))

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of tables and compare with Spark."""
+"""Run expected-result SQL in DuckDB over a folder of tables and compare with Spark."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Directory, access and invitation jobs against their reference SQL."""
+"""Directory, access and invitation jobs against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Integrity audits, quarantine, erasure and defaults: reference SQL and laws."""
+"""Integrity audits, quarantine, erasure and defaults: expected-result SQL and laws."""
 
 import datetime as dt
 

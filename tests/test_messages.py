@@ -1,4 +1,4 @@
-"""Message and search jobs against their reference SQL, on generated tables."""
+"""Message and search jobs against their expected-result SQL, on generated tables."""
 
 import pytest
 

@@ -1,5 +1,5 @@
 """A small hand-made team (5 people, 2 workspaces, 6 channels, 17 messages) and
-the results the application's own checks expect of it.
+the results a chat application's rules give for it.
 
 All names and message texts are made up for this test.
 """
