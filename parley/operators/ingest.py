@@ -131,7 +131,6 @@ def post_messages(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str =
         (F.col("channel_id").isNull(), "null_value"),
         (~_has("_ch") | ~_has("_u"), "unknown_reference"),
     ])
-    ok = reason.isNull()
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
     report = pin(rows.select(

@@ -217,12 +217,9 @@ def _count_by(df: DataFrame, key: str, name: str, distinct_col: str | None = Non
     return df.groupBy(key).agg(agg.cast("long").alias(name))
 
 
-def _outcomes(targets: DataFrame, key: str, counts: list[DataFrame], deleted: DataFrame,
-              count_names: list[str], extra: DataFrame | None = None) -> DataFrame:
-    out = targets
-    if extra is not None:
-        out = out.join(extra, key, "left")
-    out = out.withColumn("_deleted", F.col("outcome") == "deleted")
+def _outcomes(targets: DataFrame, key: str, counts: list[DataFrame], count_names: list[str]) -> DataFrame:
+    """Outcome rows with their counts; counts are 0 unless the target was deleted."""
+    out = targets.withColumn("_deleted", F.col("outcome") == "deleted")
     for c in counts:
         out = out.join(c, key, "left")
     return out.select(
@@ -278,7 +275,7 @@ def delete_users(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame, Data
         _count_by(t.messages.select(F.col("sender_id").alias("user_id"), "message_id")
                   .join(d, "user_id", "left_semi"), "user_id", "n_messages_nulled", "message_id"),
     ]
-    report = _outcomes(outcome, "user_id", counts, d,
+    report = _outcomes(outcome, "user_id", counts,
                        ["n_profiles", "n_workspace_memberships", "n_channel_memberships", "n_messages_nulled"])
     gone = d.withColumn("_gone", F.lit(True))
     msgs = t.messages.join(gone.withColumnRenamed("user_id", "sender_id"), "sender_id", "left")
@@ -318,7 +315,7 @@ def delete_channels(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]:
         _count_by(t.channel_invitations.join(d, "channel_id", "left_semi"), "channel_id", "n_channel_invitations"),
         _count_by(t.messages.join(d, "channel_id", "left_semi"), "channel_id", "n_messages", "message_id"),
     ]
-    report = _outcomes(outcome, "channel_id", counts, d,
+    report = _outcomes(outcome, "channel_id", counts,
                        ["n_channel_memberships", "n_channel_invitations", "n_messages"])
     return t.replace(**_channel_cascade(t, d)), report
 
@@ -351,7 +348,7 @@ def delete_workspaces(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]
     ]
     names = ["n_workspace_memberships", "n_workspace_invitations", "n_channels", "n_channel_memberships",
              "n_channel_invitations", "n_messages"]
-    report = _outcomes(outcome, "workspace_id", counts, d, names)
+    report = _outcomes(outcome, "workspace_id", counts, names)
     cascade = _channel_cascade(t, gone_channels)
     cascade.update(
         workspaces=t.workspaces.join(d, "workspace_id", "left_anti"),

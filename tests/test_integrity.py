@@ -10,7 +10,7 @@ from compare import assert_same
 from parley.operators import integrity as C
 from parley.operators import integrity_sql as Q
 from parley.plans import jobs
-from parley.schema import CHAT_TABLES, FOREIGN_KEYS
+from parley.schema import CHAT_TABLES
 from parley.sources.tables import SchemaMismatch, Tables, read_table
 
 CASES = [
