@@ -49,10 +49,16 @@ def resolve_users(t: Tables, keys: DataFrame, by: str = "username") -> DataFrame
     return out.select("lookup_key", *[users[c] for c in _USER_COLUMNS])
 
 
-def user_profiles(t: Tables) -> DataFrame:
-    """Accounts that have a profile, with the profile's nickname."""
-    return (t.users.select("user_id", "username", "email")
-            .join(t.profiles.select("user_id", "nickname"), "user_id"))
+def user_profiles(t: Tables, scope: DataFrame | None = None) -> DataFrame:
+    """Accounts that have a profile, with the profile's nickname.
+
+    ``scope`` (rows with username) limits the result to those accounts.
+    """
+    users = t.users.select("user_id", "username", "email")
+    if scope is not None:
+        users = users.join(scope.select("username"), "username", "left_semi")
+    return users.join(t.profiles.select("user_id", "nickname"), "user_id") \
+        .select("user_id", "username", "email", "nickname")
 
 
 def workspace_admins(t: Tables, with_profile: bool = False) -> DataFrame:
@@ -74,11 +80,14 @@ def workspace_admins(t: Tables, with_profile: bool = False) -> DataFrame:
                        "admin_since")
 
 
-def workspace_roster(t: Tables) -> DataFrame:
-    """Every membership whose user exists, with account details and the stored role."""
+def workspace_roster(t: Tables, scope: DataFrame | None = None) -> DataFrame:
+    """Every membership whose user exists, with account details and the stored
+    role; ``scope`` (rows with workspace_id) limits it to those workspaces."""
     users = t.users.select("user_id", "username", "email", "created_at")
-    return (t.workspace_memberships.select("workspace_id", "user_id", "role")
-            .join(users, "user_id")
+    wm = t.workspace_memberships.select("workspace_id", "user_id", "role")
+    if scope is not None:
+        wm = wm.join(scope.select("workspace_id"), "workspace_id", "left_semi")
+    return (wm.join(users, "user_id")
             .select("workspace_id", "user_id", "username", "email", "created_at", "role"))
 
 
@@ -99,10 +108,14 @@ def workspace_members_for_viewers(t: Tables, views: DataFrame, exclude_viewer: b
                        (F.col("user_id") == F.col("viewer_id")).alias("is_viewer"))
 
 
-def user_workspaces(t: Tables) -> DataFrame:
-    """Every membership of an existing user in an existing workspace, as a card."""
+def user_workspaces(t: Tables, scope: DataFrame | None = None) -> DataFrame:
+    """Every membership of an existing user in an existing workspace, as a card;
+    ``scope`` (rows with user_id) limits it to those users."""
     ws = t.workspaces.select("workspace_id", "name", "description", "creator_id", "created_at")
-    rows = (t.workspace_memberships.select("workspace_id", "user_id")
+    wm = t.workspace_memberships.select("workspace_id", "user_id")
+    if scope is not None:
+        wm = wm.join(scope.select("user_id"), "user_id", "left_semi")
+    rows = (wm
             .join(t.users.select("user_id"), "user_id", "left_semi")
             .join(ws, "workspace_id"))
     desc = F.when(F.col("description").isNull() | (F.col("description") == ""),
@@ -242,14 +255,21 @@ def find_direct_channels(t: Tables, requests: DataFrame) -> DataFrame:
                        F.col("_b.name").alias("name"), F.col("_b.created_at").alias("created_at"))
 
 
-def direct_conversations(t: Tables, views: DataFrame) -> DataFrame:
+def direct_conversations(t: Tables, views: DataFrame, keep_solo: bool = False) -> DataFrame:
     """Per page view, the viewer's direct conversations in the workspace, one row
     per other participant that has an account, named by that participant.
 
-    Conversations with only the viewer are absent.
+    Conversations with only the viewer are absent. ``keep_solo=True`` gives the
+    page-header form instead: one row per conversation, named by the smallest
+    partner username, or 'Unknown' when the viewer is alone in it.
     """
     dm = _direct_memberships(t)
     mine = views.select("request_id", "workspace_id", "user_id").join(dm, ["workspace_id", "user_id"])
+    if keep_solo:
+        partners = direct_partner_names(t)
+        return mine.join(partners, ["channel_id", "user_id"], "left").select(
+            "request_id", "channel_id",
+            F.coalesce("partner_name", F.lit(SELF_CONVERSATION_HEADER)).alias("name"), "created_at")
     others = t.channel_memberships.select("channel_id", F.col("user_id").alias("other_user_id")) \
         .join(t.users.select(F.col("user_id").alias("other_user_id"), F.col("username").alias("_other")),
               "other_user_id")

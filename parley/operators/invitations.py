@@ -23,12 +23,13 @@ def _ts(as_of: dt.datetime):
 
 
 def stale_invite_counts(t: Tables, as_of: dt.datetime, days: int = 5,
-                        pending_only: bool = False) -> DataFrame:
+                        pending_only: bool = False, scope: DataFrame | None = None) -> DataFrame:
     """Per public channel, channel invitations created before ``as_of - days``
     whose invitee has not joined the channel.
 
     Rows are counted, not people; expiry is ignored; every status counts unless
-    ``pending_only``. Channels with a zero count are absent.
+    ``pending_only``. Channels with a zero count are absent. ``scope`` (rows
+    with workspace_id) limits the report to those workspaces.
     """
     cutoff = _ts(as_of) - F.make_dt_interval(F.lit(days))
     ci = t.channel_invitations.where(F.col("created_at") < cutoff)
@@ -40,6 +41,8 @@ def stale_invite_counts(t: Tables, as_of: dt.datetime, days: int = 5,
     counts = open_rows.groupBy("channel_id").agg(F.count(F.lit(1)).alias("pending_invites_count"))
     ch = t.channels.where(F.col("type") == "public") \
         .select("workspace_id", "channel_id", F.col("name").alias("channel_name"))
+    if scope is not None:
+        ch = ch.join(scope.select("workspace_id"), "workspace_id", "left_semi")
     return ch.join(counts, "channel_id").select(
         "workspace_id", "channel_id", "channel_name", "pending_invites_count")
 
@@ -55,20 +58,26 @@ def open_workspace_invitations(t: Tables, as_of: dt.datetime) -> DataFrame:
             .select("email", "invitation_id", "workspace_id", "workspace_name", "inviter_name"))
 
 
-def pending_workspace_invitations(t: Tables, as_of: dt.datetime) -> DataFrame:
+def pending_workspace_invitations(t: Tables, as_of: dt.datetime, scope: DataFrame | None = None) -> DataFrame:
     """Open invitations for each registered address (trimmed and lower-cased).
 
     An invitation belongs to a key when its stored address equals the key
     exactly, so stored addresses with capitals or spaces match no key.
+    ``scope`` (rows with email) gives the addresses to look up instead of every
+    registered one; they are normalised the same way, and NULL gives none.
     """
-    keys = t.users.select(normalize_email("email").alias("email")).distinct()
+    source = t.users if scope is None else scope
+    keys = source.select(normalize_email("email").alias("email")).where(F.col("email").isNotNull()).distinct()
     return keys.join(open_workspace_invitations(t, as_of), "email")
 
 
-def actionable_invitations(t: Tables, as_of: dt.datetime) -> DataFrame:
+def actionable_invitations(t: Tables, as_of: dt.datetime, scope: DataFrame | None = None) -> DataFrame:
     """Per user, open invitations to the user's normalised address for workspaces
-    the user has not joined (any role)."""
+    the user has not joined (any role); ``scope`` (rows with user_id) limits it
+    to those users."""
     users = t.users.select("user_id", normalize_email("email").alias("email"))
+    if scope is not None:
+        users = users.join(scope.select("user_id"), "user_id", "left_semi")
     rows = users.join(open_workspace_invitations(t, as_of), "email")
     rows = rows.join(t.workspace_memberships.select("workspace_id", "user_id"),
                      ["workspace_id", "user_id"], "left_anti")
@@ -97,6 +106,17 @@ def has_pending_channel_invitation(t: Tables, requests: DataFrame) -> DataFrame:
         "request_id", F.col("_hit").isNotNull().alias("has_pending"))
 
 
+def has_pending_invitation(t: Tables, requests: DataFrame, kind: str, as_of: dt.datetime) -> DataFrame:
+    """Screen candidates for an open invitation: ``kind`` 'workspace' takes
+    (request_id, workspace_id, email) and checks expiry; 'channel' takes
+    (request_id, channel_id, invitee_id) and ignores it."""
+    if kind == "workspace":
+        return has_pending_workspace_invitation(t, requests, as_of)
+    if kind == "channel":
+        return has_pending_channel_invitation(t, requests)
+    raise ValueError("kind must be 'workspace' or 'channel'")
+
+
 def pending_channel_invitations(t: Tables, views: DataFrame) -> DataFrame:
     """Per page view, the viewer's pending invitations to private channels of the
     workspace, with the inviter's name. Expiry is ignored."""

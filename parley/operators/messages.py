@@ -52,16 +52,20 @@ def with_sender_name(messages: DataFrame, t: Tables, name: str = "sender_name",
     return out.withColumnRenamed("_uname", name).drop("_uid")
 
 
-def channel_timeline(t: Tables, require_sender: bool = False) -> DataFrame:
+def channel_timeline(t: Tables, require_sender: bool = False, scope: DataFrame | None = None) -> DataFrame:
     """Every channel's distinct messages, oldest first, with the sender's username.
 
-    Messages must name an existing channel. With ``require_sender=False`` a
+    ``scope`` (rows with channel_id) limits the job to those channels; the
+    semi-join sits directly above the message scan. Messages must name an
+    existing channel. With ``require_sender=False`` a
     message whose sender is NULL or unknown stays, with a NULL name; with
     ``True`` such messages are dropped before positions are given. ``seq`` is
     the 1-based position within the channel by (posted_at, message_id); late
     rows take their place by posted_at.
     """
     msgs = t.messages.select("channel_id", "message_id", "sender_id", "body", "posted_at")
+    if scope is not None:
+        msgs = msgs.join(scope.select("channel_id"), "channel_id", "left_semi")
     msgs = msgs.join(t.channels.select("channel_id"), "channel_id", "left_semi")
     msgs = with_sender_name(msgs, t, require_sender=require_sender)
     return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True,
@@ -70,14 +74,18 @@ def channel_timeline(t: Tables, require_sender: bool = False) -> DataFrame:
     )
 
 
-def user_message_history(t: Tables, ascending: bool = False) -> DataFrame:
+def user_message_history(t: Tables, ascending: bool = False, scope: DataFrame | None = None) -> DataFrame:
     """Everything each existing user posted, with workspace and channel names.
 
+    ``scope`` (rows with user_id) limits the job to those users.
+
     Membership is not checked. The channel and its workspace must exist.
     ``seq`` runs newest first by default (``ascending=True`` gives oldest first),
     ties broken by message_id ascending.
     """
     users = t.users.select("user_id")
+    if scope is not None:
+        users = users.join(scope.select("user_id"), "user_id", "left_semi")
     msgs = t.messages.select("message_id", "channel_id", F.col("sender_id").alias("user_id"),
                              "body", "posted_at")
     ch = t.channels.select("channel_id", "workspace_id", F.col("name").alias("channel_name"))
@@ -240,6 +248,26 @@ def search_hit_counts(t: Tables, requests: DataFrame, hits: DataFrame | None = N
             .select("request_id", F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_hits")))
 
 
+def message_cards(rows: DataFrame, style: str = "timeline") -> DataFrame:
+    """Rows with sender_name, posted_at and body (plus channel_type and
+    channel_name for the search style) as the pages render them.
+
+    Adds ``initial`` (the sender name's first character upper-cased) and
+    ``time_label`` (the UTC time as 'MM-dd HH:mm' for the timeline style, or
+    'yyyy-MM-dd HH:mm' for the search style); the search style also adds
+    ``channel_label``: '#name' for public and private channels, '@partner' for
+    direct ones. Bodies are kept exactly as stored.
+    """
+    if style not in ("timeline", "search"):
+        raise ValueError("style must be 'timeline' or 'search'")
+    fmt = "MM-dd HH:mm" if style == "timeline" else "yyyy-MM-dd HH:mm"
+    out = rows.withColumn("initial", initial("sender_name")).withColumn("time_label", utc_label("posted_at", fmt))
+    if style == "search":
+        badge = F.when(F.col("channel_type") == "direct", F.lit("@")).otherwise(F.lit("#"))
+        out = out.withColumn("channel_label", F.concat(badge, F.coalesce("channel_name", F.lit(""))))
+    return out
+
+
 def message_cards_timeline(t: Tables) -> DataFrame:
     """Every distinct message as the channel page shows it.
 
@@ -248,11 +276,8 @@ def message_cards_timeline(t: Tables) -> DataFrame:
     """
     msgs = t.messages.select("message_id", "channel_id", "sender_id", "body", "posted_at") \
         .dropDuplicates(["message_id"])
-    msgs = with_sender_name(msgs, t)
-    return msgs.select(
-        "message_id", "channel_id", initial("sender_name").alias("initial"), "sender_name",
-        utc_label("posted_at", "MM-dd HH:mm").alias("time_label"), "body",
-    )
+    return message_cards(with_sender_name(msgs, t), "timeline").select(
+        "message_id", "channel_id", "initial", "sender_name", "time_label", "body")
 
 
 def message_cards_search(search_hits: DataFrame) -> DataFrame:
@@ -261,10 +286,5 @@ def message_cards_search(search_hits: DataFrame) -> DataFrame:
     time_label is the UTC time as 'yyyy-MM-dd HH:mm'; channel_label is '#name'
     for public and private channels and '@partner' for direct ones.
     """
-    badge = F.when(F.col("channel_type") == "direct", F.lit("@")).otherwise(F.lit("#"))
-    return search_hits.select(
-        "request_id", "message_id", initial("sender_name").alias("initial"), "sender_name",
-        utc_label("posted_at", "yyyy-MM-dd HH:mm").alias("time_label"),
-        F.concat(badge, F.coalesce("channel_name", F.lit(""))).alias("channel_label"),
-        "body",
-    )
+    return message_cards(search_hits, "search").select(
+        "request_id", "message_id", "initial", "sender_name", "time_label", "channel_label", "body")

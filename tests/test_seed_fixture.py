@@ -172,3 +172,35 @@ def test_registration_and_channel_creation(spark, seed):
     members = [r["user_id"] for r in A.channel_members(after).where(F.col("channel_id") == new_id).collect()]
     assert members == ["U1"]
     assert res.inserts["channels"].count() == 1
+
+
+def test_scoped_forms_match_the_filtered_whole(spark, seed):
+    ch1 = spark.createDataFrame([("ch1",)], "channel_id string")
+    assert _ids(M.channel_timeline(seed, scope=ch1)) == _ids(M.channel_timeline(seed).where("channel_id = 'ch1'"))
+    u1 = spark.createDataFrame([("U1",)], "user_id string")
+    assert _ids(M.user_message_history(seed, scope=u1)) == ["m11", "m09", "m06", "m01"]
+    names = spark.createDataFrame([("u2",), ("nobody",)], "username string")
+    assert [r["user_id"] for r in A.user_profiles(seed, scope=names).collect()] == ["U2"]
+    ws2 = spark.createDataFrame([("ws2",)], "workspace_id string")
+    assert I.stale_invite_counts(seed, AS_OF, scope=ws2).count() == 0
+    assert A.workspace_roster(seed, scope=ws2).count() == 3
+    assert A.user_workspaces(seed, scope=u1).count() == 1
+
+
+def test_header_form_of_direct_conversations(spark, seed):
+    views = spark.createDataFrame([(1, "ws1", "U1"), (2, "ws2", "U4")],
+                                  "request_id bigint, workspace_id string, user_id string")
+    got = sorted((r["request_id"], r["channel_id"], r["name"])
+                 for r in A.direct_conversations(seed, views, keep_solo=True).collect())
+    assert got == [(1, "ch4", "u2"), (2, "ch6", "u3")]
+
+
+def test_generic_cards_and_screens(spark, seed):
+    hits = M.search_workspace_messages(seed, _search_req(spark, "U1", "lunch", "ws1"))
+    cards = M.message_cards(hits, "search").collect()
+    assert [(c["initial"], c["channel_label"], c["time_label"]) for c in cards] == [("U", "@u2", "2026-03-06 10:05")]
+    req = spark.createDataFrame([(1, "ch2", "U3"), (2, "ch2", "U4")], "request_id bigint, channel_id string, invitee_id string")
+    got = {r["request_id"]: r["has_pending"] for r in I.has_pending_invitation(seed, req, "channel", AS_OF).collect()}
+    assert got == {1: True, 2: False}
+    with pytest.raises(ValueError):
+        I.has_pending_invitation(seed, req, "group", AS_OF)
