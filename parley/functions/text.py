@@ -64,17 +64,32 @@ def keyword_literal(keyword: Column | str) -> Column:
     return F.when(~kw.rlike(r"[%_\\]") & (F.length(kw) > 0), kw)
 
 
-def body_matches(body: Column | str, pattern: Column | str, literal: Column | str) -> Column:
+def pattern_anchor(pattern: Column | str) -> Column:
+    """The longest piece of a LIKE pattern that holds no wildcard or backslash.
+
+    Every body the pattern matches contains this piece literally, so a cheap
+    substring test on it can reject rows before the pattern is compiled.
+    """
+    pieces = F.split(col_(pattern), r"[%_\\]")
+    best = F.array_max(F.transform(pieces, lambda x: F.struct(F.length(x).alias("n"), x.alias("s"))))
+    return best["s"]
+
+
+def body_matches(body: Column | str, pattern: Column | str, literal: Column | str,
+                 anchor: Column | str | None = None) -> Column:
     """Case-insensitive containment of the keyword in ``body``.
 
     Keywords without wildcards use a plain substring test; the others use LIKE
-    with '\\' as the escape character.
+    with '\\' as the escape character, behind the substring test on the
+    pattern's ``anchor`` when one is given (LIKE with a per-row pattern compiles
+    it per row, so most rows are better rejected before that).
     """
     b = F.lower(col_(body))
     lit_kw = col_(literal)
-    return F.when(lit_kw.isNotNull(), b.contains(lit_kw)).otherwise(
-        F.like(b, col_(pattern), F.lit("\\"))
-    )
+    like = F.like(b, col_(pattern), F.lit("\\"))
+    if anchor is not None:
+        like = F.when(b.contains(col_(anchor)), like).otherwise(F.lit(False))
+    return F.when(lit_kw.isNotNull(), b.contains(lit_kw)).otherwise(like)
 
 
 def new_id(*parts: Column | str) -> Column:

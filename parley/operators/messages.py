@@ -32,6 +32,7 @@ from ..functions.text import (
     initial,
     keyword_literal,
     keyword_pattern,
+    pattern_anchor,
     utc_label,
 )
 from ..sources.tables import Tables
@@ -113,12 +114,13 @@ def _match(access: DataFrame, messages: DataFrame) -> DataFrame:
     The distinct (channel, pattern) pairs are matched once, then hits are joined
     back to every request that shares them. Message copies collapse here.
     """
-    pairs = access.select("channel_id", "_pattern", "_literal").distinct()
+    pairs = access.select("channel_id", "_pattern", "_literal").distinct() \
+        .withColumn("_anchor", pattern_anchor("_pattern"))
     msgs = messages.select("message_id", "channel_id", "sender_id", "body", "posted_at")
     hits = (msgs.join(pairs, "channel_id")
-            .where(body_matches("body", "_pattern", "_literal"))
+            .where(body_matches("body", "_pattern", "_literal", "_anchor"))
             .dropDuplicates(["channel_id", "_pattern", "message_id"]))
-    return access.join(hits.drop("_literal"), ["channel_id", "_pattern"])
+    return access.join(hits.drop("_literal", "_anchor"), ["channel_id", "_pattern"])
 
 
 def member_visible_channels(t: Tables, viewers: DataFrame) -> DataFrame:
