@@ -409,8 +409,8 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
     direct channel of the workspace the actor is in matches. Without a match
     the first request for the pair 'created' an unnamed channel with both
     members (one for a self-request), which later requests find. Creation
-    needs both users to exist ('unknown_reference'); a NULL target is
-    'null_value'. ``n_members`` is the channel's member count afterwards.
+    needs both users to exist, and a missing or NULL target gives
+    'unknown_reference'. ``n_members`` is the channel's member count afterwards.
 
     Pair requests are settled per unordered (workspace, pair) key. A
     self-request also sees direct channels created earlier in the batch by
@@ -436,7 +436,7 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
     is_self = F.col("actor_id") == F.col("target_id")
     base_reason = _first_reason([
         (~_has("_wm"), "not_workspace_member"),
-        (F.col("target_id").isNull(), "null_value"),
+        (F.col("target_id").isNull(), "unknown_reference"),
     ])
     rows = rows.withColumn("_base", base_reason)
     live = F.col("_base").isNull() & ~_has("_existing")
