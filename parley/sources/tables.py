@@ -41,6 +41,16 @@ WRITE_ORDER: dict[str, tuple[str, ...]] = {
 }
 
 
+# Columns looked up by equality that the sort order does not cluster: written
+# with Parquet Bloom filters so a point lookup can skip row groups.
+BLOOM_COLUMNS: dict[str, tuple[str, ...]] = {
+    "users": ("email", "username"),
+    "messages": ("sender_id", "message_id"),
+    "channel_memberships": ("user_id",),
+    "workspace_memberships": ("user_id",),
+}
+
+
 class SchemaMismatch(ValueError):
     """A table file lacks a declared column or holds it with an unreadable type."""
 
@@ -167,9 +177,10 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
         df = frames[n].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[n].fields])
         obs = Observation(f"rows_{n}_{uuid.uuid4().hex}")
         df = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        (df.sortWithinPartitions(*WRITE_ORDER[n])
-           .write.mode("overwrite" if mode == "refresh" else "append")
-           .parquet(table_path(dest, n)))
+        writer = df.sortWithinPartitions(*WRITE_ORDER[n]).write.mode("overwrite" if mode == "refresh" else "append")
+        for c in BLOOM_COLUMNS.get(n, ()):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+        writer.parquet(table_path(dest, n))
         counts.append((n, int(obs.get["n"])))
     spark = t.spark
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
