@@ -113,13 +113,15 @@ def _user_flag(t: Tables, col: str, name: str) -> DataFrame:
 
 # -- posting -----------------------------------------------------------------------
 
-def post_messages(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str = "batch") -> IngestResult:
+def post_messages(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str = "batch",
+                  materialize: bool = True) -> IngestResult:
     """Post messages. Requests: (request_id, workspace_id, channel_id, sender_id, body).
 
     Reasons: 'not_workspace_member' (sender not in the named workspace; the
     channel's workspace and channel membership are not checked), 'blank_body',
     'null_value' (no channel), 'unknown_reference' (channel or sender missing).
-    Requests are independent, so this also runs per micro-batch on a stream.
+    Requests are independent, so with ``materialize=False`` (no checkpoint of
+    the decisions) the same plan runs directly on a stream.
     """
     rows = (req.select("request_id", "workspace_id", "channel_id", "sender_id", "body")
             .join(_member_flag(t, "workspace_id", "sender_id", "_wm"), ["workspace_id", "sender_id"], "left")
@@ -133,10 +135,12 @@ def post_messages(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str =
     ])
     rows = rows.withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
     ok = F.col("outcome") == "accepted"
-    report = pin(rows.select(
+    report = rows.select(
         "request_id", "outcome",
         F.when(ok, new_id(F.lit("messages"), F.lit(batch_id), "request_id")).alias("message_id"),
-        "channel_id", "sender_id", F.when(ok, java_trim("body")).alias("body")))
+        "channel_id", "sender_id", F.when(ok, java_trim("body")).alias("body"))
+    if materialize:
+        report = pin(report)
     inserts = report.where(ok).select(
         "message_id", "channel_id", "sender_id", "body", instant(as_of).alias("posted_at"))
     return IngestResult(report, {"messages": inserts})

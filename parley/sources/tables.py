@@ -156,11 +156,12 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
                  names: Iterable[str] = CHAT_TABLES) -> DataFrame:
     """Write tables under ``dest`` as ``<table>.parquet`` folders, parents first.
 
-    ``mode`` is ``"refresh"`` (the destination ends with exactly the given rows)
-    or ``"append"`` (earlier rows are kept). A destination that any written
-    table reads from is refused before anything is written. Returns one row per
-    table with the number of rows this run wrote, observed during the write
-    itself rather than by a second pass.
+    ``mode`` is ``"refresh"`` (a new copy holding exactly the given rows; a
+    table folder that already exists is refused, never emptied) or
+    ``"append"`` (rows are added to an existing copy, whose earlier rows stay).
+    A destination that any written table reads from is refused before anything
+    is written. Returns one row per table with the number of rows this run
+    wrote, observed during the write itself rather than by a second pass.
     """
     if mode not in ("refresh", "append"):
         raise ValueError(f"mode must be 'refresh' or 'append', not {mode!r}")
@@ -177,7 +178,7 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
         df = frames[n].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[n].fields])
         obs = Observation(f"rows_{n}_{uuid.uuid4().hex}")
         df = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        writer = df.sortWithinPartitions(*WRITE_ORDER[n]).write.mode("overwrite" if mode == "refresh" else "append")
+        writer = df.sortWithinPartitions(*WRITE_ORDER[n]).write.mode("errorifexists" if mode == "refresh" else "append")
         for c in BLOOM_COLUMNS.get(n, ()):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         writer.parquet(table_path(dest, n))

@@ -5,25 +5,29 @@ rereads a channel's whole history and the sidebar. Here the same outputs are
 maintained incrementally from streams of new rows:
 
 * ``live_channel_feed`` -- every new message with its sender's username;
-* ``stream_post_messages`` -- the bulk posting checks applied per micro-batch;
+* ``stream_post_messages`` -- the bulk posting checks applied to arriving requests;
 * ``stream_term_postings`` -- the full-text postings kept current;
 * ``live_sidebar`` -- sidebars recomputed for the members a change touches.
 
-Exactly-once output: each micro-batch writes under ``batch_id=<n>`` of its
-output table with overwrite semantics, so a batch replayed after a failure
-replaces its own earlier attempt; progress and dedupe state live in the
-checkpoint folder, so a restarted query resumes without loss or repeats.
+Exactly-once output without deleting anything: the first three are stateless
+(or dedupe-only) plans written with Spark's file sink, whose metadata log
+records which files each committed micro-batch produced, so a restarted query
+resumes from its checkpoint and readers never see an uncommitted or repeated
+batch. The sidebar recomputation needs fresh tables per batch, so it runs in
+``foreachBatch`` and writes each attempt of a batch to its own folder; a
+retried batch can only leave rows identical to its final attempt's, which
+readers drop with ``distinct``.
 
 Late rows are never dropped: no watermark is used. Repeated copies of a message
 are removed with streaming dedupe on ``message_id``, whose state grows with the
 number of distinct ids (use the RocksDB state store provider for large feeds).
-Static sides (users, memberships) are re-read inside each micro-batch, so
-accounts created while the stream runs are seen.
+Static sides (users, memberships, channels) are read when the query starts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,40 +64,30 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
-def _batch_writer(out: str, build: Callable[[DataFrame, int], DataFrame]):
-    """foreachBatch function: write ``build(batch)`` under batch_id=<n>, replacing
-    any earlier attempt of the same batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch, batch_id).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return write
+def _start(writer, once: bool, interval: str):
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    return writer
 
 
-def run_to_end(stream: DataFrame, out: str, checkpoint: str,
-               build: Callable[[DataFrame, int], DataFrame], once: bool = True,
-               interval: str = "2 seconds"):
-    """Start the stream with an exactly-once batch writer.
+def to_files(stream: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "2 seconds"):
+    """Append ``stream`` to the Parquet folder ``out`` through the file sink.
 
     ``once=True`` processes everything available and stops (batch-style runs
     and tests); ``False`` keeps polling every ``interval`` and returns the
     running query.
     """
-    writer = stream.writeStream.foreachBatch(_batch_writer(out, build)) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    query = writer.start()
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    query = _start(writer, once, interval).start(out)
     if once:
         query.awaitTermination()
     return query
 
 
 def read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All batches written so far, without the batch column."""
-    try:
-        return spark.read.parquet(out).drop("batch_id")
-    except Exception:
+    """Everything a file-sink query has committed to ``out`` so far."""
+    if not _is_dir(spark, out):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(out)
 
 
 # -- jobs ------------------------------------------------------------------------
@@ -107,41 +101,31 @@ def live_channel_feed(spark: SparkSession, root: str, out: str, checkpoint: str,
     sender is NULL or unknown), however late its posted_at. Messages whose
     channel is missing are still emitted; readers sort."""
     msgs = stream_table(spark, root, "messages").dropDuplicates(["message_id"])
-
-    def build(batch: DataFrame, _: int) -> DataFrame:
-        users = Tables(spark, root).users.select(F.col("user_id").alias("sender_id"),
-                                                 F.col("username").alias("sender_name"))
-        return batch.join(users, "sender_id", "left").select(
-            "message_id", "channel_id", "sender_id", "body", "posted_at", "sender_name")
-
-    return run_to_end(msgs, out, checkpoint, build, once)
+    users = Tables(spark, root).users.select(F.col("user_id").alias("sender_id"),
+                                             F.col("username").alias("sender_name"))
+    feed = msgs.join(users, "sender_id", "left").select(
+        "message_id", "channel_id", "sender_id", "body", "posted_at", "sender_name")
+    return to_files(feed, out, checkpoint, once)
 
 
 POST_SCHEMA = "request_id bigint, outcome string, channel_id string, sender_id string, body string"
+POSTED_SCHEMA = "message_id string, channel_id string, sender_id string, body string, posted_at timestamp"
 
 
 def stream_post_messages(spark: SparkSession, root: str, out: str, checkpoint: str,
                          as_of: dt.datetime, once: bool = True):
     """Apply the bulk posting checks to post_message requests arriving on the
-    write log. Accepted messages are appended under ``<out>/messages``; the
-    per-request outcomes (reasons for rejections) under ``<out>/outcomes``."""
+    write log. Two file-sink queries share the same deterministic decisions:
+    per-request outcomes (reasons for rejections) under ``<out>/outcomes`` and
+    accepted messages under ``<out>/messages``. Returns both queries."""
     req = stream_table(spark, root, "write_requests").where(F.col("kind") == "post_message") \
         .select("request_id", "workspace_id", "channel_id", F.col("actor_id").alias("sender_id"), "body")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        t = Tables(spark, root)
-        res = W.post_messages(t, batch, as_of, POST_STREAM_BATCH)
-        res.report.write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
-        written = spark.read.parquet(f"{out}/outcomes/batch_id={batch_id}")
-        written.where(F.col("outcome") == "accepted").select(
-            "message_id", "channel_id", "sender_id", "body", instant(as_of).alias("posted_at"),
-        ).write.mode("overwrite").parquet(f"{out}/messages/batch_id={batch_id}")
-
-    writer = req.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="2 seconds")).start()
-    if once:
-        query.awaitTermination()
-    return query
+    report = W.post_messages(Tables(spark, root), req, as_of, POST_STREAM_BATCH, materialize=False).report
+    outcomes = report.select("request_id", "outcome", "channel_id", "sender_id", "body")
+    posted = report.where(F.col("outcome") == "accepted").select(
+        "message_id", "channel_id", "sender_id", "body", instant(as_of).alias("posted_at"))
+    return (to_files(outcomes, f"{out}/outcomes", f"{checkpoint}/outcomes", once),
+            to_files(posted, f"{out}/messages", f"{checkpoint}/messages", once))
 
 
 POSTINGS_SCHEMA = "term string, message_id string, channel_id string"
@@ -152,7 +136,7 @@ def stream_term_postings(spark: SparkSession, root: str, out: str, checkpoint: s
     repeated copies of a message add nothing."""
     msgs = stream_table(spark, root, "messages").select("message_id", "channel_id", "body") \
         .dropDuplicates(["message_id"])
-    return run_to_end(msgs, out, checkpoint, lambda batch, _: X.term_postings(batch), once)
+    return to_files(X.term_postings(msgs, distinct=True), out, checkpoint, once)
 
 
 SIDEBAR_SCHEMA = ("workspace_id string, user_id string, section string, item_id string, "
@@ -184,7 +168,7 @@ def affected_members(t: Tables, changes: DataFrame) -> DataFrame:
 def sidebar_rows(t: Tables, keys: DataFrame, version: int | F.Column) -> DataFrame:
     """Flat sidebar rows for each (workspace_id, user_id): visible channels,
     direct conversations (named by partner) and pending private-channel
-    invitations."""
+    invitations, plus one 'version' marker row per member."""
     views = keys.withColumn("request_id", F.concat_ws("/", "workspace_id", "user_id"))
     back = views.select("request_id", "workspace_id", "user_id")
     channels = visible_channels(t, views).select(
@@ -215,19 +199,37 @@ def change_stream(spark: SparkSession, root: str) -> DataFrame:
     return chans.unionByName(members).unionByName(invites)
 
 
-def live_sidebar(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True):
+def _attempt_writer(out: str, build: Callable[[DataFrame, int], DataFrame]):
+    """foreachBatch function writing each attempt of a batch to its own folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch, batch_id).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    return write
+
+
+def live_sidebar(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True,
+                 interval: str = "2 seconds"):
     """Recompute the sidebars of the members each batch of changes touches, and
-    write them as a new version; readers take each member's latest version."""
+    write them as a new version; readers take each member's latest version.
+    Tables are re-read in every batch, so the sidebars reflect all changes."""
 
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
         t = Tables(spark, root)
         return sidebar_rows(t, affected_members(t, batch), batch_id)
 
-    return run_to_end(change_stream(spark, root), out, checkpoint, build, once)
+    writer = change_stream(spark, root).writeStream.foreachBatch(_attempt_writer(out, build)) \
+        .option("checkpointLocation", checkpoint)
+    query = _start(writer, once, interval).start()
+    if once:
+        query.awaitTermination()
+    return query
 
 
 def latest_sidebars(spark: SparkSession, out: str) -> DataFrame:
     """Each member's sidebar as of the latest batch that touched it."""
-    rows = read_output(spark, out, SIDEBAR_SCHEMA)
+    if not _is_dir(spark, out):
+        return spark.createDataFrame([], SIDEBAR_SCHEMA).drop("version")
+    rows = spark.read.parquet(out).drop("batch_id", "attempt").distinct()
     latest = rows.groupBy("workspace_id", "user_id").agg(F.max("version").alias("version"))
     return rows.join(latest, ["workspace_id", "user_id", "version"]).where(F.col("section") != "version")

@@ -71,7 +71,7 @@ def test_stream_posting_equals_bulk_posting(spark, tmp_path):
     want = W.post_messages(t, req, AS_OF, L.POST_STREAM_BATCH).report.select(
         "request_id", "outcome", "channel_id", "sender_id", "body")
     assert rows_of_df(got) == rows_of_df(want)
-    msgs = spark.read.parquet(f"{out}/messages")
+    msgs = L.read_output(spark, f"{out}/messages", L.POSTED_SCHEMA)
     assert msgs.count() == want.where("outcome = 'accepted'").count()
     assert msgs.where(F.col("posted_at") != F.lit(dt.datetime(2026, 7, 1))).count() == 0
 
