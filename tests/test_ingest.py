@@ -41,6 +41,7 @@ def _requests(spark, rows, schema):
 
 
 def test_register_chain_accepts_first_and_third(spark):
+    # Made-up registrations whose keys collide in a chain.
     t = Tables(spark, data_dir("odd"))
     req = _requests(spark, [(1, "a@x", "x", "h", None), (2, "a@x", "y", "h", "nick"), (3, "b@x", "y", "h", None)],
                     "request_id bigint, email string, username string, password_hash string, nickname string")

@@ -91,6 +91,7 @@ def test_apply_defaults_fills_only_omitted_columns(spark):
 
 
 def test_read_table_rejects_missing_or_mistyped_columns(spark, tmp_path):
+    # A made-up users file with a deliberately mistyped column.
     spark.createDataFrame([("a", 1)], "user_id string, email int").write.parquet(str(tmp_path / "users.parquet"))
     with pytest.raises(SchemaMismatch, match="users"):
         read_table(spark, str(tmp_path), "users")

@@ -12,7 +12,7 @@ from parley.sources.tables import Tables
 AS_OF = dt.datetime(2026, 7, 1)
 T0 = dt.datetime(2026, 1, 1)
 
-# Few distinct values so that e-mails and usernames collide often; None is a missing value.
+# Made-up addresses and usernames, few enough to collide often; None is a missing value.
 EMAILS = st.sampled_from(["a@x", "b@x", "c@x", "A@x", None])
 NAMES = st.sampled_from(["ann", "bob", "cid", "Ann", None])
 REQUESTS = st.lists(st.tuples(EMAILS, NAMES, st.booleans()), min_size=1, max_size=12)

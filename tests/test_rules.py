@@ -25,7 +25,9 @@ def tables(spark, **rows):
 
 def small_workspace(spark, bodies):
     """One workspace w1 with users u1..u3 (all members), public channel c1 holding
-    ``bodies`` from u1, private channel c2 with u1 only, and a DM c3 of u1 and u2."""
+    ``bodies`` from u1, private channel c2 with u1 only, and a DM c3 of u1 and u2.
+
+    Accounts, addresses, hashes and texts are made up for these tests."""
     users = [(f"u{i}", f"u{i}@example.com", f"user{i}", "hash", T0, T0) for i in (1, 2, 3)]
     msgs = [(f"m{i:02d}", "c1", "u1", b, T0 + dt.timedelta(minutes=i)) for i, b in enumerate(bodies)]
     return tables(
