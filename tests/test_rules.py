@@ -99,11 +99,15 @@ def test_one_hot_group_is_numbered_across_partitions(spark):
     n = 20_000
     df = spark.range(n).select(F.lit("hot").alias("g"), (F.col("id") % 997).alias("t"), F.col("id").alias("k")) \
         .unionByName(spark.range(50).select(F.lit("cold").alias("g"), F.col("id").alias("t"), F.col("id").alias("k")))
-    out = sequence_within(df.repartition(16), ["g"], ["t", "k"], descending=("t",), key_cols=["g", "k"])
+    out = sequence_within(df.repartition(16), ["g"], ["t", "k"], descending=("t",), key_cols=["g", "k"],
+                          max_window_group=1_000)
     rows = out.where("g = 'hot'").orderBy("seq").collect()
     assert [r["seq"] for r in rows] == list(range(1, n + 1))
     assert [(r["t"], r["k"]) for r in rows] == sorted(((r["t"], r["k"]) for r in rows), key=lambda x: (-x[0], x[1]))
     assert sorted(r["seq"] for r in out.where("g = 'cold'").collect()) == list(range(1, 51))
+    # the window path (every group within the bound) gives the same positions
+    small = sequence_within(df.repartition(16), ["g"], ["t", "k"], descending=("t",), key_cols=["g", "k"])
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in out.collect())
 
 
 def test_timeline_ties_break_on_message_id_and_copies_count_once(spark):
