@@ -39,3 +39,15 @@ def test_database_slices_are_disjoint_and_complete(digits):
     hits = " + ".join(f"CAST(coalesce(({p}), FALSE) AS INTEGER)" for p in preds)
     counts = [r[0] for r in con.execute(f"SELECT {hits} FROM t").fetchall()]
     assert counts == [1] * len(keys)
+
+
+def test_command_line_runner_writes_a_new_folder(spark, tmp_path):
+    from conftest import data_dir
+    from parley.__main__ import job_names, run
+
+    assert "search_member_messages" in job_names() and len(job_names()) >= 60
+    out = str(tmp_path / "profiles")
+    run(spark, "user_profiles", data_dir("sf0.001"), out)
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        run(spark, "user_profiles", data_dir("sf0.001"), out)
