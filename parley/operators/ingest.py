@@ -418,8 +418,9 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
 
     Pair requests are settled per unordered (workspace, pair) key. A
     self-request also sees direct channels created earlier in the batch by
-    pair requests involving the actor: a running minimum over the actor's own
-    creations, partitioned by (workspace, actor).
+    pair requests involving the actor: a running minimum over that actor's
+    self-requests and creations, partitioned by (workspace, actor) and fed only
+    for actors that have self-requests.
     """
     now = instant(as_of)
     rows = (req.select("request_id", "workspace_id", "actor_id", "target_id")
@@ -461,6 +462,10 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
         "workspace_id", F.explode(F.array("actor_id", "target_id")).alias("actor_id"),
         "request_id", F.col("_new").alias("_event_channel"))
     selfs = rows.where(live & is_self).select("request_id", "workspace_id", "actor_id", "_ua")
+    # Only actors with self-requests need the running view; an actor who only
+    # opens conversations with others (an onboarding bot, say) never enters it.
+    events = events.join(selfs.select("workspace_id", "actor_id").distinct(), ["workspace_id", "actor_id"],
+                         "left_semi")
     timeline = (selfs.select("workspace_id", "actor_id", "request_id", F.lit(None).cast("string").alias("_event_channel"),
                              F.lit(1).alias("_is_req"), "_ua")
                 .unionByName(events.select("workspace_id", "actor_id", "request_id", "_event_channel",
