@@ -236,6 +236,37 @@ def _direct_memberships(t: Tables) -> DataFrame:
     return t.channel_memberships.select("channel_id", "user_id").join(direct, "channel_id")
 
 
+def direct_channel_matches(t: Tables, requests: DataFrame) -> DataFrame:
+    """Every direct channel of the request's workspace that has both actor and
+    target as members (for actor = target: every direct channel the actor is in).
+
+    ``requests`` has (request_id, workspace_id, actor_id, target_id); returns
+    (request_id, channel_id, name, created_at). Direct channels have one or two
+    members, so all ordered member pairs of a channel -- (u, u) included -- are
+    at most four rows: requests join that bounded pair index on the exact
+    (workspace, actor, target) key, and a user with direct channels to everyone
+    does not multiply anyone's requests. A direct channel with more members
+    (outside the schema's promise) is matched by the plain membership join.
+    """
+    dm = _direct_memberships(t)
+    sizes = dm.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n"))
+    small = dm.join(sizes.where(F.col("_n") <= 2), "channel_id", "left_semi")
+    members = small.groupBy("channel_id", "workspace_id", "name", "created_at") \
+        .agg(F.collect_set("user_id").alias("_us"))
+    pairs = members.select("channel_id", "workspace_id", "name", "created_at", "_us",
+                           F.explode("_us").alias("actor_id")) \
+        .select("channel_id", "workspace_id", "name", "created_at", "actor_id", F.explode("_us").alias("target_id"))
+    req = requests.select("request_id", "workspace_id", "actor_id", "target_id")
+    found = req.join(pairs, ["workspace_id", "actor_id", "target_id"]) \
+        .select("request_id", "channel_id", "name", "created_at")
+    big = dm.join(sizes.where(F.col("_n") > 2), "channel_id", "left_semi")
+    cm = t.channel_memberships.select("channel_id", F.col("user_id").alias("target_id"))
+    found_big = (req.join(big.withColumnRenamed("user_id", "actor_id"), ["workspace_id", "actor_id"])
+                 .join(cm, ["channel_id", "target_id"], "left_semi")
+                 .select("request_id", "channel_id", "name", "created_at"))
+    return found.unionByName(found_big)
+
+
 def find_direct_channels(t: Tables, requests: DataFrame) -> DataFrame:
     """The earliest direct channel of the workspace shared by actor and target.
 
@@ -244,12 +275,7 @@ def find_direct_channels(t: Tables, requests: DataFrame) -> DataFrame:
     is in matches. Earliest is by (created_at, channel_id); requests without a
     match are absent.
     """
-    dm = _direct_memberships(t)
-    cm = t.channel_memberships.select("channel_id", F.col("user_id").alias("target_id"))
-    cand = (requests.select("request_id", "workspace_id", "actor_id", "target_id")
-            .join(dm, (requests["workspace_id"] == dm["workspace_id"]) & (F.col("actor_id") == dm["user_id"]))
-            .select("request_id", "channel_id", "target_id", "name", "created_at")
-            .join(cm, ["channel_id", "target_id"], "left_semi"))
+    cand = direct_channel_matches(t, requests)
     best = cand.groupBy("request_id").agg(F.min(F.struct("created_at", "channel_id", "name")).alias("_b"))
     return best.select("request_id", F.col("_b.channel_id").alias("channel_id"),
                        F.col("_b.name").alias("name"), F.col("_b.created_at").alias("created_at"))

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, java_trim, new_id, normalize_channel_name, normalize_email
 from ..functions.time import days_after, instant
+from .access import direct_channel_matches
 from ..schema import CHANNEL_TYPES, SCHEMAS
 from ..session import pin
 from ..sources.tables import Tables
@@ -427,14 +428,9 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
             .join(_member_flag(t, "workspace_id", "actor_id", "_wm"), ["workspace_id", "actor_id"], "left")
             .join(_user_flag(t, "actor_id", "_ua"), "actor_id", "left")
             .join(_user_flag(t, "target_id", "_ut"), "target_id", "left"))
-    direct = t.channels.where(F.col("type") == "direct").select("channel_id", "workspace_id", "created_at")
     members = t.channel_memberships.select("channel_id", "user_id")
-    dm = members.join(direct, "channel_id")
-    # Existing matches: direct channels of the workspace with the actor, and the target as member.
-    cand = (rows.where(_has("_wm") & F.col("target_id").isNotNull())
-            .select("request_id", "workspace_id", "actor_id", "target_id")
-            .join(dm.withColumnRenamed("user_id", "actor_id"), ["workspace_id", "actor_id"])
-            .join(members.withColumnRenamed("user_id", "target_id"), ["channel_id", "target_id"], "left_semi"))
+    # Existing matches: direct channels of the workspace with both users as members.
+    cand = direct_channel_matches(t, rows.where(_has("_wm") & F.col("target_id").isNotNull()))
     existing = cand.groupBy("request_id").agg(F.min(F.struct("created_at", "channel_id")).alias("_e")) \
         .select("request_id", F.col("_e.channel_id").alias("_existing"))
     rows = rows.join(existing, "request_id", "left")

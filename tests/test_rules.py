@@ -162,3 +162,20 @@ def test_labels_use_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == "03-05 09:06"
+
+
+def test_direct_matches_include_an_oversized_direct_channel(spark):
+    t = small_workspace(spark, [])
+    # A made-up "direct" channel with three members, older than c3.
+    channels = t.channels.unionByName(spark.createDataFrame(
+        [("c9", "w1", None, "direct", "u3", T0 - dt.timedelta(days=1))], SCHEMAS["channels"]))
+    cm = t.channel_memberships.unionByName(spark.createDataFrame(
+        [("c9", u, T0) for u in ("u1", "u2", "u3")], SCHEMAS["channel_memberships"]))
+    t = t.replace(channels=channels, channel_memberships=cm)
+    req = spark.createDataFrame([(1, "w1", "u1", "u2"), (2, "w1", "u3", "u3"), (3, "w1", "u2", "u3"),
+                                 (4, "w1", "u3", "u4")],
+                                "request_id bigint, workspace_id string, actor_id string, target_id string")
+    got = {r["request_id"]: r["channel_id"] for r in A.find_direct_channels(t, req).collect()}
+    assert got == {1: "c9", 2: "c9", 3: "c9"}
+    every = sorted((r["request_id"], r["channel_id"]) for r in A.direct_channel_matches(t, req).collect())
+    assert every == [(1, "c3"), (1, "c9"), (2, "c9"), (3, "c9")]
