@@ -1,0 +1,31 @@
+"""Turn a small, runtime-known key set into a filter the Parquet scan can use.
+
+A join against a small key set restricts rows only after the scan has read
+them. When the distinct keys are few -- a checked bound, the same way a
+broadcast sits behind a size check -- they are also applied as a literal IN
+filter, which Spark pushes into the Parquet reader: files written sorted by
+that column (``write_tables`` sorts messages by channel) then skip every row
+group whose min/max range holds none of the keys. With more keys the frame is
+returned unchanged and the join alone does the restriction.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set turned into a literal filter.
+MAX_PRUNING_KEYS = 10_000
+
+
+def prune_to_keys(df: DataFrame, column: str, keys: DataFrame, max_keys: int = MAX_PRUNING_KEYS) -> DataFrame:
+    """``df`` restricted to rows whose ``column`` is among ``keys[column]``,
+    as a pushed-down filter when there are at most ``max_keys`` distinct keys.
+
+    Callers keep their join or semi-join; this only lets the scan skip data.
+    """
+    few = keys.select(column).where(F.col(column).isNotNull()).distinct().limit(max_keys + 1).collect()
+    if len(few) > max_keys:
+        return df
+    values = sorted(r[0] for r in few)
+    return df.where(F.col(column).isin(values)) if values else df.where(F.lit(False))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import sequence_within
+from ..functions.pruning import prune_to_keys
 from ..functions.text import (
     body_matches,
     initial,
@@ -66,7 +67,7 @@ def channel_timeline(t: Tables, require_sender: bool = False, scope: DataFrame |
     """
     msgs = t.messages.select("channel_id", "message_id", "sender_id", "body", "posted_at")
     if scope is not None:
-        msgs = msgs.join(scope.select("channel_id"), "channel_id", "left_semi")
+        msgs = prune_to_keys(msgs, "channel_id", scope).join(scope.select("channel_id"), "channel_id", "left_semi")
     msgs = msgs.join(t.channels.select("channel_id"), "channel_id", "left_semi")
     msgs = with_sender_name(msgs, t, require_sender=require_sender)
     return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True,
@@ -112,11 +113,13 @@ def _match(access: DataFrame, messages: DataFrame) -> DataFrame:
     """Join (request, channel) access rows to the messages matching each keyword.
 
     The distinct (channel, pattern) pairs are matched once, then hits are joined
-    back to every request that shares them. Message copies collapse here.
+    back to every request that shares them. Message copies collapse here. When
+    few channels are readable, the scan itself is cut to them.
     """
     pairs = access.select("channel_id", "_pattern", "_literal").distinct() \
         .withColumn("_anchor", pattern_anchor("_pattern"))
-    msgs = messages.select("message_id", "channel_id", "sender_id", "body", "posted_at")
+    msgs = prune_to_keys(messages.select("message_id", "channel_id", "sender_id", "body", "posted_at"),
+                         "channel_id", access)
     hits = (msgs.join(pairs, "channel_id")
             .where(body_matches("body", "_pattern", "_literal", "_anchor"))
             .dropDuplicates(["channel_id", "_pattern", "message_id"]))

@@ -91,7 +91,7 @@ def channel_page(t: Tables, requests: DataFrame) -> DataFrame:
     rows.append(page_rows(_headers(t, allowed), "header", label="label", detail="detail"))
     rows.append(sidebar_sections(t, allowed.select("request_id", "workspace_id", "user_id")))
     opened = allowed.select("channel_id").distinct()
-    history = M.channel_timeline(t.replace(messages=t.messages.join(opened, "channel_id", "left_semi")))
+    history = M.channel_timeline(t, scope=opened)
     sizes = history.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n"))
     pointers = allowed.select("request_id", "channel_id").join(sizes, "channel_id", "left")
     rows.append(page_rows(pointers, "history", channel_id="channel_id", item_id="channel_id",

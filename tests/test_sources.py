@@ -51,3 +51,19 @@ def test_command_line_runner_writes_a_new_folder(spark, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         run(spark, "user_profiles", data_dir("sf0.001"), out)
+
+
+def test_pruning_filter_is_pushed_only_within_its_bound(spark):
+    from conftest import data_dir
+    from parley.functions.pruning import prune_to_keys
+    from parley.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.01"))
+    keys = t.channels.limit(3).select("channel_id")
+    pruned = prune_to_keys(t.messages, "channel_id", keys)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "In(channel_id" in plan
+    want = t.messages.join(keys, "channel_id", "left_semi").count()
+    assert pruned.count() == want
+    assert prune_to_keys(t.messages, "channel_id", keys, max_keys=2) is t.messages
+    assert prune_to_keys(t.messages, "channel_id", keys.where("false")).count() == 0
