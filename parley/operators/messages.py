@@ -86,10 +86,11 @@ def user_message_history(t: Tables, ascending: bool = False, scope: DataFrame |
     ties broken by message_id ascending.
     """
     users = t.users.select("user_id")
-    if scope is not None:
-        users = users.join(scope.select("user_id"), "user_id", "left_semi")
     msgs = t.messages.select("message_id", "channel_id", F.col("sender_id").alias("user_id"),
                              "body", "posted_at")
+    if scope is not None:
+        users = users.join(scope.select("user_id"), "user_id", "left_semi")
+        msgs = prune_to_keys(msgs, "user_id", scope)
     ch = t.channels.select("channel_id", "workspace_id", F.col("name").alias("channel_name"))
     ws = t.workspaces.select("workspace_id", F.col("name").alias("workspace_name"))
     rows = (msgs.join(users, "user_id", "left_semi")
