@@ -1,0 +1,2 @@
+"""Column-level and frame-level building blocks: text rules, instants,
+skew-safe numbering, scan pruning and English stemming."""

@@ -1,0 +1,2 @@
+"""Reading and writing the chat tables: the typed Parquet bundle and the
+relational-database connector."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep feeds, postings and sidebars current."""
