@@ -14,7 +14,9 @@ So a user registered anywhere in the log can create a workspace, a member who
 joins anywhere in the log can post, and deletions see everything created in
 the batch. This staged order is the one deliberate difference from strict
 one-request-at-a-time replay: a request that depends on a *later* request of an
-earlier stage (a post before the poster joins) is accepted here.
+earlier stage (a post before the poster joins) is accepted here. Every such
+request is flagged ``order_sensitive`` in the outcomes, so the difference is
+visible rather than silent.
 
 Each stage checkpoints only its decisions, which are as small as its requests;
 the snapshot stays a shallow lazy plan -- the input tables plus checkpointed
@@ -91,22 +93,101 @@ def _delete(t: Tables, kind: str, req: DataFrame) -> tuple[Tables, DataFrame]:
     return nxt, per_request
 
 
+_ACCEPTED = ("accepted", "created")
+
+
+def _facts_created(reports: dict[str, DataFrame]) -> DataFrame:
+    """(fact, key, at): rows this batch created, keyed as requests rely on them,
+    with the request id that created them."""
+    def made(kind, fact, key):
+        r = reports[kind].where(F.col("outcome").isin(*_ACCEPTED))
+        return r.select(F.lit(fact).alias("fact"), key.alias("key"), F.col("request_id").alias("at"))
+
+    return (made("register_user", "user", F.col("user_id"))
+            .unionByName(made("create_workspace", "workspace", F.col("workspace_id")))
+            .unionByName(made("create_workspace", "membership", F.concat_ws("/", "workspace_id", "creator_id")))
+            .unionByName(made("accept_workspace_invitation", "membership", F.concat_ws("/", "workspace_id", "user_id")))
+            .unionByName(made("create_channel", "channel", F.col("channel_id")))
+            .unionByName(made("open_direct_channel", "channel", F.col("channel_id")))
+            .unionByName(made("invite_to_channel", "channel_invitation", F.col("invitation_id"))))
+
+
+def _facts_deleted(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """(fact, key, at): users, workspaces and channels this batch deleted."""
+    parts = []
+    for kind, fact in (("delete_user", "user"), ("delete_workspace", "workspace"), ("delete_channel", "channel")):
+        done = reports[kind].where(F.col("outcome") == "deleted").select("request_id")
+        parts.append(log.join(done, "request_id").select(F.lit(fact).alias("fact"), F.col("target_id").alias("key"),
+                                                         F.col("request_id").alias("at")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _relied_on(log: DataFrame) -> DataFrame:
+    """(request_id, fact, key): what each request's checks look up."""
+    def dep(fact, key):
+        return F.struct(F.lit(fact).alias("fact"), key.alias("key"))
+
+    member = dep("membership", F.concat_ws("/", "workspace_id", "actor_id"))
+    needs = {
+        "post_message": [member, dep("workspace", F.col("workspace_id")), dep("channel", F.col("channel_id")),
+                         dep("user", F.col("actor_id"))],
+        "create_channel": [member, dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
+        "invite_to_channel": [member, dep("channel", F.col("channel_id")), dep("user", F.col("actor_id")),
+                              dep("user", F.col("target_id"))],
+        "open_direct_channel": [member, dep("user", F.col("actor_id")), dep("user", F.col("target_id"))],
+        "create_workspace": [dep("user", F.col("actor_id"))],
+        "invite_to_workspace": [dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
+        "accept_workspace_invitation": [dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
+        "accept_channel_invitation": [dep("channel_invitation", F.col("invitation_id"))],
+        "delete_user": [dep("user", F.col("target_id"))],
+        "delete_workspace": [dep("workspace", F.col("target_id"))],
+        "delete_channel": [dep("channel", F.col("target_id"))],
+    }
+    expr = None
+    for kind, deps in needs.items():
+        arr = F.array(*deps)
+        expr = F.when(F.col("kind") == kind, arr) if expr is None else expr.when(F.col("kind") == kind, arr)
+    rows = log.select("request_id", F.explode(expr).alias("d"))
+    return rows.select("request_id", F.col("d.fact").alias("fact"), F.col("d.key").alias("key")) \
+        .where(F.col("key").isNotNull() & (F.col("key") != ""))
+
+
+def order_sensitive(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """Request ids whose checks looked up a row that a later request created or
+    an earlier request deleted -- the requests whose outcome may differ between
+    this staged replay and strict log order."""
+    relied = _relied_on(log)
+    created_later = relied.join(_facts_created(reports), ["fact", "key"]) \
+        .where(F.col("at") > F.col("request_id"))
+    deleted_before = relied.join(_facts_deleted(log, reports), ["fact", "key"]) \
+        .where(F.col("at") < F.col("request_id"))
+    return created_later.select("request_id").unionByName(deleted_before.select("request_id")).distinct()
+
+
 def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
                           batch_id: str = "replay") -> tuple[Tables, DataFrame]:
     """Apply ``log`` (write_requests rows) to ``t``; return the next snapshot and
-    one (request_id, kind, outcome) row per request."""
-    reports = []
+    one (request_id, kind, outcome, order_sensitive) row per request.
+
+    ``order_sensitive`` marks the requests whose checks relied on a row that a
+    later request in the log created or an earlier one deleted; only their
+    outcomes can differ from strict one-by-one replay of the whole log.
+    """
+    reports: dict[str, DataFrame] = {}
     for kind in STAGES:
         req = _requests(log, kind)
         if kind in _BULK:
             res = _BULK[kind](t, req, as_of, batch_id)
-            report = res.report.select("request_id", "outcome")
+            reports[kind] = res.report
             t = res.apply(t)
         else:
             t, report = _delete(t, kind, req)
-            report = pin(report)
-        reports.append(report.withColumn("kind", F.lit(kind)))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return t, out.select("request_id", "kind", "outcome")
+            reports[kind] = pin(report)
+    out = None
+    for kind in STAGES:
+        r = reports[kind].select("request_id", "outcome").withColumn("kind", F.lit(kind))
+        out = r if out is None else out.unionByName(r)
+    flagged = order_sensitive(log, reports).withColumn("order_sensitive", F.lit(True))
+    out = out.join(flagged, "request_id", "left")
+    return t, out.select("request_id", "kind", "outcome",
+                         F.coalesce("order_sensitive", F.lit(False)).alias("order_sensitive"))

@@ -204,3 +204,25 @@ def test_generic_cards_and_screens(spark, seed):
     assert got == {1: True, 2: False}
     with pytest.raises(ValueError):
         I.has_pending_invitation(seed, req, "group", AS_OF)
+
+
+def test_replay_flags_requests_that_depend_on_later_ones(spark, seed):
+    from parley.plans import replay as R
+
+    cols = SCHEMAS["write_requests"].fieldNames()
+
+    def req(rid, kind, **kw):
+        row = dict.fromkeys(cols)
+        row.update(request_id=rid, kind=kind, requested_at=AS_OF, **kw)
+        return tuple(row[c] for c in cols)
+
+    # Made-up log: U1 posts in Alpha Lab before joining it; U4 posts where it is already a member.
+    log = spark.createDataFrame([
+        req(1, "post_message", workspace_id="ws2", channel_id="ch5", actor_id="U1", body="early hello"),
+        req(2, "accept_workspace_invitation", invitation_id="none", workspace_id="ws2", actor_id="U1"),
+        req(3, "post_message", workspace_id="ws2", channel_id="ch5", actor_id="U4", body="hi"),
+    ], SCHEMAS["write_requests"])
+    nxt, outcomes = R.replay_write_requests(seed, log, AS_OF)
+    got = {r["request_id"]: (r["outcome"], r["order_sensitive"]) for r in outcomes.collect()}
+    assert got == {1: ("accepted", True), 2: ("accepted", False), 3: ("accepted", False)}
+    assert nxt.messages.count() == seed.messages.count() + 2
