@@ -48,20 +48,15 @@ def builder_with_settings(builder: SparkSession.Builder, overrides: dict[str, st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Raises when the session names none, because jobs that cut lineage or write
-    intermediate tables would otherwise have nowhere durable to put them.
+    Where neither ``spark.checkpoint.dir`` nor the context names one, it is a
+    folder inside the warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if current is None and configured:
-        sc.setCheckpointDir(configured)
-        current = sc.getCheckpointDir()
-    root = configured or current
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
