@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from .tokens import shared_memo
-from .units import by_size
+from .tokens import shared_byte_tokens
 
 WINDOW = 2048
 SHARD_TOKENS = 2_000_000
@@ -107,16 +106,15 @@ def _tokenise(docs: DataFrame, tokenizer: str, separator: int, window: int, id_t
     """Pieces of at most ``window`` ids; full ones carry the number of their own window."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = shared_memo(tokenizer)
-        vocabulary = max(memo.tokenizer.get_vocab_size(), separator + 1)
+        tokens = shared_byte_tokens(tokenizer)
+        vocabulary = max(tokens.size, separator + 1)
         orders = [np.random.default_rng(seed).permutation(vocabulary).astype(np.int64) for seed in (1, 2, 3)]
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            done = 0
-            for texts in by_size(batch["text"]):
+            for begin in range(0, len(batch), 500):
                 row, total, start, ids, key, own = [], [], [], [], [], []
-                for i, found in enumerate(memo.encode(texts), done):
-                    found = np.append(found, np.uint32(separator)).astype("<u4")
+                for i, text in enumerate(batch["text"].slice(begin, 500), begin):
+                    found = np.append(tokens.encode(text.as_py()), np.uint32(separator)).astype("<u4")
                     for a in range(0, len(found), window):
                         piece = found[a:a + window]
                         lows = [int(order[piece].min()) for order in orders]
@@ -127,7 +125,6 @@ def _tokenise(docs: DataFrame, tokenizer: str, separator: int, window: int, id_t
                         key.append((lows[0] << 42) + (lows[1] << 21) + lows[2])
                         own.append(number if len(piece) == window else None)
                         number += len(piece) == window
-                done += len(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(row, pa.int64())), pa.array(total, pa.int64()),
                      pa.array(start, pa.int64()), pa.array(ids, pa.binary()), pa.array(key, pa.int64()),
@@ -173,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, separator: int = 1, windo
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    width = "<u2" if max(shared_memo(tokenizer).tokenizer.get_vocab_size(), separator + 1) <= 65_536 else "<u4"
+    width = "<u2" if max(shared_byte_tokens(tokenizer).size, separator + 1) <= 65_536 else "<u4"
     table = scratch_dir(spark, "pieces")
     _tokenise(docs, tokenizer, separator, window, docs.schema["id"].dataType.simpleString()).write.parquet(table)
     pieces = spark.read.parquet(table)

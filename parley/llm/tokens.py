@@ -1,8 +1,8 @@
-"""Token ids of whole batches of text, one tokenizer call per distinct unit.
+"""Token ids and token counts under public tokenizer files.
 
-The byte-level and word-end BPE tokenizers used here never form a token across
-the start of a run of ASCII white space that follows a visible character, so
-the ids of a text are the ids of its units (see ``units``) one after another.
+Counts need one tokenizer call per distinct unit (see ``units``): byte-level and
+word-end BPE never form a token across the start of a run of ASCII white space
+that follows a visible character, so a text has the tokens of its units.
 Unicode white space next to ASCII white space would form one run; texts that
 hold such a pair are encoded whole.
 """
@@ -10,6 +10,7 @@ hold such a pair are encoded whole.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 
@@ -34,28 +35,64 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def _byte_of_letter() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte, reversed.
+
+    Visible Latin-1 characters stand for themselves, the others are numbered from 256.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class ByteTokens:
+    """Token ids under a byte-level BPE file, by tiktoken, which is several times faster.
+
+    tiktoken merges the pair with the lowest id first, so the file's merges must
+    be numbered in their order; a file without that property is refused.
+    """
+
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        merges = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in content["model"]["merges"]]
+        if content["pre_tokenizer"]["type"] != "ByteLevel" or merges != sorted(merges):
+            raise ValueError(f"{path} is not a byte-level BPE file with merges in order")
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        byte = _byte_of_letter()
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        self.size = 1 + max([*ranks.values(), *special.values()])
+        self.encoding = tiktoken.Encoding("file", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
+
+
 class TokenMemo:
-    """Encodes texts and remembers the ids of up to ``keep`` distinct units."""
+    """Counts tokens and remembers the counts of up to ``keep`` distinct units."""
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 2_000_000):
         self.tokenizer = load_tokenizer(path)
         self.keep = keep
         self._forget()
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.binary())
-        self.ids = np.zeros(0, np.uint32)
-        self.first = np.zeros(1, np.int64)
+        self.sizes = np.zeros(0, np.int32)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _count(self, texts: list[str]) -> list[int]:
         found = []
         for begin in range(0, len(texts), 20_000):
-            found += [e.ids for e in self.tokenizer.encode_batch_fast(
-                texts[begin:begin + 20_000], add_special_tokens=False)]
+            found += map(len, self.tokenizer.encode_batch_fast(texts[begin:begin + 20_000], add_special_tokens=False))
         return found
 
-    def _rows(self, vocabulary: pa.Array) -> np.ndarray:
-        """The memo's row of each distinct unit, encoding those that are new."""
+    def _unit_sizes(self, vocabulary: pa.Array) -> np.ndarray:
+        """The token count of each distinct unit; new ones are encoded."""
         rows = pc.index_in(vocabulary, value_set=self.known)
         if rows.null_count:
             if len(self.known) + rows.null_count > self.keep:
@@ -63,44 +100,22 @@ class TokenMemo:
                 rows = pa.nulls(len(vocabulary), pa.int32())
             missing = pc.is_null(rows)
             new = vocabulary.filter(missing)
-            ids = self._encode(new.cast(pa.string()).to_pylist())
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum()))
-            begin = len(self.known)
+            out = rows.fill_null(-1).to_numpy().copy()
+            out[missing.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(new))
+            self.sizes = np.concatenate([self.sizes, np.array(self._count(new.cast(pa.string()).to_pylist()), np.int32)])
             self.known = pa.concat_arrays([self.known, new])
-            self.ids = np.concatenate([self.ids, flat])
-            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
-            out = rows.fill_null(-1).to_numpy().astype(np.int64)
-            out[missing.to_numpy(zero_copy_only=False)] = np.arange(begin, len(self.known))
-            return out
-        return rows.to_numpy().astype(np.int64)
+            return self.sizes[out]
+        return self.sizes[rows.to_numpy()]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         units = split_units(texts)
-        rows = self._rows(units.vocabulary)
-        sizes = (self.first[rows + 1] - self.first[rows])[units.codes]
-        totals = np.concatenate([[0], np.cumsum(sizes)])[units.first]
-        counts = np.diff(totals)
+        sizes = self._unit_sizes(units.vocabulary)[units.codes]
+        counts = np.diff(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[units.first])
         for i in self._mixed(texts):
-            counts[i] = len(self._encode([texts[i].as_py()])[0])
+            counts[i] = self._count([texts[i].as_py()])[0]
         return counts
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The token ids of each text."""
-        units = split_units(texts)
-        rows = self._rows(units.vocabulary)[units.codes]
-        sizes = self.first[rows + 1] - self.first[rows]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        place = np.repeat(self.first[rows] - (ends - sizes), sizes) + np.arange(total)
-        flat = self.ids[place]
-        bounds = np.concatenate([[0], ends])[units.first]
-        ids = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        for i in self._mixed(texts):
-            ids[i] = np.array(self._encode([texts[i].as_py()])[0], np.uint32)
-        return ids
-
     @staticmethod
     def _mixed(texts: pa.Array) -> list[int]:
         found = pc.match_substring_regex(texts.cast(pa.string()), _re2(_MIXED_RUN))
@@ -116,3 +131,8 @@ def _re2(pattern: str) -> str:
 def shared_memo(path: str) -> TokenMemo:
     """One memo per Python worker and tokenizer, kept between tasks."""
     return TokenMemo(path)
+
+
+@functools.lru_cache(maxsize=2)
+def shared_byte_tokens(path: str) -> ByteTokens:
+    return ByteTokens(path)
