@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import pin
 from .components import connected_components
+from .grouped import sorted_groups
 
 # At cosine 0.98 (distance 0.2) a projection agrees with odds of 0.90, a table
 # with 0.28, so all tables miss a link with odds of about one in 80,000. Raise
@@ -62,26 +63,6 @@ def _hashed(heads: DataFrame, tables: int, projections: int, cell: float) -> Dat
     return heads.mapInArrow(hashed, f"head long, copies long, label {label}, unit binary, tables array<long>")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The runs of equal ``keys`` in a sorted stream of batches."""
-    carried = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([carried, rows]).combine_chunks() if carried is not None else rows
-        if not len(rows):
-            continue
-        change = np.zeros(len(rows) - 1, bool)
-        for key in keys:
-            values = rows[key].to_numpy()
-            change |= values[1:] != values[:-1]
-        bounds = [0, *(np.flatnonzero(change) + 1).tolist()]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            yield rows.slice(a, b - a)
-        carried = rows.slice(bounds[-1])
-    if carried is not None and len(carried):
-        yield carried
-
-
 def _compare(group: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """(heads, linked copies, local component) of one bucket block, counting each
     pair only in the first table where its vectors meet."""
@@ -148,7 +129,7 @@ def linked_vectors(vectors: DataFrame, *, cosine: float = 0.98, tables: int = TA
     grouped = members.join(hashed.drop("label"), "head").repartition(*order).sortWithinPartitions(*order)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, order):
+        for group in sorted_groups(batches, order):
             if (found := _compare(group, cosine)) is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["head", "n", "root"])
 

@@ -11,10 +11,10 @@ Groups of copies never expand into all their pairs:
 
 * documents with equal sets are one representative from the start;
 * in each bucket, every member is first compared with the bucket's smallest
-  member only, and linked members form components;
-* then only members outside a bucket's largest component are compared with the
-  members of other components. Every candidate pair is thus either confirmed,
-  refused, or already inside one component, so no link between components is lost.
+  member only; linked members form components, fairly similar ones a family;
+* then members outside their family's largest component are compared with the
+  whole family, in blocks of bounded size that return links to components, not
+  pairs. Families with a single component need no such step.
 """
 
 from __future__ import annotations
@@ -29,10 +29,13 @@ from pyspark.sql import functions as F
 
 from ..session import pin
 from .components import connected_components
+from .grouped import sorted_groups
 from .units import SPACES, by_size, split_units
 
 BANDS = 40
 BAND_PERMUTATIONS = 3  # six values a band: at similarity 0.8 all bands miss with odds of 5 in a million
+FAMILY_PERCENT = 40  # far above the similarity of unrelated texts, far below that of copies
+MEMBERS = 250  # documents of a family on either side of one comparison
 _BLOCK = 50_000  # shingles hashed at a time, so that they stay in the processor's cache
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -125,26 +128,73 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sets, "id long, shingles binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs[a, b]`` whose full sets have 100 * intersection >= percent * union."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs[a, b]`` with ``common`` and ``union``, the exact sizes over their full sets."""
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
+    @F.arrow_udf("struct<common:long,union:long>")
+    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
+        common, union = [], []
         for a, b in zip(left, right):
             a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            small, large = (a, b) if len(a) < len(b) else (b, a)
-            if 100 * len(small) < percent * len(large):
-                found.append(False)
-                continue
-            place = np.searchsorted(large, small)
-            common = int(np.count_nonzero(large[np.minimum(place, len(large) - 1)] == small))
-            found.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pa.array(found, pa.bool_())
+            place = np.searchsorted(b, a)
+            common.append(int(np.count_nonzero(b[np.minimum(place, len(b) - 1)] == a)))
+            union.append(len(a) + len(b) - common[-1])
+        return pa.StructArray.from_arrays([pa.array(common, pa.int64()), pa.array(union, pa.int64())], ["common", "union"])
 
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").withColumn("both", overlap("left", "right")).select("a", "b", "both.*")
+
+
+def _rest_of_families(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from documents outside their family's main component to other components.
+
+    ``parts[family, head, component]``. Both sides are dealt into blocks, so one
+    task compares at most ``MEMBERS`` documents with ``MEMBERS`` others.
+    """
+    main = parts.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.max("n").alias("largest"), F.sum("n").alias("n"))
+    main = main.where("largest < n").select(
+        "family", "main", F.ceil(F.col("n") / MEMBERS).cast("int").alias("wide"),
+        F.ceil((F.col("n") - F.col("largest")) / MEMBERS).cast("int").alias("high"))
+    rows = parts.join(main, "family").withColumn("dealt", F.xxhash64("head"))
+
+    def side(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        row, column = ("own", "met") if asks else ("met", "own")
+        return rows.withColumn("own", F.pmod("dealt", own).cast("int")) \
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col(other) - 1))) \
+            .select("family", F.col(row).alias("row"), F.col(column).alias("column"), F.lit(asks).alias("asks"),
+                    F.col("head").alias("id"), "component")
+
+    order = ["family", "row", "column"]
+    blocks = side(rows.where("component != main"), True, "high", "wide").unionByName(side(rows, False, "wide", "high")) \
+        .join(sets, "id").repartition(*order).sortWithinPartitions(*order)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, order):
+            asks = group["asks"].to_numpy()
+            found = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+            ids, component = group["id"].to_numpy(), group["component"].to_numpy()
+            met = np.flatnonzero(~asks)
+            if not len(met) or len(met) == len(asks):
+                continue
+            sizes = np.array([len(found[i]) for i in met])
+            values, owner = np.concatenate([found[i] for i in met]), np.repeat(np.arange(len(met)), sizes)
+            order_ = np.argsort(values, kind="stable")
+            values, owner = values[order_], owner[order_]
+            links = set()
+            for i in np.flatnonzero(asks):
+                low, high = np.searchsorted(values, found[i], "left"), np.searchsorted(values, found[i], "right")
+                n = high - low
+                place = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                common = np.bincount(owner[place], minlength=len(met))
+                linked = 100 * common >= percent * (len(found[i]) + sizes - common)
+                links |= {(int(ids[i]), c) for c in np.unique(component[met[linked]]).tolist()}
+            if links:
+                a, b = zip(*sorted(links))
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return blocks.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, bands: int = BANDS,
@@ -165,7 +215,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, bands
     heads = pin(signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same)
                 .agg(F.min("id").alias("head"), F.first("bands").alias("bands")))
 
-    keyed = heads.select("head", "n_shingles", F.explode("bands").alias("key"))
+    keyed = heads.select("head", F.explode("bands").alias("key"))
     buckets = keyed.groupBy("key").agg(F.min("head").alias("lead"), F.max("head").alias("last")).where("lead < last")
     shared = pin(keyed.join(buckets.select("key", "lead"), "key"))
 
@@ -177,19 +227,13 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, bands
     owners = signed.where("n_shingles > 0").join(heads.select(*same, "head"), same).select("id", "head")
     torn = owners.groupBy("id").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high")
     repeats = owners.join(torn.select("id", "low"), "id").select(F.col("head").alias("a"), F.col("low").alias("b"))
-    first = connected_components(_confirmed(stars, sets, percent))
-
-    parts = shared.join(first.withColumnRenamed("node", "head"), "head", "left") \
-        .withColumn("component", F.coalesce("component", "head"))
-    main = parts.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")) \
-        .where("parts > 1").select("key", F.col("main.component").alias("main"))
-    mixed = pin(parts.join(main, "key").select("key", "main", "component", "head", "n_shingles"))
-    other = mixed.select("key", F.col("component").alias("other"), F.col("head").alias("b"), F.col("n_shingles").alias("n"))
-    cross = mixed.where("component != main").join(other, "key") \
-        .where(F.expr(f"component != other AND 100 * least(n, n_shingles) >= {percent} * greatest(n, n_shingles)")) \
-        .select(F.greatest("head", "b").alias("a"), F.least("head", "b").alias("b")).distinct()
-    links = _confirmed(cross, sets, percent) \
+    measured = pin(_measured(stars, sets))
+    first = connected_components(measured.where(f"100 * common >= {percent} * union"))
+    families = connected_components(measured.where(f"100 * common >= {FAMILY_PERCENT} * union"))
+    parts = pin(families.select(F.col("node").alias("head"), F.col("component").alias("family"))
+                .join(first.withColumnRenamed("node", "head"), "head", "left")
+                .withColumn("component", F.coalesce("component", "head")))
+    links = _rest_of_families(parts, sets, percent) \
         .unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))) \
         .unionByName(repeats)
     groups = connected_components(links)
