@@ -40,11 +40,12 @@ def resolve_users(t: Tables, keys: DataFrame, by: str = "username") -> DataFrame
 
     ``by`` is ``"username"`` or ``"email"``. Case, accents and spaces count;
     nothing is trimmed. Misses keep their key with NULL account columns. The
-    password hash is never output.
+    password hash is never output. Of accounts that share a value, the one with
+    the smallest user_id is returned, so every key keeps one row.
     """
     if by not in ("username", "email"):
         raise ValueError("by must be 'username' or 'email'")
-    users = t.users.select(*_USER_COLUMNS)
+    users = t.users.groupBy(by).agg(F.min_by(F.struct(*_USER_COLUMNS), "user_id").alias("u")).select("u.*")
     out = keys.join(users, keys["lookup_key"] == users[by], "left")
     return out.select("lookup_key", *[users[c] for c in _USER_COLUMNS])
 
@@ -156,7 +157,7 @@ def workspace_access_by_email(t: Tables, requests: DataFrame) -> DataFrame:
     member_emails = _flag(
         t.workspace_memberships.select("workspace_id", "user_id")
         .join(t.users.select("user_id", "email"), "user_id")
-        .select("workspace_id", F.col("email").alias("email_checked")), "_m")
+        .select("workspace_id", F.col("email").alias("email_checked")).distinct(), "_m")
     req = requests.select("request_id", "workspace_id", normalize_email("email").alias("email_checked"))
     return (req.join(member_emails, ["workspace_id", "email_checked"], "left")
             .select("request_id", "email_checked", F.col("_m").isNotNull().alias("is_member")))
@@ -172,8 +173,7 @@ def visible_channels(t: Tables, views: DataFrame) -> DataFrame:
     v = views.select("request_id", "workspace_id", "user_id")
     public = v.join(ch.where(F.col("type") == "public"), "workspace_id")
     cm = t.channel_memberships.select("channel_id", "user_id")
-    private = v.join(ch.where(F.col("type") == "private"), "workspace_id") \
-        .join(cm, ["channel_id", "user_id"], "left_semi")
+    private = v.join(ch.where(F.col("type") == "private").join(cm, "channel_id"), ["workspace_id", "user_id"])
     rows = public.unionByName(private).select(
         "request_id", "channel_id", "name", "type", "creator_id", "created_at")
     return sequence_within(rows, ["request_id"], ["created_at", "channel_id"], key_cols=["request_id", "channel_id"])
@@ -296,7 +296,7 @@ def direct_conversations(t: Tables, views: DataFrame, keep_solo: bool = False) -
         return mine.join(partners, ["channel_id", "user_id"], "left").select(
             "request_id", "channel_id",
             F.coalesce("partner_name", F.lit(SELF_CONVERSATION_HEADER)).alias("name"), "created_at")
-    others = t.channel_memberships.select("channel_id", F.col("user_id").alias("other_user_id")) \
+    others = dm.select("channel_id", F.col("user_id").alias("other_user_id")) \
         .join(t.users.select(F.col("user_id").alias("other_user_id"), F.col("username").alias("_other")),
               "other_user_id")
     rows = mine.select("request_id", "channel_id", "user_id", "created_at").join(others, "channel_id") \

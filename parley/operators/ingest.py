@@ -191,7 +191,7 @@ def invite_to_workspaces(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id
     now = instant(as_of)
     member_emails = _key_flag(t.workspace_memberships.select("workspace_id", "user_id")
                           .join(t.users.select("user_id", F.col("email").alias("_email")), "user_id")
-                          .select("workspace_id", "_email"), "_member")
+                          .select("workspace_id", "_email").distinct(), "_member")
     open_inv = _flag(t.workspace_invitations
                      .where((F.col("status") == "pending") & (F.col("expiry_at") > now))
                      .select("workspace_id", F.col("invitee_email").alias("_email")), "_open")
@@ -513,8 +513,7 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
 
 # -- accounts ----------------------------------------------------------------------
 
-def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str = "batch",
-                   max_rounds: int = 10_000) -> IngestResult:
+def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str = "batch") -> IngestResult:
     """Register accounts. Requests: (request_id, email, username, password_hash, nickname).
 
     Reasons: 'email_taken', 'username_taken' (exact text, nothing trimmed,
@@ -537,7 +536,7 @@ def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
     rows = pin(rows.withColumn("_cand", ~_has("_e_taken") & ~_has("_u_taken") & ~nulls))
     cand = rows.where("_cand").select("request_id", "email", "username")
     rounds = []
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the smallest request left, so this ends
         first_e = cand.groupBy("email").agg(F.min("request_id").alias("_fe"))
         first_u = cand.groupBy("username").agg(F.min("request_id").alias("_fu"))
         winners = pin(cand.join(first_e, "email").join(first_u, "username")
@@ -548,8 +547,6 @@ def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
                    .join(winners.select("username"), "username", "left_anti"))
         if cand.isEmpty():
             break
-    else:
-        raise RuntimeError("register_users did not settle within max_rounds")
     accepted = rounds[0]
     for winners in rounds[1:]:
         accepted = accepted.unionByName(winners)

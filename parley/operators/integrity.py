@@ -33,7 +33,6 @@ from ..schema import (
     UNIQUE_KEYS,
     required_columns,
 )
-from ..functions.pruning import prune_to_keys
 from ..session import pin
 from ..sources.tables import Tables
 
@@ -314,7 +313,7 @@ def delete_channels(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]:
     counts = [
         _count_by(t.channel_memberships.join(d, "channel_id", "left_semi"), "channel_id", "n_channel_memberships"),
         _count_by(t.channel_invitations.join(d, "channel_id", "left_semi"), "channel_id", "n_channel_invitations"),
-        _count_by(prune_to_keys(t.messages, "channel_id", d).join(d, "channel_id", "left_semi"),
+        _count_by(t.messages.join(d, "channel_id", "left_semi"),
                   "channel_id", "n_messages", "message_id"),
     ]
     report = _outcomes(outcome, "channel_id", counts,
@@ -346,7 +345,7 @@ def delete_workspaces(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]
         _count_by(chans, "workspace_id", "n_channels"),
         via_channel(t.channel_memberships, "n_channel_memberships"),
         via_channel(t.channel_invitations, "n_channel_invitations"),
-        via_channel(prune_to_keys(t.messages.select("channel_id", "message_id"), "channel_id", gone_channels),
+        via_channel(t.messages.select("channel_id", "message_id"),
                     "n_messages", "message_id"),
     ]
     names = ["n_workspace_memberships", "n_workspace_invitations", "n_channels", "n_channel_memberships",

@@ -26,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import pin
 from ..functions.ordering import sequence_within
-from ..functions.pruning import prune_to_keys
 from ..functions.text import (
     body_matches,
     initial,
@@ -67,7 +67,7 @@ def channel_timeline(t: Tables, require_sender: bool = False, scope: DataFrame |
     """
     msgs = t.messages.select("channel_id", "message_id", "sender_id", "body", "posted_at")
     if scope is not None:
-        msgs = prune_to_keys(msgs, "channel_id", scope).join(scope.select("channel_id"), "channel_id", "left_semi")
+        msgs = msgs.join(scope.select("channel_id"), "channel_id", "left_semi")
     msgs = msgs.join(t.channels.select("channel_id"), "channel_id", "left_semi")
     msgs = with_sender_name(msgs, t, require_sender=require_sender)
     return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True,
@@ -90,7 +90,7 @@ def user_message_history(t: Tables, ascending: bool = False, scope: DataFrame |
                              "body", "posted_at")
     if scope is not None:
         users = users.join(scope.select("user_id"), "user_id", "left_semi")
-        msgs = prune_to_keys(msgs, "user_id", scope)
+        msgs = msgs.join(scope.select("user_id").distinct(), "user_id", "left_semi")
     ch = t.channels.select("channel_id", "workspace_id", F.col("name").alias("channel_name"))
     ws = t.workspaces.select("workspace_id", F.col("name").alias("workspace_name"))
     rows = (msgs.join(users, "user_id", "left_semi")
@@ -114,13 +114,11 @@ def _match(access: DataFrame, messages: DataFrame) -> DataFrame:
     """Join (request, channel) access rows to the messages matching each keyword.
 
     The distinct (channel, pattern) pairs are matched once, then hits are joined
-    back to every request that shares them. Message copies collapse here. When
-    few channels are readable, the scan itself is cut to them.
+    back to every request that shares them. Message copies collapse here.
     """
     pairs = access.select("channel_id", "_pattern", "_literal").distinct() \
         .withColumn("_anchor", pattern_anchor("_pattern"))
-    msgs = prune_to_keys(messages.select("message_id", "channel_id", "sender_id", "body", "posted_at"),
-                         "channel_id", access)
+    msgs = messages.select("message_id", "channel_id", "sender_id", "body", "posted_at")
     hits = (msgs.join(pairs, "channel_id")
             .where(body_matches("body", "_pattern", "_literal", "_anchor"))
             .dropDuplicates(["channel_id", "_pattern", "message_id"]))
@@ -156,7 +154,7 @@ def search_member_messages(t: Tables, requests: DataFrame) -> DataFrame:
     req = _search_requests(requests.select("request_id", "user_id", "keyword"))
     access = member_visible_channels(t, req)
     hits = _match(access, t.messages)
-    hits = with_sender_name(hits, t, name="posted_by")
+    hits = pin(with_sender_name(hits, t, name="posted_by"))  # numbered and returned from one copy
     out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_name", "workspace_name",
                       "posted_by", "body", "posted_at", "seq")
@@ -232,7 +230,7 @@ def search_workspace_messages(t: Tables, requests: DataFrame) -> DataFrame:
     or unknown are dropped. ``seq`` runs by posted_at descending, then
     message_id.
     """
-    hits = workspace_search_hits(t, requests)
+    hits = pin(workspace_search_hits(t, requests))  # numbered and returned from one copy
     out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], descending=("posted_at",),
                           key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_id", "sender_id", "body", "posted_at",

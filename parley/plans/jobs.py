@@ -104,7 +104,7 @@ def message_cards_timeline(spark: SparkSession, root: str) -> DataFrame:
 def message_cards_search(spark: SparkSession, root: str) -> DataFrame:
     """In-workspace search hits as search-page cards."""
     t = _t(spark, root)
-    return M.message_cards_search(M.search_workspace_messages(t, _workspace_searches(t)))
+    return M.message_cards_search(M.workspace_search_hits(t, _workspace_searches(t)))
 
 
 # -- directory and access ----------------------------------------------------
@@ -474,10 +474,11 @@ def register_users(spark: SparkSession, root: str) -> DataFrame:
 
 def build_term_postings(spark: SparkSession, root: str) -> DataFrame:
     """Write the postings table of all messages, range-partitioned and sorted by
-    term so lookups of one term touch few files; return it as written."""
+    term so lookups of one term touch few files; a common term spans several.
+    Return the table as written."""
     out = f"{scratch_dir(spark, 'postings')}/postings.parquet"
     post = X.term_postings(_t(spark, root).messages)
-    post.repartitionByRange("term").sortWithinPartitions("term", "message_id").write.parquet(out)
+    post.repartitionByRange("term", "message_id").sortWithinPartitions("term", "message_id").write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -11,9 +11,10 @@ security boundary**.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import sequence_within
 from ..operators import access as A
 from ..operators import invitations as I
 from ..operators import messages as M
@@ -26,10 +27,8 @@ PAGE_COLUMNS = (
     ("flag", "boolean"), ("n", "bigint"),
 )
 
-# Workspaces with more members than this carry no nested member list in the
-# overview row; their members are read from the flat roster instead, so no single
-# row (and no single task) has to hold a company-wide member list.
-MAX_NESTED_MEMBERS = 5_000
+# Members in one row of the overview; a larger workspace continues in further rows.
+MEMBERS_PER_ROW = 5_000
 
 
 def page_rows(df: DataFrame, section: str, **cols) -> DataFrame:
@@ -115,30 +114,30 @@ def search_page(t: Tables, requests: DataFrame) -> DataFrame:
     gate = pin(A.workspace_access(t, requests.select("request_id", "workspace_id", "user_id")))
     rows = [page_rows(gate, "gate", flag="is_member", item_id="workspace_id", label="name")]
     # The hits feed the count, the cards and their order: decide them once.
+    requests = requests.join(gate.where("is_member").select("request_id"), "request_id", "left_semi")
     hits = pin(M.search_workspace_messages(t, requests))
     rows.append(page_rows(M.search_hit_counts(t, requests, hits), "count", n="n_hits"))
     cards = M.message_cards_search(hits).join(hits.select("request_id", "message_id", "seq", "posted_at"),
                                               ["request_id", "message_id"])
     rows.append(page_rows(cards, "hit", seq="seq", item_id="message_id", label="channel_label",
                           detail="sender_name", body="body", at="posted_at"))
-    members = requests.join(gate.where("is_member").select("request_id"), "request_id", "left_semi")
-    rows.append(sidebar_sections(t, members.select("request_id", "workspace_id", "user_id")))
+    rows.append(sidebar_sections(t, requests.select("request_id", "workspace_id", "user_id")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
 
 
-def workspace_overview(t: Tables, views: DataFrame, max_nested_members: int = MAX_NESTED_MEMBERS) -> DataFrame:
-    """The whole sidebar per page view as one nested row, behind the membership gate.
+def workspace_overview(t: Tables, views: DataFrame, members_per_row: int = MEMBERS_PER_ROW) -> DataFrame:
+    """The whole sidebar per page view as nested rows, behind the membership gate.
 
-    Columns: request_id, is_member, workspace (struct), workspaces (the user's
+    Columns: request_id, part, is_member, workspace (struct), workspaces (the user's
     joined workspaces as cards), channels (visible, oldest first), members
     (by username), member_count, dms, invitations. Non-members get only
-    is_member = false. Each list is built from the flat operator output with a
-    per-request aggregate; the member list is aggregated once per workspace
-    (not per request) and is left NULL for workspaces larger than
-    ``max_nested_members`` -- read those from the flat roster.
+    is_member = false. Members come ``members_per_row`` at a time: part 0 holds
+    all lists, and further parts hold only the members that follow, so every
+    member is listed at any workspace size. Each member list is built once per
+    workspace, not per request.
     """
     gate = A.workspace_access(t, views)
     ok = views.join(gate.where("is_member").select("request_id"), "request_id", "left_semi")
@@ -154,24 +153,26 @@ def workspace_overview(t: Tables, views: DataFrame, max_nested_members: int = MA
         F.sort_array(F.collect_list(F.struct("channel_name", "invitation_id", "inviter_name"))).alias("invitations"))
     roster = A.workspace_roster(t)
     sizes = roster.groupBy("workspace_id").agg(F.count(F.lit(1)).alias("member_count"))
-    small = sizes.where(F.col("member_count") <= max_nested_members).select("workspace_id")
-    member_lists = (roster.join(small, "workspace_id", "left_semi").groupBy("workspace_id")
-                    .agg(F.sort_array(F.collect_list(F.struct("username", "user_id", "role"))).alias("members")))
+    placed = sequence_within(roster.select("workspace_id", "username", "user_id", "role"), ["workspace_id"],
+                             ["username", "user_id"], name="place", key_cols=["workspace_id", "username", "user_id"])
+    member_lists = placed.groupBy("workspace_id", F.floor((F.col("place") - 1) / members_per_row).cast("int").alias("part")) \
+        .agg(F.sort_array(F.collect_list(F.struct("username", "user_id", "role"))).alias("members"))
     members = ok.select("request_id", "workspace_id").join(sizes, "workspace_id", "left") \
-        .join(member_lists, "workspace_id", "left").select("request_id", "member_count", "members")
+        .join(member_lists, "workspace_id", "left").select("request_id", "part", "member_count", "members")
     ws_struct = F.when(F.col("is_member"), F.struct("workspace_id", "name", "description", "creator_id",
                                                     "created_at"))
     out = (gate.select("request_id", "is_member", ws_struct.alias("workspace"))
            .join(workspaces, "request_id", "left").join(channels, "request_id", "left")
            .join(members, "request_id", "left").join(dms, "request_id", "left")
            .join(invites, "request_id", "left"))
-    empty = F.array()
+    out = out.withColumn("part", F.coalesce("part", F.lit(0)))
+    main = F.col("is_member") & (F.col("part") == 0)
+
+    def listed(name: str) -> Column:
+        return F.when(main, F.coalesce(name, F.array().cast(out.schema[name].dataType))).alias(name)
+
     return out.select(
-        "request_id", "is_member", "workspace",
-        *[F.when(F.col("is_member"), F.coalesce(c, empty.cast(out.schema[c].dataType))).alias(c)
-          for c in ("workspaces", "channels")],
+        "request_id", "part", "is_member", F.when(F.col("part") == 0, F.col("workspace")).alias("workspace"),
+        listed("workspaces"), listed("channels"),
         F.when(F.col("is_member"), F.coalesce("member_count", F.lit(0))).cast("long").alias("member_count"),
-        "members",
-        *[F.when(F.col("is_member"), F.coalesce(c, empty.cast(out.schema[c].dataType))).alias(c)
-          for c in ("dms", "invitations")],
-    )
+        "members", listed("dms"), listed("invitations"))

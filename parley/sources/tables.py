@@ -10,6 +10,7 @@ nulls, invalid enum text, repeated rows and dangling references pass through.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlparse
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -145,11 +146,11 @@ def table_row_counts(t: Tables, names: Iterable[str] = ALL_TABLES) -> DataFrame:
     return out
 
 
-def _source_files(df: DataFrame) -> list[str]:
-    try:
-        return df.inputFiles()
-    except Exception:
-        return []
+def _resolved(spark: SparkSession, path: str):
+    """(file system, absolute path) of a folder that may be relative or hold special characters."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(located)
 
 
 def write_tables(t: Tables, dest: str, mode: str = "refresh",
@@ -168,11 +169,15 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
     dest = dest.rstrip("/")
     names = [n for n in CHAT_TABLES if n in set(names)]
     frames = {n: t[n] for n in names}
-    prefixes = (dest + "/", "file:" + dest + "/")
+    folder = _resolved(t.spark, dest)[1].toUri().getPath().rstrip("/") + "/"
     for n, df in frames.items():
-        for f in _source_files(df):
-            if f.startswith(prefixes) or f.replace("file://", "").startswith(dest + "/"):
-                raise ValueError(f"refusing to write to {dest}: table {n} is read from it")
+        if any(unquote(urlparse(f).path).startswith(folder) for f in df.inputFiles()):
+            raise ValueError(f"refusing to write to {dest}: table {n} is read from it")
+    if mode == "refresh":
+        for n in names:
+            system, path = _resolved(t.spark, table_path(dest, n))
+            if system.exists(path):
+                raise ValueError(f"refusing to refresh {dest}: table {n} already exists there")
     counts = []
     for n in names:
         df = frames[n].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[n].fields])

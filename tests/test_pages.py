@@ -55,10 +55,14 @@ def test_overview_nests_the_flat_lists(spark):
     for r in flat:
         if rows[r["request_id"]]["is_member"]:
             assert len(rows[r["request_id"]]["channels"]) == r["count"]
-    small = P.workspace_overview(t, views, max_nested_members=10)
-    for r in small.collect():
-        if r["is_member"] and r["member_count"] > 10:
-            assert r["members"] is None
+    parts = P.workspace_overview(t, views, members_per_row=3).where("is_member").collect()
+    listed = {}
+    for r in parts:
+        assert len(r["members"] or []) <= 3
+        listed.setdefault(r["request_id"], []).extend(m["user_id"] for m in r["members"] or [])
+    assert max(len(m) for m in listed.values()) > 3
+    for request, members in listed.items():
+        assert len(members) == len(set(members)) == rows[request]["member_count"]
 
 
 def test_replay_gives_every_request_one_outcome(spark):

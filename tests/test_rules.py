@@ -1,6 +1,7 @@
 """Edge cases on small tables built here: patterns, trimming, names, ties, expiry."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,15 +100,12 @@ def test_one_hot_group_is_numbered_across_partitions(spark):
     n = 20_000
     df = spark.range(n).select(F.lit("hot").alias("g"), (F.col("id") % 997).alias("t"), F.col("id").alias("k")) \
         .unionByName(spark.range(50).select(F.lit("cold").alias("g"), F.col("id").alias("t"), F.col("id").alias("k")))
-    out = sequence_within(df.repartition(16), ["g"], ["t", "k"], descending=("t",), key_cols=["g", "k"],
-                          max_window_group=1_000)
+    out = sequence_within(df.repartition(16), ["g"], ["t", "k"], descending=("t",), key_cols=["g", "k"])
     rows = out.where("g = 'hot'").orderBy("seq").collect()
     assert [r["seq"] for r in rows] == list(range(1, n + 1))
     assert [(r["t"], r["k"]) for r in rows] == sorted(((r["t"], r["k"]) for r in rows), key=lambda x: (-x[0], x[1]))
     assert sorted(r["seq"] for r in out.where("g = 'cold'").collect()) == list(range(1, 51))
-    # the window path (every group within the bound) gives the same positions
-    small = sequence_within(df.repartition(16), ["g"], ["t", "k"], descending=("t",), key_cols=["g", "k"])
-    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in out.collect())
+
 
 
 def test_timeline_ties_break_on_message_id_and_copies_count_once(spark):
@@ -179,3 +177,18 @@ def test_direct_matches_include_an_oversized_direct_channel(spark):
     assert got == {1: "c9", 2: "c9", 3: "c9"}
     every = sorted((r["request_id"], r["channel_id"]) for r in A.direct_channel_matches(t, req).collect())
     assert every == [(1, "c3"), (1, "c9"), (2, "c9"), (3, "c9")]
+
+
+def test_accounts_that_share_a_value_keep_one_row_per_key_and_request(spark):
+    # Made-up accounts: two share an address and a name.
+    at = dt.datetime(2026, 1, 1)
+    users = spark.createDataFrame([("u2", "a@x.org", "ann", "h", at, at), ("u1", "a@x.org", "ann", "h", at, at)],
+                                  "user_id string, email string, username string, password_hash string, created_at timestamp, updated_at timestamp")
+    members = spark.createDataFrame([("w1", "u1", "member", at), ("w1", "u2", "member", at)],
+                                    "workspace_id string, user_id string, role string, joined_at timestamp")
+    t = SimpleNamespace(users=users, workspace_memberships=members)
+    for by, value in (("email", "a@x.org"), ("username", "ann")):
+        keys = spark.createDataFrame([(value,), ("none",)], "lookup_key string")
+        assert {tuple(r)[:2] for r in A.resolve_users(t, keys, by).collect()} == {(value, "u1"), ("none", None)}
+    asked = spark.createDataFrame([(1, "w1", " A@x.org")], "request_id bigint, workspace_id string, email string")
+    assert [tuple(r) for r in A.workspace_access_by_email(t, asked).collect()] == [(1, "a@x.org", True)]

@@ -53,17 +53,17 @@ def test_command_line_runner_writes_a_new_folder(spark, tmp_path):
         run(spark, "user_profiles", data_dir("sf0.001"), out)
 
 
-def test_pruning_filter_is_pushed_only_within_its_bound(spark):
+def test_a_table_is_never_written_over_its_own_source(spark, tmp_path):
     from conftest import data_dir
-    from parley.functions.pruning import prune_to_keys
-    from parley.sources.tables import Tables
+    from parley.sources.tables import Tables, write_tables
 
-    t = Tables(spark, data_dir("sf0.01"))
-    keys = t.channels.limit(3).select("channel_id")
-    pruned = prune_to_keys(t.messages, "channel_id", keys)
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "In(channel_id" in plan
-    want = t.messages.join(keys, "channel_id", "left_semi").count()
-    assert pruned.count() == want
-    assert prune_to_keys(t.messages, "channel_id", keys, max_keys=2) is t.messages
-    assert prune_to_keys(t.messages, "channel_id", keys.where("false")).count() == 0
+    source = str(tmp_path / "with space")
+    write_tables(Tables(spark, data_dir("sf0.001")), source, names=["profiles"])
+    t = Tables(spark, source)
+    before = t.profiles.count()
+    with pytest.raises(ValueError, match="read from it"):
+        write_tables(t, source, "append", names=["profiles"])
+    with pytest.raises(ValueError, match="already exists"):
+        write_tables(Tables(spark, data_dir("sf0.001")), source, names=["users", "profiles"])
+    assert not (tmp_path / "with space" / "users.parquet").exists()
+    assert Tables(spark, source).profiles.count() == before
