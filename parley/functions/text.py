@@ -107,8 +107,14 @@ def new_id(*parts: Column | str) -> Column:
 
 
 def utc_label(ts: Column | str, fmt: str) -> Column:
-    """Format an instant by its UTC wall clock, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), col_(ts).cast("timestamp_ntz")), fmt)
+    """The part ``fmt`` of an instant's UTC wall clock ``yyyy-MM-dd HH:mm:ss``.
+
+    It is cut from the text of a zone-free time counted from 1970, so the session
+    time zone and its clock changes play no part.
+    """
+    since_1970 = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(col_(ts)).cast("decimal(18,6)"))
+    wall_clock = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970).cast("string")
+    return F.substring(wall_clock, "yyyy-MM-dd HH:mm:ss".index(fmt) + 1, len(fmt))
 
 
 def initial(c: Column | str) -> Column:

@@ -163,19 +163,30 @@ def workspace_access_by_email(t: Tables, requests: DataFrame) -> DataFrame:
             .select("request_id", "email_checked", F.col("_m").isNotNull().alias("is_member")))
 
 
+def public_channels(t: Tables, scope: DataFrame) -> DataFrame:
+    """The public channels of the workspaces in ``scope`` (rows with workspace_id)."""
+    return (t.channels.where(F.col("type") == "public")
+            .select("workspace_id", "channel_id", "name", "type", "creator_id", "created_at")
+            .join(scope.select("workspace_id"), "workspace_id", "left_semi"))
+
+
+def joined_private_channels(t: Tables, views: DataFrame) -> DataFrame:
+    """Per page view, the private channels of the workspace that the viewer belongs to."""
+    private = t.channels.where(F.col("type") == "private") \
+        .select("channel_id", "workspace_id", "name", "type", "creator_id", "created_at")
+    joined = private.join(t.channel_memberships.select("channel_id", "user_id"), "channel_id")
+    return views.select("request_id", "workspace_id", "user_id").join(joined, ["workspace_id", "user_id"]) \
+        .select("request_id", "channel_id", "name", "type", "creator_id", "created_at")
+
+
 def visible_channels(t: Tables, views: DataFrame) -> DataFrame:
     """Per page view, the sidebar channels: all public channels of the workspace
     and the private ones the viewer belongs to, oldest first (``seq``).
 
     The two halves are disjoint by type, so no dedupe is needed.
     """
-    ch = t.channels.select("channel_id", "workspace_id", "name", "type", "creator_id", "created_at")
-    v = views.select("request_id", "workspace_id", "user_id")
-    public = v.join(ch.where(F.col("type") == "public"), "workspace_id")
-    cm = t.channel_memberships.select("channel_id", "user_id")
-    private = v.join(ch.where(F.col("type") == "private").join(cm, "channel_id"), ["workspace_id", "user_id"])
-    rows = public.unionByName(private).select(
-        "request_id", "channel_id", "name", "type", "creator_id", "created_at")
+    public = views.select("request_id", "workspace_id").join(public_channels(t, views), "workspace_id")
+    rows = public.drop("workspace_id").unionByName(joined_private_channels(t, views))
     return sequence_within(rows, ["request_id"], ["created_at", "channel_id"], key_cols=["request_id", "channel_id"])
 
 

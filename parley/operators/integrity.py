@@ -37,6 +37,7 @@ from ..session import pin
 from ..sources.tables import Tables
 
 INVITATION_LIFETIME_DAYS = 7
+COPIES_AT_ONCE = 10_000
 
 
 def row_key(table: str) -> F.Column:
@@ -175,18 +176,22 @@ def quarantine_rows(classified: dict[str, DataFrame]) -> DataFrame:
 
     Rows failing a per-row rule are quarantined with every copy; otherwise all
     copies but one are 'duplicate_row' and the one left carries the key or
-    reference reason, if any.
+    reference reason, if any. Copies are written out ``COPIES_AT_ONCE`` at a time,
+    so a row delivered very often never becomes one huge array.
     """
     parts = []
     for table, g in classified.items():
         per_row = F.col("_reason").isin("null", "domain")
-        reasons = F.when(per_row, F.array_repeat(F.col("_reason"), F.col("_copies").cast("int"))) \
-            .otherwise(F.concat(
-                F.array_repeat(F.lit("duplicate_row"), (F.col("_copies") - 1).cast("int")),
-                F.when(F.col("_reason").isNotNull(), F.array(F.col("_reason")))
-                .otherwise(F.array().cast("array<string>"))))
-        parts.append(g.select(F.lit(table).alias("table_name"), row_key(table).alias("row_key"),
-                              F.explode(reasons).alias("reason")))
+        named = g.select(F.lit(table).alias("table_name"), row_key(table).alias("row_key"), "_reason", "_copies")
+        parts.append(named.where(F.col("_reason").isNotNull()).select("table_name", "row_key", F.col("_reason").alias("reason")))
+        more = named.where(F.col("_copies") > 1).select(
+            "table_name", "row_key", F.when(per_row, F.col("_reason")).otherwise("duplicate_row").alias("reason"),
+            (F.col("_copies") - 1).alias("_more"))
+        more = more.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_more") - 1,
+                                                             F.lit(COPIES_AT_ONCE).cast("long"))))
+        left = F.least(F.col("_more") - F.col("_from"), F.lit(COPIES_AT_ONCE)).cast("int")
+        parts.append(more.withColumn("_one", F.explode(F.array_repeat(F.lit(1), left)))
+                     .select("table_name", "row_key", "reason"))
     return _union_all(parts)
 
 

@@ -22,7 +22,7 @@ from ..session import pin
 from ..sources.tables import Tables
 
 PAGE_COLUMNS = (
-    ("request_id", "bigint"), ("section", "string"), ("channel_id", "string"), ("seq", "int"), ("item_id", "string"),
+    ("request_id", "bigint"), ("section", "string"), ("workspace_id", "string"), ("channel_id", "string"), ("seq", "int"), ("item_id", "string"),
     ("label", "string"), ("detail", "string"), ("body", "string"), ("at", "timestamp"),
     ("flag", "boolean"), ("n", "bigint"),
 )
@@ -48,14 +48,29 @@ def page_rows(df: DataFrame, section: str, **cols) -> DataFrame:
 
 
 def sidebar_sections(t: Tables, views: DataFrame) -> DataFrame:
-    """Sidebar rows per page view: channels, direct conversations, invitations."""
-    channels = page_rows(A.visible_channels(t, views), "channel", seq="seq", item_id="channel_id",
-                         label="name", detail="type", at="created_at")
+    """The sidebar lists of page views.
+
+    Each view has 'workspace' rows (the viewer's joined workspaces), 'channel' rows
+    (private channels the viewer belongs to), 'direct' and 'invitation' rows. What
+    all viewers of a workspace see alike, its 'public_channel' and 'member' rows,
+    appears once per workspace with the workspace_id set and a NULL request_id.
+    """
+    nobody = F.lit(None)
+    cards = views.select("request_id", "user_id").join(A.user_workspaces(t, views), "user_id")
+    workspaces = page_rows(cards, "workspace", item_id="workspace_id", label="name", detail="description_label",
+                           at="created_at")
+    public = page_rows(A.public_channels(t, views), "public_channel", request_id=nobody, workspace_id="workspace_id",
+                       item_id="channel_id", label="name", detail="type", at="created_at")
+    members = page_rows(A.workspace_roster(t, views), "member", request_id=nobody, workspace_id="workspace_id",
+                        item_id="user_id", label="username", detail="role", at="created_at")
+    private = page_rows(A.joined_private_channels(t, views), "channel", item_id="channel_id", label="name",
+                        detail="type", at="created_at")
     dms = page_rows(A.direct_conversations(t, views), "direct", item_id="channel_id", label="name",
                     detail="other_user_id", at="created_at")
     invites = page_rows(I.pending_channel_invitations(t, views), "invitation", item_id="invitation_id",
                         label="channel_name", detail="inviter_name")
-    return channels.unionByName(dms).unionByName(invites)
+    return workspaces.unionByName(public).unionByName(members).unionByName(private).unionByName(dms) \
+        .unionByName(invites)
 
 
 def _headers(t: Tables, requests: DataFrame) -> DataFrame:
@@ -63,21 +78,21 @@ def _headers(t: Tables, requests: DataFrame) -> DataFrame:
     channel the smallest username among its other members ('Unknown' if none)."""
     ch = t.channels.select("channel_id", "type", "name")
     partners = M.two_smallest_members(t)
-    rows = requests.select("request_id", "channel_id", "user_id").join(ch, "channel_id") \
+    rows = requests.select("request_id", "workspace_id", "channel_id", "user_id").join(ch, "channel_id") \
         .join(partners, "channel_id", "left")
     partner = F.when(F.col("_first.user_id") != F.col("user_id"), F.col("_first.username")) \
         .otherwise(F.col("_second.username"))
     label = F.when(F.col("type") == "direct", F.coalesce(partner, F.lit(A.SELF_CONVERSATION_HEADER))) \
         .otherwise(F.col("name"))
-    return rows.select("request_id", label.alias("label"), F.col("type").alias("detail"))
+    return rows.select("request_id", "workspace_id", label.alias("label"), F.col("type").alias("detail"))
 
 
 def channel_page(t: Tables, requests: DataFrame) -> DataFrame:
     """Channel page opens: (request_id, workspace_id, channel_id, user_id).
 
     Every request gets a 'verdict' row (flag = allowed, detail = reason).
-    Allowed requests also get a 'header' row, the sidebar sections and a
-    'history' row naming the channel whose history the page shows (n = its
+    Allowed requests also get a 'header' row with the workspace_id that leads to
+    the shared sidebar rows, the sidebar sections and a 'history' row naming the channel whose history the page shows (n = its
     message count). Each opened channel's full history appears once, as
     'message' rows with a NULL request_id and the channel_id set (seq oldest
     first, label = sender name): a busy channel opened by a thousand requests
@@ -87,7 +102,7 @@ def channel_page(t: Tables, requests: DataFrame) -> DataFrame:
     verdict = pin(A.channel_access(t, requests))
     rows = [page_rows(verdict, "verdict", flag="allowed", detail="reason")]
     allowed = requests.join(verdict.where("allowed").select("request_id"), "request_id", "left_semi")
-    rows.append(page_rows(_headers(t, allowed), "header", label="label", detail="detail"))
+    rows.append(page_rows(_headers(t, allowed), "header", workspace_id="workspace_id", label="label", detail="detail"))
     rows.append(sidebar_sections(t, allowed.select("request_id", "workspace_id", "user_id")))
     opened = allowed.select("channel_id").distinct()
     history = M.channel_timeline(t, scope=opened)
@@ -112,7 +127,8 @@ def search_page(t: Tables, requests: DataFrame) -> DataFrame:
     label = channel badge, detail = sender) and the sidebar sections.
     """
     gate = pin(A.workspace_access(t, requests.select("request_id", "workspace_id", "user_id")))
-    rows = [page_rows(gate, "gate", flag="is_member", item_id="workspace_id", label="name")]
+    rows = [page_rows(gate, "gate", flag="is_member", workspace_id="workspace_id", item_id="workspace_id",
+                      label="name")]
     # The hits feed the count, the cards and their order: decide them once.
     requests = requests.join(gate.where("is_member").select("request_id"), "request_id", "left_semi")
     hits = pin(M.search_workspace_messages(t, requests))

@@ -77,16 +77,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
             )
         c = F.col(field.name)
         if isinstance(actual, T.TimestampNTZType):
-            c = _ntz_as_utc(field.name)
+            c = ntz_as_utc(field.name)
         elif type(actual) is not type(field.dataType):
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
 
-def _ntz_as_utc(name: str):
+def ntz_as_utc(name: str):
     """A wall-clock time without zone, read as a UTC instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(name)).cast("timestamp")
+    return F.concat(F.col(name).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 class Tables:

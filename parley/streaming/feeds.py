@@ -14,9 +14,8 @@ Exactly-once output without deleting anything: the first three are stateless
 records which files each committed micro-batch produced, so a restarted query
 resumes from its checkpoint and readers never see an uncommitted or repeated
 batch. The sidebar recomputation needs fresh tables per batch, so it runs in
-``foreachBatch`` and writes each attempt of a batch to its own folder; a
-retried batch can only leave rows identical to its final attempt's, which
-readers drop with ``distinct``.
+``foreachBatch`` and writes each attempt of a batch to its own numbered folder;
+readers take the last attempt of each batch.
 
 Late rows are never dropped: no watermark is used. Repeated copies of a message
 are removed with streaming dedupe on ``message_id``, whose state grows with the
@@ -27,7 +26,6 @@ Static sides (users, memberships, channels) are read when the query starts.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +34,7 @@ from pyspark.sql import functions as F
 from ..functions.time import instant
 from ..operators import fulltext as X
 from ..operators import ingest as W
-from ..operators.access import direct_conversations, visible_channels
+from ..operators.access import direct_conversations, joined_private_channels, public_channels
 from ..operators.invitations import pending_channel_invitations
 from ..schema import SCHEMAS
 from ..sources.tables import Tables, table_path
@@ -87,7 +85,7 @@ def read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """Everything a file-sink query has committed to ``out`` so far."""
     if not _is_dir(spark, out):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out)
+    return spark.read.schema(schema).parquet(out)
 
 
 # -- jobs ------------------------------------------------------------------------
@@ -108,24 +106,27 @@ def live_channel_feed(spark: SparkSession, root: str, out: str, checkpoint: str,
     return to_files(feed, out, checkpoint, once)
 
 
-POST_SCHEMA = "request_id bigint, outcome string, channel_id string, sender_id string, body string"
+POST_SCHEMA = "request_id bigint, outcome string, message_id string, channel_id string, sender_id string, body string"
 POSTED_SCHEMA = "message_id string, channel_id string, sender_id string, body string, posted_at timestamp"
 
 
 def stream_post_messages(spark: SparkSession, root: str, out: str, checkpoint: str,
                          as_of: dt.datetime, once: bool = True):
     """Apply the bulk posting checks to post_message requests arriving on the
-    write log. Two file-sink queries share the same deterministic decisions:
-    per-request outcomes (reasons for rejections) under ``<out>/outcomes`` and
-    accepted messages under ``<out>/messages``. Returns both queries."""
+    write log. One query writes every request's outcome (with the reason for a
+    rejection) under ``<out>/outcomes``; a second reads these outcomes as a stream
+    and adds the accepted messages under ``<out>/messages``, so the two agree even
+    if memberships change between a stop and a restart. Returns both queries."""
     req = stream_table(spark, root, "write_requests").where(F.col("kind") == "post_message") \
         .select("request_id", "workspace_id", "channel_id", F.col("actor_id").alias("sender_id"), "body")
     report = W.post_messages(Tables(spark, root), req, as_of, POST_STREAM_BATCH, materialize=False).report
-    outcomes = report.select("request_id", "outcome", "channel_id", "sender_id", "body")
-    posted = report.where(F.col("outcome") == "accepted").select(
-        "message_id", "channel_id", "sender_id", "body", instant(as_of).alias("posted_at"))
-    return (to_files(outcomes, f"{out}/outcomes", f"{checkpoint}/outcomes", once),
-            to_files(posted, f"{out}/messages", f"{checkpoint}/messages", once))
+    deciding = to_files(report.select("request_id", "outcome", "message_id", "channel_id", "sender_id", "body"),
+                        f"{out}/outcomes", f"{checkpoint}/outcomes", once)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/outcomes")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    posted = spark.readStream.schema(POST_SCHEMA).parquet(f"{out}/outcomes").where(F.col("outcome") == "accepted") \
+        .select("message_id", "channel_id", "sender_id", "body", instant(as_of).alias("posted_at"))
+    return deciding, to_files(posted, f"{out}/messages", f"{checkpoint}/messages", once)
 
 
 POSTINGS_SCHEMA = "term string, message_id string, channel_id string"
@@ -140,85 +141,106 @@ def stream_term_postings(spark: SparkSession, root: str, out: str, checkpoint: s
 
 
 SIDEBAR_SCHEMA = ("workspace_id string, user_id string, section string, item_id string, "
-                  "label string, created_at timestamp, version bigint")
+                  "label string, created_at timestamp")
 
 
-def affected_members(t: Tables, changes: DataFrame) -> DataFrame:
-    """(workspace_id, user_id) pairs whose sidebar a batch of changes can alter.
+def affected_sidebars(t: Tables, changes: DataFrame) -> DataFrame:
+    """(workspace_id, user_id) of the sidebars a batch of changes can alter; a NULL
+    user stands for the public channels, which a workspace's members share.
 
-    ``changes`` has (source, channel_id, user_id): a new channel (user = its
-    creator), a new channel membership, or a new channel invitation (user = the
-    invitee). A new public channel touches every member of its workspace; a new
-    direct-channel membership touches every member of that channel, whose
-    partner list changes.
+    ``changes`` has (source, workspace_id, channel_id, user_id): a new workspace
+    member, channel, channel membership or channel invitation. The user named by
+    a change is affected. So are all members of a direct channel that someone
+    joins, whose partner list changes, and everyone already in or invited to a
+    channel whose own row arrives after theirs.
     """
-    ch = t.channels.select("channel_id", "workspace_id", "type")
-    c = changes.join(ch, "channel_id")
-    direct_peers = (c.where((F.col("source") == "membership") & (F.col("type") == "direct"))
-                    .select("channel_id", "workspace_id")
-                    .join(t.channel_memberships.select("channel_id", "user_id"), "channel_id")
-                    .select("workspace_id", "user_id"))
-    public_members = (c.where((F.col("source") == "channel") & (F.col("type") == "public"))
-                      .select("workspace_id").distinct()
-                      .join(t.workspace_memberships.select("workspace_id", "user_id"), "workspace_id"))
-    direct_keys = c.where(F.col("user_id").isNotNull()).select("workspace_id", "user_id")
-    return direct_keys.unionByName(direct_peers).unionByName(public_members).distinct()
-
-
-def sidebar_rows(t: Tables, keys: DataFrame, version: int | F.Column) -> DataFrame:
-    """Flat sidebar rows for each (workspace_id, user_id): visible channels,
-    direct conversations (named by partner) and pending private-channel
-    invitations, plus one 'version' marker row per member."""
-    views = keys.withColumn("request_id", F.concat_ws("/", "workspace_id", "user_id"))
-    back = views.select("request_id", "workspace_id", "user_id")
-    channels = visible_channels(t, views).select(
-        "request_id", F.lit("channel").alias("section"), F.col("channel_id").alias("item_id"),
-        F.col("name").alias("label"), "created_at")
-    dms = direct_conversations(t, views).select(
-        "request_id", F.lit("direct").alias("section"), F.col("channel_id").alias("item_id"),
-        F.col("name").alias("label"), "created_at")
-    invites = pending_channel_invitations(t, views).select(
-        "request_id", F.lit("invitation").alias("section"), F.col("invitation_id").alias("item_id"),
-        F.col("channel_name").alias("label"), F.lit(None).cast("timestamp").alias("created_at"))
-    # One marker row per member, so an emptied sidebar still shows as the latest version.
-    marker = views.select("request_id", F.lit("version").alias("section"), F.lit(None).cast("string").alias("item_id"),
-                          F.lit(None).cast("string").alias("label"), F.lit(None).cast("timestamp").alias("created_at"))
-    rows = channels.unionByName(dms).unionByName(invites).unionByName(marker).join(back, "request_id")
-    return rows.select("workspace_id", "user_id", "section", "item_id", "label", "created_at",
-                       F.lit(version).cast("long").alias("version"))
+    homes = t.channels.select("channel_id", F.col("workspace_id").alias("_home"), "type")
+    c = changes.join(homes, "channel_id", "left").withColumn("workspace_id", F.coalesce("workspace_id", "_home"))
+    named = c.where(F.col("user_id").isNotNull()).select("workspace_id", "user_id")
+    new_channel = F.col("source") == "channel"
+    watched = c.where((new_channel & (F.col("type") != "public"))
+                      | ((F.col("source") == "membership") & (F.col("type") == "direct")))
+    people = t.channel_memberships.select("channel_id", "user_id").unionByName(
+        t.channel_invitations.select("channel_id", F.col("invitee_id").alias("user_id")))
+    peers = watched.select("channel_id", "workspace_id").distinct().join(people, "channel_id") \
+        .select("workspace_id", "user_id")
+    shared = c.where(new_channel & (F.col("type") == "public")) \
+        .select("workspace_id", F.lit(None).cast("string").alias("user_id"))
+    return named.unionByName(peers).unionByName(shared).where(F.col("workspace_id").isNotNull()).distinct()
+
+
+def sidebar_rows(t: Tables, keys: DataFrame) -> DataFrame:
+    """The sidebar rows of each (workspace_id, user_id) in ``keys``.
+
+    A member's own rows are the private channels joined ('channel'), direct
+    conversations named by partner ('direct') and pending invitations
+    ('invitation'). Rows with a NULL user hold the public channels once for the
+    whole workspace. One 'sidebar' row heads each, so that an empty one shows too.
+    """
+    views = keys.where(F.col("user_id").isNotNull()) \
+        .withColumn("request_id", F.concat_ws("/", "workspace_id", "user_id"))
+    none = F.lit(None).cast("string")
+
+    def section(rows: DataFrame, name: str, item: str, label: str, created: str | None = "created_at") -> DataFrame:
+        at = F.col(created) if created else F.lit(None).cast("timestamp")
+        return rows.select("workspace_id", "user_id", F.lit(name).alias("section"), F.col(item).alias("item_id"),
+                           F.col(label).alias("label"), at.alias("created_at"))
+
+    def own(rows: DataFrame) -> DataFrame:
+        return rows.drop("workspace_id", "user_id").join(views, "request_id")
+
+    shared = public_channels(t, keys.where(F.col("user_id").isNull())).withColumn("user_id", none)
+    heads = keys.withColumn("_none", none)
+    return (section(shared, "channel", "channel_id", "name")
+            .unionByName(section(own(joined_private_channels(t, views)), "channel", "channel_id", "name"))
+            .unionByName(section(own(direct_conversations(t, views)), "direct", "channel_id", "name"))
+            .unionByName(section(own(pending_channel_invitations(t, views)), "invitation", "invitation_id",
+                                 "channel_name", None))
+            .unionByName(section(heads, "sidebar", "_none", "_none", None)))
 
 
 def change_stream(spark: SparkSession, root: str) -> DataFrame:
-    """New channels, channel memberships and channel invitations as one stream."""
-    chans = stream_table(spark, root, "channels").select(
-        F.lit("channel").alias("source"), "channel_id", F.col("creator_id").alias("user_id"))
-    members = stream_table(spark, root, "channel_memberships").select(
-        F.lit("membership").alias("source"), "channel_id", "user_id")
-    invites = stream_table(spark, root, "channel_invitations").select(
-        F.lit("invitation").alias("source"), "channel_id", F.col("invitee_id").alias("user_id"))
-    return chans.unionByName(members).unionByName(invites)
+    """New workspace members, channels, channel memberships and channel invitations as one stream."""
+    none = F.lit(None).cast("string")
+
+    def changes(table: str, source: str, workspace, channel, user: str) -> DataFrame:
+        return stream_table(spark, root, table).select(
+            F.lit(source).alias("source"), workspace.alias("workspace_id"), channel.alias("channel_id"),
+            F.col(user).alias("user_id"))
+
+    channel = F.col("channel_id")
+    return (changes("workspace_memberships", "workspace_member", F.col("workspace_id"), none, "user_id")
+            .unionByName(changes("channels", "channel", F.col("workspace_id"), channel, "creator_id"))
+            .unionByName(changes("channel_memberships", "membership", none, channel, "user_id"))
+            .unionByName(changes("channel_invitations", "invitation", none, channel, "invitee_id")))
 
 
-def _attempt_writer(out: str, build: Callable[[DataFrame, int], DataFrame]):
-    """foreachBatch function writing each attempt of a batch to its own folder."""
+def sidebar_writer(spark: SparkSession, root: str, out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing the sidebars that a batch of changes touches.
+
+    A repeated batch goes to the next attempt folder. Each attempt holds an
+    'attempt' row, so that it counts even when it has no sidebar to write.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch, batch_id).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        t = Tables(spark, root)
+        folder = f"{out}/batch_id={batch_id}"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        attempt = len(system.listStatus(path)) if system.exists(path) else 0
+        mark = spark.range(1).select(*[F.lit("attempt" if f.name == "section" else None).cast(f.dataType).alias(f.name)
+                                       for f in spark.createDataFrame([], SIDEBAR_SCHEMA).schema])
+        sidebar_rows(t, affected_sidebars(t, batch)).unionByName(mark).write.parquet(f"{folder}/attempt={attempt}")
 
     return write
 
 
 def live_sidebar(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True,
                  interval: str = "2 seconds"):
-    """Recompute the sidebars of the members each batch of changes touches, and
-    write them as a new version; readers take each member's latest version.
-    Tables are re-read in every batch, so the sidebars reflect all changes."""
-
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        t = Tables(spark, root)
-        return sidebar_rows(t, affected_members(t, batch), batch_id)
-
-    writer = change_stream(spark, root).writeStream.foreachBatch(_attempt_writer(out, build)) \
+    """Recompute the sidebars each batch of changes touches and write them anew;
+    readers take the latest of each. Tables are re-read in every batch, so the
+    sidebars reflect all changes."""
+    writer = change_stream(spark, root).writeStream.foreachBatch(sidebar_writer(spark, root, out)) \
         .option("checkpointLocation", checkpoint)
     query = _start(writer, once, interval).start()
     if once:
@@ -227,9 +249,15 @@ def live_sidebar(spark: SparkSession, root: str, out: str, checkpoint: str, once
 
 
 def latest_sidebars(spark: SparkSession, out: str) -> DataFrame:
-    """Each member's sidebar as of the latest batch that touched it."""
+    """Each sidebar as of the last attempt of the latest batch that touched it. A
+    member sees the rows under the own user_id and the workspace's with a NULL one."""
     if not _is_dir(spark, out):
-        return spark.createDataFrame([], SIDEBAR_SCHEMA).drop("version")
-    rows = spark.read.parquet(out).drop("batch_id", "attempt").distinct()
-    latest = rows.groupBy("workspace_id", "user_id").agg(F.max("version").alias("version"))
-    return rows.join(latest, ["workspace_id", "user_id", "version"]).where(F.col("section") != "version")
+        return spark.createDataFrame([], SIDEBAR_SCHEMA)
+    rows = spark.read.parquet(out)
+    final = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    rows = rows.join(final, ["batch_id", "attempt"]).where(F.col("section") != "attempt")
+    latest = rows.groupBy(F.col("workspace_id").alias("_workspace"), F.col("user_id").alias("_user")) \
+        .agg(F.max("batch_id").alias("_latest"))
+    return rows.join(latest, (F.col("workspace_id") == F.col("_workspace")) & F.col("user_id").eqNullSafe(F.col("_user"))
+                     & (F.col("batch_id") == F.col("_latest"))) \
+        .select("workspace_id", "user_id", "section", "item_id", "label", "created_at")

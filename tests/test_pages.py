@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from parley.operators import access as A
 from parley.operators import integrity as C
+from parley.operators import invitations as I
 from parley.operators import messages as M
 from parley.plans import jobs
 from parley.plans import pages as P
@@ -34,6 +35,33 @@ def test_channel_page_matches_its_parts(spark):
     assert page.where("section = 'header'").count() == len(allowed)
 
 
+def test_sidebar_sections_match_the_flat_lists(spark):
+    t = Tables(spark, data_dir("odd"))
+    req = t.search_requests.where(F.col("workspace_id").isNotNull())
+    page = P.search_page(t, req).select("request_id", "section", "workspace_id", "item_id", "flag").collect()
+    gates = {r["request_id"]: r["workspace_id"] for r in page if r["section"] == "gate" and r["flag"]}
+    denied = {r["request_id"] for r in page if r["section"] == "gate" and not r["flag"]}
+    assert gates and denied and not any(r["request_id"] in denied and r["section"] != "gate" for r in page)
+    views = req.where(F.col("request_id").isin(list(gates))).select("request_id", "workspace_id", "user_id")
+
+    def listed(section):
+        return sorted((r["request_id"], r["item_id"]) for r in page if r["section"] == section)
+
+    def shared(section):
+        return sorted((request, r["item_id"]) for request, workspace in gates.items()
+                      for r in page if r["section"] == section and r["workspace_id"] == workspace)
+
+    def flat(df, item):
+        return sorted((r["request_id"], r[item]) for r in df.select("request_id", item).collect())
+
+    assert sorted(listed("channel") + shared("public_channel")) == flat(A.visible_channels(t, views), "channel_id")
+    assert shared("member") == flat(A.workspace_members_for_viewers(t, views, False), "user_id")
+    assert listed("direct") == flat(A.direct_conversations(t, views), "channel_id")
+    assert listed("invitation") == flat(I.pending_channel_invitations(t, views), "invitation_id")
+    cards = views.select("request_id", "user_id").join(A.user_workspaces(t), "user_id")
+    assert listed("workspace") == flat(cards, "workspace_id")
+
+
 def test_search_page_counts_its_hits(spark):
     t = Tables(spark, data_dir("odd"))
     req = t.search_requests.where(F.col("workspace_id").isNotNull())

@@ -13,7 +13,7 @@ from parley.operators import ingest as W
 from parley.operators import invitations as I
 from parley.operators import messages as M
 from parley.schema import ALL_TABLES, SCHEMAS
-from parley.sources.tables import Tables
+from parley.sources.tables import Tables, ntz_as_utc
 
 AS_OF = dt.datetime(2026, 3, 20)
 T0 = dt.datetime(2026, 3, 5, 9, 0)
@@ -192,3 +192,19 @@ def test_accounts_that_share_a_value_keep_one_row_per_key_and_request(spark):
         assert {tuple(r)[:2] for r in A.resolve_users(t, keys, by).collect()} == {(value, "u1"), ("none", None)}
     asked = spark.createDataFrame([(1, "w1", " A@x.org")], "request_id bigint, workspace_id string, email string")
     assert [tuple(r) for r in A.workspace_access_by_email(t, asked).collect()] == [(1, "a@x.org", True)]
+
+
+def test_times_hold_on_clock_change_days(spark):
+    """06:30 and 05:30 UTC share a wall clock in New York on 1 November; 8 March has a gap at 07:00 UTC."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    moments = ["2026-11-01 05:30:00", "2026-11-01 06:30:00", "2026-03-08 02:30:00", "2026-03-08 07:30:00"]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(m,) for m in moments], "text string") \
+            .withColumn("plain", F.col("text").cast("timestamp_ntz")).withColumn("ts", ntz_as_utc("plain"))
+        rows = df.select("text", utc_label("ts", "yyyy-MM-dd HH:mm:ss").alias("label"), F.unix_seconds("ts").alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for text, label, seconds in rows:
+        assert label == text
+        assert dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") == text

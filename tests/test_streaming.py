@@ -76,17 +76,47 @@ def test_stream_posting_equals_bulk_posting(spark, tmp_path):
     assert msgs.where(F.col("posted_at") != F.lit(dt.datetime(2026, 7, 1))).count() == 0
 
 
-def test_sidebar_tracks_new_members(spark, tmp_path):
+def _fresh_sidebars(spark, root, got):
+    return L.sidebar_rows(Tables(spark, root), got.select("workspace_id", "user_id").distinct())
+
+
+def test_sidebar_tracks_members_and_channels(spark, tmp_path):
     src, root = data_dir("odd"), str(tmp_path / "tables")
     later = _split_copy(spark, src, root, "channel_memberships", "user_id")
     _copy(spark, src, root, "users", "workspace_memberships", "channels", "channel_invitations")
     out, ck = str(tmp_path / "side"), str(tmp_path / "ck")
     L.live_sidebar(spark, root, out, ck)
     later.dropDuplicates().coalesce(1).write.mode("append").parquet(f"{root}/channel_memberships.parquet")
+    workspace = Tables(spark, root).channels.where("type = 'public' AND workspace_id IS NOT NULL").first()["workspace_id"]
+    t = Tables(spark, root)
+    joined = [(workspace, "late-joiner", "member", dt.datetime(2026, 6, 1))]
+    spark.createDataFrame(joined, t.workspace_memberships.schema).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/workspace_memberships.parquet")
+    opened = t.channels.limit(1).select(
+        *[F.lit({"channel_id": "late-channel", "workspace_id": workspace, "name": "late", "type": "public"}.get(c))
+          .cast("string").alias(c) if c != "created_at" else F.col(c) for c in t.channels.columns])
+    opened.write.mode("append").parquet(f"{root}/channels.parquet")
     L.live_sidebar(spark, root, out, ck)
-    got = L.latest_sidebars(spark, out).drop("version")
-    full = Tables(spark, root)
-    touched = got.select("workspace_id", "user_id").distinct()
-    want = L.sidebar_rows(full, touched, 0).drop("version").where("section != 'version'")
-    assert rows_of_df(got) == rows_of_df(want.select(*got.columns))
-    assert touched.count() > 0
+    got = L.latest_sidebars(spark, out)
+    assert rows_of_df(got) == rows_of_df(_fresh_sidebars(spark, root, got))
+    assert got.where("user_id = 'late-joiner' AND section = 'sidebar'").count() == 1
+    assert got.where("item_id = 'late-channel'").select("workspace_id", "user_id").collect() == [(workspace, None)]
+
+
+def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
+    src, before, after, out = data_dir("odd"), str(tmp_path / "before"), str(tmp_path / "after"), str(tmp_path / "side")
+    for root in (before, after):
+        _copy(spark, src, root, "users", "workspace_memberships", "channel_memberships", "channel_invitations")
+    t = Tables(spark, src)
+    gone = t.channels.where("type = 'public'").first()["channel_id"]
+    t.channels.write.parquet(f"{before}/channels.parquet")
+    t.channels.where(F.col("channel_id") != gone).write.parquet(f"{after}/channels.parquet")
+    changes = t.channels.select(F.lit("channel").alias("source"), "workspace_id", "channel_id",
+                                F.col("creator_id").alias("user_id"))
+    L.sidebar_writer(spark, before, out)(changes, 0)
+    assert L.latest_sidebars(spark, out).where(F.col("item_id") == gone).count() > 0
+    L.sidebar_writer(spark, after, out)(changes, 0)
+    got = L.latest_sidebars(spark, out)
+    assert got.where(F.col("item_id") == gone).count() == 0
+    L.sidebar_writer(spark, after, out)(changes.limit(0), 0)
+    assert L.latest_sidebars(spark, out).count() == 0
