@@ -14,9 +14,9 @@ So a user registered anywhere in the log can create a workspace, a member who
 joins anywhere in the log can post, and deletions see everything created in
 the batch. This staged order is the one deliberate difference from strict
 one-request-at-a-time replay: a request that depends on a *later* request of an
-earlier stage (a post before the poster joins) is accepted here. Every such
-request is flagged ``order_sensitive`` in the outcomes, so the difference is
-visible rather than silent.
+earlier stage (a post before the poster joins) is accepted here. Requests whose
+own checks met such a row are flagged ``order_sensitive`` in the outcomes; what
+follows from a flagged request further down the log is not traced.
 
 Each stage checkpoints only its decisions, which are as small as its requests;
 the snapshot stays a shallow lazy plan -- the input tables plus checkpointed
@@ -27,10 +27,12 @@ stages, and the caller writes each table once at the end.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import normalize_channel_name
 from ..operators import ingest as W
 from ..operators import integrity as C
 from ..session import pin
@@ -112,6 +114,32 @@ def _facts_created(reports: dict[str, DataFrame]) -> DataFrame:
             .unionByName(made("invite_to_channel", "channel_invitation", F.col("invitation_id"))))
 
 
+def _holds_created(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """(fact, key, at): users that an accepted request of this batch keeps from being deleted."""
+    parts = []
+    for kind in ("create_workspace", "create_channel", "open_direct_channel", "invite_to_workspace",
+                 "invite_to_channel"):
+        done = reports[kind].where(F.col("outcome").isin(*_ACCEPTED)).select("request_id")
+        held = F.array("actor_id", "target_id") if kind == "invite_to_channel" else F.array("actor_id")
+        parts.append(log.join(done, "request_id").select(F.lit("hold").alias("fact"), F.explode(held).alias("key"),
+                                                         F.col("request_id").alias("at")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _keys_freed(t: Tables, log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """(fact, key, at): addresses, usernames and channel names that deletions of this batch made free."""
+    def gone(kind):
+        done = reports[kind].where(F.col("outcome") == "deleted").select("request_id")
+        return log.join(done, "request_id").select("target_id", F.col("request_id").alias("at"))
+
+    users = gone("delete_user").join(t.users, F.col("target_id") == F.col("user_id"))
+    channels = gone("delete_channel").join(t.channels, F.col("target_id") == F.col("channel_id"))
+    return (users.select(F.lit("email").alias("fact"), F.col("email").alias("key"), "at")
+            .unionByName(users.select(F.lit("username").alias("fact"), F.col("username").alias("key"), "at"))
+            .unionByName(channels.select(F.lit("channel_name").alias("fact"),
+                                         F.concat_ws("/", "workspace_id", "name").alias("key"), "at")))
+
+
 def _facts_deleted(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     """(fact, key, at): users, workspaces and channels this batch deleted."""
     parts = []
@@ -131,7 +159,9 @@ def _relied_on(log: DataFrame) -> DataFrame:
     needs = {
         "post_message": [member, dep("workspace", F.col("workspace_id")), dep("channel", F.col("channel_id")),
                          dep("user", F.col("actor_id"))],
-        "create_channel": [member, dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
+        "register_user": [dep("email", F.col("email")), dep("username", F.col("username"))],
+        "create_channel": [member, dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id")),
+                           dep("channel_name", F.concat_ws("/", "workspace_id", normalize_channel_name("name")))],
         "invite_to_channel": [member, dep("channel", F.col("channel_id")), dep("user", F.col("actor_id")),
                               dep("user", F.col("target_id"))],
         "open_direct_channel": [member, dep("user", F.col("actor_id")), dep("user", F.col("target_id"))],
@@ -139,7 +169,7 @@ def _relied_on(log: DataFrame) -> DataFrame:
         "invite_to_workspace": [dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
         "accept_workspace_invitation": [dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
         "accept_channel_invitation": [dep("channel_invitation", F.col("invitation_id"))],
-        "delete_user": [dep("user", F.col("target_id"))],
+        "delete_user": [dep("user", F.col("target_id")), dep("hold", F.col("target_id"))],
         "delete_workspace": [dep("workspace", F.col("target_id"))],
         "delete_channel": [dep("channel", F.col("target_id"))],
     }
@@ -152,15 +182,20 @@ def _relied_on(log: DataFrame) -> DataFrame:
         .where(F.col("key").isNotNull() & (F.col("key") != ""))
 
 
-def order_sensitive(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+def order_sensitive(t: Tables, log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     """Request ids whose checks looked up a row that a later request created or
-    an earlier request deleted -- the requests whose outcome may differ between
-    this staged replay and strict log order."""
+    an earlier request deleted, ``t`` being the tables before the batch.
+
+    A deletion refused only because of something its user did later counts as a
+    deletion here, since log order would have carried it out.
+    """
     relied = _relied_on(log)
-    created_later = relied.join(_facts_created(reports), ["fact", "key"]) \
+    created_later = relied.join(_facts_created(reports).unionByName(_holds_created(log, reports)), ["fact", "key"]) \
         .where(F.col("at") > F.col("request_id"))
-    deleted_before = relied.join(_facts_deleted(log, reports), ["fact", "key"]) \
-        .where(F.col("at") < F.col("request_id"))
+    held_later = created_later.where(F.col("fact") == "hold") \
+        .select(F.lit("user").alias("fact"), "key", F.col("request_id").alias("at")).distinct()
+    deleted = _facts_deleted(log, reports).unionByName(_keys_freed(t, log, reports)).unionByName(held_later)
+    deleted_before = relied.join(deleted, ["fact", "key"]).where(F.col("at") < F.col("request_id"))
     return created_later.select("request_id").unionByName(deleted_before.select("request_id")).distinct()
 
 
@@ -170,9 +205,10 @@ def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
     one (request_id, kind, outcome, order_sensitive) row per request.
 
     ``order_sensitive`` marks the requests whose checks relied on a row that a
-    later request in the log created or an earlier one deleted; only their
-    outcomes can differ from strict one-by-one replay of the whole log.
+    later request in the log created or an earlier one deleted, so that one-by-one
+    replay of the whole log may decide them otherwise.
     """
+    before = t
     reports: dict[str, DataFrame] = {}
     for kind in STAGES:
         req = _requests(log, kind)
@@ -187,7 +223,7 @@ def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
     for kind in STAGES:
         r = reports[kind].select("request_id", "outcome").withColumn("kind", F.lit(kind))
         out = r if out is None else out.unionByName(r)
-    flagged = order_sensitive(log, reports).withColumn("order_sensitive", F.lit(True))
+    flagged = order_sensitive(before, log, reports).withColumn("order_sensitive", F.lit(True))
     out = out.join(flagged, "request_id", "left")
     return t, out.select("request_id", "kind", "outcome",
                          F.coalesce("order_sensitive", F.lit(False)).alias("order_sensitive"))

@@ -12,6 +12,8 @@ from parley.operators import access as A
 from parley.operators import ingest as W
 from parley.operators import invitations as I
 from parley.operators import messages as M
+from parley.operators.integrity import quarantine_invalid_rows
+from parley.plans.replay import replay_write_requests
 from parley.schema import ALL_TABLES, SCHEMAS
 from parley.sources.tables import Tables, ntz_as_utc
 
@@ -208,3 +210,44 @@ def test_times_hold_on_clock_change_days(spark):
     for text, label, seconds in rows:
         assert label == text
         assert dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") == text
+
+
+def test_replay_flags_what_deletions_free_and_later_work_holds(spark):
+    t = small_workspace(spark, [])
+    cols = SCHEMAS["write_requests"].fieldNames()
+
+    def req(rid, kind, **values):
+        return tuple({**dict.fromkeys(cols), "request_id": rid, "kind": kind, "requested_at": AS_OF, **values}[c]
+                     for c in cols)
+
+    # Made-up log: names freed by deletions are asked for again; user 2 is deleted before creating a channel.
+    log = spark.createDataFrame([
+        req(1, "delete_user", target_id="u3"),
+        req(2, "register_user", email="u3@example.com", username="again", password_hash="hash"),
+        req(3, "delete_channel", target_id="c1"),
+        req(4, "create_channel", workspace_id="w1", actor_id="u1", name="General", channel_type="public"),
+        req(5, "delete_user", target_id="u2"),
+        req(6, "create_channel", workspace_id="w1", actor_id="u2", name="new", channel_type="public"),
+        req(7, "create_workspace", actor_id="u1", name="Other"),
+    ], SCHEMAS["write_requests"])
+    _, outcomes = replay_write_requests(t, log, AS_OF)
+    flagged = {r["request_id"] for r in outcomes.where("order_sensitive").collect()}
+    assert flagged == {2, 4, 5, 6}
+
+
+def test_quarantine_names_the_first_reason_of_every_row(spark):
+    def channel(key, workspace="w1", name="x", kind="public"):
+        return key, workspace, name, kind, "u1", T0
+
+    t = small_workspace(spark, [])
+    rows = [channel("a", workspace=None, kind="odd"), channel("a", workspace=None, kind="odd"),
+            channel("b", name="b", kind="odd"), channel("c", name="c"), channel("c", name="c"),
+            channel("c", workspace="gone", name="c2"), channel("d", workspace="gone", name="d"),
+            channel("e", name="e"), channel("e", name="e"), channel("e", name="e")]
+    t = t.replace(channels=spark.createDataFrame(
+        rows, "channel_id string, workspace_id string, name string, type string, creator_id string, created_at timestamp"))
+    clean, quarantine = quarantine_invalid_rows(t)
+    got = sorted((r["row_key"], r["reason"]) for r in quarantine.where("table_name = 'channels'").collect())
+    assert got == [("a", "null"), ("a", "null"), ("b", "domain"), ("c", "duplicate_key"), ("c", "duplicate_key"),
+                   ("c", "duplicate_row"), ("d", "unknown_reference"), ("e", "duplicate_row"), ("e", "duplicate_row")]
+    assert [r["channel_id"] for r in clean["channels"].collect()] == ["e"]
