@@ -1,27 +1,18 @@
 """Apply a whole mixed write log to the chat tables, producing the next snapshot.
 
-The log holds twelve kinds of requests. Each kind is applied as one bulk stage
-(which equals serial replay of that kind's requests in request_id order), and
-stages run in dependency order, each seeing the snapshot the previous stages
-produced:
+The log holds twelve kinds of requests, and the result equals applying them one
+at a time in request_id order. The log is first split into waves (see
+``log_order``). In each wave every kind is applied as one bulk stage, in this order:
 
     register_user, create_workspace, invite_to_workspace,
     accept_workspace_invitation, create_channel, open_direct_channel,
     invite_to_channel, accept_channel_invitation, post_message,
     delete_channel, delete_workspace, delete_user
 
-So a user registered anywhere in the log can create a workspace, a member who
-joins anywhere in the log can post, and deletions see everything created in
-the batch. This staged order is the one deliberate difference from strict
-one-request-at-a-time replay: a request that depends on a *later* request of an
-earlier stage (a post before the poster joins) is accepted here. Requests whose
-own checks met such a row are flagged ``order_sensitive`` in the outcomes; what
-follows from a flagged request further down the log is not traced.
-
-Each stage checkpoints only its decisions, which are as small as its requests;
-the snapshot stays a shallow lazy plan -- the input tables plus checkpointed
-additions, minus checkpointed deletions -- so no full table is copied between
-stages, and the caller writes each table once at the end.
+Each stage checkpoints only its decisions, which are as small as its requests.
+Between waves the tables that checks read are written and read back, which keeps
+plans short. Messages, the largest table, are never read by a check: they stay one
+lazy plan, which the caller writes once at the end.
 """
 
 from __future__ import annotations
@@ -32,11 +23,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_channel_name
 from ..operators import ingest as W
 from ..operators import integrity as C
-from ..session import pin
+from ..schema import CHAT_TABLES
+from ..session import pin, stored
 from ..sources.tables import Tables
+from .log_order import with_waves
 
 STAGES = (
     "register_user", "create_workspace", "invite_to_workspace", "accept_workspace_invitation",
@@ -79,151 +71,46 @@ _BULK = {
 
 
 def _delete(t: Tables, kind: str, req: DataFrame) -> tuple[Tables, DataFrame]:
-    """Apply one deletion stage; every request gets its target's outcome."""
+    """Apply one deletion stage. The first request for a target deletes it; later ones find it gone."""
+    table, key = {"delete_channel": ("channels", "channel_id"), "delete_workspace": ("workspaces", "workspace_id"),
+                  "delete_user": ("users", "user_id")}[kind]
+    targets = req.select(F.col("target_id").alias(key))
+    known = t[table].select(F.col(key).alias("target_id"), F.lit("deleted").alias("outcome")).distinct()
     if kind == "delete_channel":
-        nxt, report = C.delete_channels(t, req.select(F.col("target_id").alias("channel_id")))
-        key = "channel_id"
+        nxt, _ = C.delete_channels(t, targets)
     elif kind == "delete_workspace":
-        nxt, report = C.delete_workspaces(t, req.select(F.col("target_id").alias("workspace_id")))
-        key = "workspace_id"
+        nxt, _ = C.delete_workspaces(t, targets)
     else:
-        nxt, report, _ = C.delete_users(t, req.select(F.col("target_id").alias("user_id")))
-        key = "user_id"
-    outcomes = report.select(F.col(key).alias("target_id"), "outcome")
-    per_request = req.join(outcomes, "target_id", "left").select(
-        "request_id", F.coalesce("outcome", F.lit("null_value")).alias("outcome"))
-    return nxt, per_request
-
-
-_ACCEPTED = ("accepted", "created")
-
-
-def _facts_created(reports: dict[str, DataFrame]) -> DataFrame:
-    """(fact, key, at): rows this batch created, keyed as requests rely on them,
-    with the request id that created them."""
-    def made(kind, fact, key):
-        r = reports[kind].where(F.col("outcome").isin(*_ACCEPTED))
-        return r.select(F.lit(fact).alias("fact"), key.alias("key"), F.col("request_id").alias("at"))
-
-    return (made("register_user", "user", F.col("user_id"))
-            .unionByName(made("create_workspace", "workspace", F.col("workspace_id")))
-            .unionByName(made("create_workspace", "membership", F.concat_ws("/", "workspace_id", "creator_id")))
-            .unionByName(made("accept_workspace_invitation", "membership", F.concat_ws("/", "workspace_id", "user_id")))
-            .unionByName(made("create_channel", "channel", F.col("channel_id")))
-            .unionByName(made("open_direct_channel", "channel", F.col("channel_id")))
-            .unionByName(made("invite_to_channel", "channel_invitation", F.col("invitation_id"))))
-
-
-def _holds_created(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
-    """(fact, key, at): users that an accepted request of this batch keeps from being deleted."""
-    parts = []
-    for kind in ("create_workspace", "create_channel", "open_direct_channel", "invite_to_workspace",
-                 "invite_to_channel"):
-        done = reports[kind].where(F.col("outcome").isin(*_ACCEPTED)).select("request_id")
-        held = F.array("actor_id", "target_id") if kind == "invite_to_channel" else F.array("actor_id")
-        parts.append(log.join(done, "request_id").select(F.lit("hold").alias("fact"), F.explode(held).alias("key"),
-                                                         F.col("request_id").alias("at")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _keys_freed(t: Tables, log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
-    """(fact, key, at): addresses, usernames and channel names that deletions of this batch made free."""
-    def gone(kind):
-        done = reports[kind].where(F.col("outcome") == "deleted").select("request_id")
-        return log.join(done, "request_id").select("target_id", F.col("request_id").alias("at"))
-
-    users = gone("delete_user").join(t.users, F.col("target_id") == F.col("user_id"))
-    channels = gone("delete_channel").join(t.channels, F.col("target_id") == F.col("channel_id"))
-    return (users.select(F.lit("email").alias("fact"), F.col("email").alias("key"), "at")
-            .unionByName(users.select(F.lit("username").alias("fact"), F.col("username").alias("key"), "at"))
-            .unionByName(channels.select(F.lit("channel_name").alias("fact"),
-                                         F.concat_ws("/", "workspace_id", "name").alias("key"), "at")))
-
-
-def _facts_deleted(log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
-    """(fact, key, at): users, workspaces and channels this batch deleted."""
-    parts = []
-    for kind, fact in (("delete_user", "user"), ("delete_workspace", "workspace"), ("delete_channel", "channel")):
-        done = reports[kind].where(F.col("outcome") == "deleted").select("request_id")
-        parts.append(log.join(done, "request_id").select(F.lit(fact).alias("fact"), F.col("target_id").alias("key"),
-                                                         F.col("request_id").alias("at")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-def _relied_on(log: DataFrame) -> DataFrame:
-    """(request_id, fact, key): what each request's checks look up."""
-    def dep(fact, key):
-        return F.struct(F.lit(fact).alias("fact"), key.alias("key"))
-
-    member = dep("membership", F.concat_ws("/", "workspace_id", "actor_id"))
-    needs = {
-        "post_message": [member, dep("workspace", F.col("workspace_id")), dep("channel", F.col("channel_id")),
-                         dep("user", F.col("actor_id"))],
-        "register_user": [dep("email", F.col("email")), dep("username", F.col("username"))],
-        "create_channel": [member, dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id")),
-                           dep("channel_name", F.concat_ws("/", "workspace_id", normalize_channel_name("name")))],
-        "invite_to_channel": [member, dep("channel", F.col("channel_id")), dep("user", F.col("actor_id")),
-                              dep("user", F.col("target_id"))],
-        "open_direct_channel": [member, dep("user", F.col("actor_id")), dep("user", F.col("target_id"))],
-        "create_workspace": [dep("user", F.col("actor_id"))],
-        "invite_to_workspace": [dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
-        "accept_workspace_invitation": [dep("workspace", F.col("workspace_id")), dep("user", F.col("actor_id"))],
-        "accept_channel_invitation": [dep("channel_invitation", F.col("invitation_id"))],
-        "delete_user": [dep("user", F.col("target_id")), dep("hold", F.col("target_id"))],
-        "delete_workspace": [dep("workspace", F.col("target_id"))],
-        "delete_channel": [dep("channel", F.col("target_id"))],
-    }
-    expr = None
-    for kind, deps in needs.items():
-        arr = F.array(*deps)
-        expr = F.when(F.col("kind") == kind, arr) if expr is None else expr.when(F.col("kind") == kind, arr)
-    rows = log.select("request_id", F.explode(expr).alias("d"))
-    return rows.select("request_id", F.col("d.fact").alias("fact"), F.col("d.key").alias("key")) \
-        .where(F.col("key").isNotNull() & (F.col("key") != ""))
-
-
-def order_sensitive(t: Tables, log: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
-    """Request ids whose checks looked up a row that a later request created or
-    an earlier request deleted, ``t`` being the tables before the batch.
-
-    A deletion refused only because of something its user did later counts as a
-    deletion here, since log order would have carried it out.
-    """
-    relied = _relied_on(log)
-    created_later = relied.join(_facts_created(reports).unionByName(_holds_created(log, reports)), ["fact", "key"]) \
-        .where(F.col("at") > F.col("request_id"))
-    held_later = created_later.where(F.col("fact") == "hold") \
-        .select(F.lit("user").alias("fact"), "key", F.col("request_id").alias("at")).distinct()
-    deleted = _facts_deleted(log, reports).unionByName(_keys_freed(t, log, reports)).unionByName(held_later)
-    deleted_before = relied.join(deleted, ["fact", "key"]).where(F.col("at") < F.col("request_id"))
-    return created_later.select("request_id").unionByName(deleted_before.select("request_id")).distinct()
+        nxt, _, refused = C.delete_users(t, targets)
+        refused = refused.select(F.col("user_id").alias("target_id"), F.lit(True).alias("refused"))
+        known = known.join(refused, "target_id", "left").select(
+            "target_id", F.when(F.col("refused"), F.lit("refused")).otherwise(F.col("outcome")).alias("outcome"))
+    first = req.groupBy("target_id").agg(F.min("request_id").alias("first"))
+    late = (F.col("outcome") == "deleted") & (F.col("request_id") > F.col("first"))
+    return nxt, pin(req.join(known, "target_id", "left").join(first, "target_id", "left").select(
+        "request_id", F.when(F.col("target_id").isNull(), F.lit("null_value"))
+        .when(F.col("outcome").isNull() | late, F.lit("unknown")).otherwise(F.col("outcome")).alias("outcome")))
 
 
 def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
                           batch_id: str = "replay") -> tuple[Tables, DataFrame]:
-    """Apply ``log`` (write_requests rows) to ``t``; return the next snapshot and
-    one (request_id, kind, outcome, order_sensitive) row per request.
-
-    ``order_sensitive`` marks the requests whose checks relied on a row that a
-    later request in the log created or an earlier one deleted, so that one-by-one
-    replay of the whole log may decide them otherwise.
-    """
-    before = t
-    reports: dict[str, DataFrame] = {}
-    for kind in STAGES:
-        req = _requests(log, kind)
-        if kind in _BULK:
-            res = _BULK[kind](t, req, as_of, batch_id)
-            reports[kind] = res.report
-            t = res.apply(t)
-        else:
-            t, report = _delete(t, kind, req)
-            reports[kind] = pin(report)
-    out = None
-    for kind in STAGES:
-        r = reports[kind].select("request_id", "outcome").withColumn("kind", F.lit(kind))
-        out = r if out is None else out.unionByName(r)
-    flagged = order_sensitive(before, log, reports).withColumn("order_sensitive", F.lit(True))
-    out = out.join(flagged, "request_id", "left")
-    return t, out.select("request_id", "kind", "outcome",
-                         F.coalesce("order_sensitive", F.lit(False)).alias("order_sensitive"))
+    """Apply ``log`` (write_requests rows) to ``t`` in request_id order; return the
+    next snapshot and one (request_id, kind, outcome) row per request."""
+    log = stored(with_waves(t, log, STAGES), "log-waves")
+    stages = {(r["wave"], r["kind"]) for r in log.select("wave", "kind").distinct().collect()}
+    reports = []
+    for wave in sorted({w for w, _ in stages}):
+        before = t
+        for kind in STAGES:
+            if (wave, kind) not in stages:
+                continue
+            req = _requests(log.where(F.col("wave") == wave), kind)
+            if kind in _BULK:
+                result = _BULK[kind](t, req, as_of, batch_id)
+                report, t = result.report, result.apply(t)
+            else:
+                t, report = _delete(t, kind, req)
+            reports.append(report.select("request_id", F.lit(kind).alias("kind"), "outcome"))
+        changed = [name for name in CHAT_TABLES if name != "messages" and t[name] is not before[name]]
+        t = t.replace(**{name: stored(t[name], name) for name in changed})
+    return t, reduce(DataFrame.unionByName, reports)

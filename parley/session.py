@@ -74,3 +74,15 @@ def pin(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint root and read back.
+
+    Loops use this rather than ``pin``: a checkpoint keeps the size estimate of
+    its old plan, which multiplies with every join of every turn, while a
+    written table has its true size.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

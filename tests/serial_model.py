@@ -290,3 +290,116 @@ def register_users(w: World, batch: str):
         out.append((r["request_id"], reason or "accepted", uid, r["email"], r["username"],
                     (r["nickname"] is not None) if ok else None))
     return out
+
+
+KINDS = {
+    "register_user": register_users, "create_workspace": create_workspaces,
+    "invite_to_workspace": invite_to_workspaces, "accept_workspace_invitation": accept_workspace_invitations,
+    "create_channel": create_channels, "open_direct_channel": get_or_create_direct_channels,
+    "invite_to_channel": invite_to_channels, "accept_channel_invitation": accept_channel_invitations,
+    "post_message": post_messages,
+}
+
+
+class MixedReplay:
+    """The whole log, all kinds in request_id order; ``outcomes`` by request, ``tables()`` afterwards."""
+
+    def __init__(self, root: str, batch: str, requests: list[dict] | None = None):
+        self.w = w = World(root)
+        self.creators = {x["workspace_id"]: x["creator_id"] for x in load(root, "workspaces")}
+        self.messages = {m["message_id"]: (m["channel_id"], m["sender_id"]) for m in load(root, "messages")}
+        self.gone_channels, self.gone_users, self.outcomes = set(), set(), {}
+        for r in sorted(requests or w.requests, key=lambda r: r["request_id"]):
+            w.requests = [r]
+            if r["kind"] in KINDS:
+                outcome = KINDS[r["kind"]](w, batch)[0][1]
+                if outcome in ("accepted", "created"):
+                    self.remember(r, batch)
+            else:
+                outcome = self.delete(r["kind"], r["target_id"])
+            self.outcomes[r["request_id"]] = outcome
+
+    def remember(self, r: dict, batch: str):
+        """Details of accepted requests that only later deletions and acceptances look at."""
+        w, rid, actor = self.w, r["request_id"], r["actor_id"]
+        if r["kind"] == "create_workspace":
+            self.creators[new_id("workspaces", batch, rid)] = actor
+        elif r["kind"] in ("create_channel", "open_direct_channel"):
+            w.channels[new_id("channels", batch, rid)]["creator_id"] = actor
+        elif r["kind"] == "invite_to_workspace":
+            w.wi.append({"invitation_id": new_id("workspace_invitations", batch, rid), "inviter_id": actor,
+                         "workspace_id": r["workspace_id"], "invitee_email": jtrim(r["email"]).lower(),
+                         "status": "pending", "expiry_at": AS_OF + dt.timedelta(7)})
+        elif r["kind"] == "accept_workspace_invitation":
+            for i in w.wi:
+                if i["invitation_id"] == r["invitation_id"] and i["invitation_id"] is not None:
+                    i["status"] = "accepted"
+            self.refresh()
+        elif r["kind"] == "invite_to_channel":
+            w.ci[new_id("channel_invitations", batch, rid)] = {
+                "channel_id": r["channel_id"], "inviter_id": actor, "invitee_id": r["target_id"], "status": "pending"}
+        elif r["kind"] == "accept_channel_invitation":
+            self.refresh()
+        elif r["kind"] == "post_message":
+            self.messages[new_id("messages", batch, rid)] = (r["channel_id"], actor)
+
+    def refresh(self):
+        w = self.w
+        w.emails = {u["email"] for u in w.users.values()}
+        w.usernames = {u["username"] for u in w.users.values()}
+        w.names = {(c["workspace_id"], c["name"]) for c in w.channels.values()}
+        w.wi_ids = {i["invitation_id"] for i in w.wi}
+        w.open_wi = {(i["workspace_id"], i["invitee_email"]) for i in w.wi
+                     if i["status"] == "pending" and i["expiry_at"].replace(tzinfo=None) > AS_OF}
+        w.pending_ci = {(i["channel_id"], i["invitee_id"]) for i in w.ci.values() if i["status"] == "pending"}
+
+    def delete(self, kind: str, target: str | None) -> str:
+        w = self.w
+        if target is None:
+            return "null_value"
+        if kind == "delete_user":
+            if target not in w.users:
+                return "unknown"
+            if (target in self.creators.values() or any(c["creator_id"] == target for c in w.channels.values())
+                    or any(i["inviter_id"] == target for i in w.wi)
+                    or any(target in (i["inviter_id"], i["invitee_id"]) for i in w.ci.values())):
+                return "refused"
+            del w.users[target]
+            self.gone_users.add(target)
+            w.wm = {m for m in w.wm if m[1] != target}
+            w.cm = {m for m in w.cm if m[1] != target}
+        elif kind == "delete_workspace":
+            if target not in w.workspaces:
+                return "unknown"
+            w.workspaces.remove(target)
+            del self.creators[target]
+            w.wm = {m for m in w.wm if m[0] != target}
+            w.wi = [i for i in w.wi if i["workspace_id"] != target]
+            self.drop_channels({c for c, row in w.channels.items() if row["workspace_id"] == target})
+        else:
+            if target not in w.channels:
+                return "unknown"
+            self.drop_channels({target})
+        self.refresh()
+        return "deleted"
+
+    def drop_channels(self, gone: set[str]):
+        w = self.w
+        self.gone_channels |= gone
+        w.channels = {c: row for c, row in w.channels.items() if c not in gone}
+        w.cm = {m for m in w.cm if m[0] not in gone}
+        w.ci = {k: i for k, i in w.ci.items() if i["channel_id"] not in gone}
+
+    def tables(self) -> dict[str, set]:
+        w = self.w
+        return {
+            "users": {(u,) for u in w.users},
+            "workspaces": {(x,) for x in w.workspaces},
+            "workspace_memberships": w.wm,
+            "workspace_invitations": {(i["invitation_id"], i["status"]) for i in w.wi},
+            "channels": {(c, row["name"]) for c, row in w.channels.items()},
+            "channel_memberships": w.cm,
+            "channel_invitations": {(k, i["status"]) for k, i in w.ci.items()},
+            "messages": {(m, c, None if s in self.gone_users else s) for m, (c, s) in self.messages.items()
+                         if c not in self.gone_channels},
+        }

@@ -1,15 +1,12 @@
-"""Composite pages and the whole-log replay: consistency with their parts."""
+"""Composite pages: consistency with their parts."""
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from parley.operators import access as A
-from parley.operators import integrity as C
 from parley.operators import invitations as I
 from parley.operators import messages as M
-from parley.plans import jobs
 from parley.plans import pages as P
-from parley.plans import replay as R
 from parley.sources.tables import Tables
 
 
@@ -91,18 +88,3 @@ def test_overview_nests_the_flat_lists(spark):
     assert max(len(m) for m in listed.values()) > 3
     for request, members in listed.items():
         assert len(members) == len(set(members)) == rows[request]["member_count"]
-
-
-def test_replay_gives_every_request_one_outcome(spark):
-    t = Tables(spark, data_dir("odd"))
-    nxt, outcomes = R.replay_write_requests(t, t.write_requests, jobs.AS_OF)
-    assert outcomes.count() == t.write_requests.count()
-    assert outcomes.select("request_id").distinct().count() == t.write_requests.count()
-    # rows created by the replay never dangle unless their parent was deleted later in the log
-    before = {tuple(r) for r in C.audit_foreign_keys(t).select("table_name", "row_key").collect()}
-    new = [r for r in C.audit_foreign_keys(nxt).select("table_name", "column_name", "row_key").collect()
-           if (r["table_name"], r["row_key"]) not in before]
-    assert all(r["column_name"] in ("channel_id", "workspace_id", "user_id", "inviter_id", "invitee_id",
-                                    "creator_id", "sender_id") for r in new)
-    accepted_posts = outcomes.where("kind = 'post_message' AND outcome = 'accepted'").count()
-    assert accepted_posts > 0

@@ -212,7 +212,7 @@ def test_times_hold_on_clock_change_days(spark):
         assert dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") == text
 
 
-def test_replay_flags_what_deletions_free_and_later_work_holds(spark):
+def test_replay_sees_what_deletions_free_in_log_order(spark):
     t = small_workspace(spark, [])
     cols = SCHEMAS["write_requests"].fieldNames()
 
@@ -231,8 +231,8 @@ def test_replay_flags_what_deletions_free_and_later_work_holds(spark):
         req(7, "create_workspace", actor_id="u1", name="Other"),
     ], SCHEMAS["write_requests"])
     _, outcomes = replay_write_requests(t, log, AS_OF)
-    flagged = {r["request_id"] for r in outcomes.where("order_sensitive").collect()}
-    assert flagged == {2, 4, 5, 6}
+    got = [r["outcome"] for r in outcomes.orderBy("request_id").collect()]
+    assert got == ["deleted", "accepted", "deleted", "accepted", "deleted", "not_workspace_member", "accepted"]
 
 
 def test_quarantine_names_the_first_reason_of_every_row(spark):

@@ -206,7 +206,7 @@ def test_generic_cards_and_screens(spark, seed):
         I.has_pending_invitation(seed, req, "group", AS_OF)
 
 
-def test_replay_flags_requests_that_depend_on_later_ones(spark, seed):
+def test_replay_rejects_a_post_before_its_sender_joins(spark, seed):
     from parley.plans import replay as R
 
     cols = SCHEMAS["write_requests"].fieldNames()
@@ -223,6 +223,6 @@ def test_replay_flags_requests_that_depend_on_later_ones(spark, seed):
         req(3, "post_message", workspace_id="ws2", channel_id="ch5", actor_id="U4", body="hi"),
     ], SCHEMAS["write_requests"])
     nxt, outcomes = R.replay_write_requests(seed, log, AS_OF)
-    got = {r["request_id"]: (r["outcome"], r["order_sensitive"]) for r in outcomes.collect()}
-    assert got == {1: ("accepted", True), 2: ("accepted", False), 3: ("accepted", False)}
-    assert nxt.messages.count() == seed.messages.count() + 2
+    got = {r["request_id"]: r["outcome"] for r in outcomes.collect()}
+    assert got == {1: "not_workspace_member", 2: "accepted", 3: "accepted"}
+    assert nxt.messages.count() == seed.messages.count() + 1
