@@ -20,8 +20,9 @@ from ..operators import ingest as W
 from ..operators import integrity as C
 from ..operators import invitations as I
 from ..operators import messages as M
+from ..operators import stewardship as S
 from ..schema import ALL_TABLES, CHAT_TABLES
-from ..session import scratch_dir
+from ..session import scratch_dir, stored
 from ..sources.tables import Tables, read_tables, table_row_counts, write_tables
 from ..streaming import feeds as L
 from . import pages as P
@@ -525,6 +526,43 @@ def live_sidebar(spark: SparkSession, root: str) -> DataFrame:
     return L.latest_sidebars(spark, out)
 
 
+# -- usage, breaches, personal data, stored text -----------------------------------------
+
+def workspace_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily messages, people posting, new members, channels and invitations of every workspace."""
+    return S.workspace_activity(_t(spark, root))
+
+
+def audit_access_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Channels, memberships, invitations and posts by people outside the workspace or channel."""
+    return S.audit_access_breaches(_t(spark, root))
+
+
+def export_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Write all that the tables hold about each user, sorted by user; return its index."""
+    out = scratch_dir(spark, "personal-data")
+    index = None
+    for section, rows in S.personal_records(_t(spark, root)).items():
+        path = f"{out}/{section}.parquet"
+        rows.repartitionByRange("user_id", "record_id").sortWithinPartitions("user_id", "record_id").write.parquet(path)
+        part = spark.read.parquet(path).select("user_id", F.lit(section).alias("section"), "record_id", "recorded_at")
+        index = part if index is None else index.unionByName(part)
+    return index
+
+
+def normalise_stored_text(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables with names, addresses and bodies as today's write rules store them, and the
+    values left as they are; return every differing value with its outcome."""
+    t = _t(spark, root)
+    changes = stored(S.text_changes(t), "text-changes")
+    out = scratch_dir(spark, "normalised")
+    after = S.with_text_changes(t, changes)
+    for name in ("workspaces", "workspace_invitations", "channels", "messages"):
+        after[name].write.parquet(f"{out}/{name}.parquet")
+    changes.where("outcome <> 'changed'").write.parquet(f"{out}/left_unchanged.parquet")
+    return changes
+
+
 # -- pages and whole-log replay --------------------------------------------------------
 
 def channel_page(spark: SparkSession, root: str) -> DataFrame:
