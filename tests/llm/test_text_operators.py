@@ -91,11 +91,20 @@ def test_packing_lays_every_id_once(docs, nothing, texts):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_pieces_of_any_batch_join_the_window_that_shares_rare_terms():
+    idf = np.array([0, .1, .1, 2, 1, 1, 1, 1, 1, 2.0])
+    opened = packing.OpenWindows(np.array([70, 20]), np.array([4, 8]), [np.array([3, 9]), np.array([5, 1])])
+    opened.index(len(idf))
+    for numbers, pieces, joined in (([1, 2], [[3, 9, 9], [5, 6]], [1, 0]), ([3, 4], [[1, 3], [7, 8]], [1, -1])):
+        found, _ = opened.best(np.array(numbers), [np.array(p) for p in pieces], idf, 3.0, False)
+        assert found.tolist() == joined
+
+
 def test_index_prefers_the_piece_that_shares_rare_terms():
     pieces = [np.array(x) for x in ([1, 2, 3, 9], [1, 2, 4], [3, 9, 9], [5, 6])]
     found = packing.ShardIndex(pieces, np.array([0, .1, .1, 2, 1, 1, 1, 1, 1, 2.0]))
     found.unused[0] = 0  # a seed is taken before it asks
-    assert found.neighbours(0) == [2, 1]
+    assert found.neighbours(found.queries[0]) == [2, 1]
 
 
 @pytest.mark.parametrize("width", [2, 5])
