@@ -4,15 +4,15 @@
    stand for themselves; what is left, shorter than a window, is a piece that
    needs company.
 2. Document frequencies of all token ids are counted over all pieces.
-3. While the pieces are more than one index holds, they are packed in rounds.
-   Seeds open about as many windows as there are to fill, and their queries go to
-   all pieces: each piece asks to join the seed whose query gives it the best BM25
-   score, and a seed takes the best that ask, until its window is full. The last
-   one is cut to fit. Its rest and refused pieces are left for the next round, in
-   which windows with room ask again, so a seed reaches related text wherever it lies.
-4. What is left fits one BM25 inverted index. Each open window, then each new
-   seed's, is filled with the best unused neighbours that the index returns; the
-   last one is cut to fit. Only the last window is not full.
+3. Pieces are range-partitioned into shards by a similarity-preserving sort key
+   (minima of their token sets under three orders), so that related pieces tend
+   to share a shard and a hot key is split. Each shard holds a BM25 inverted index.
+4. In a shard, a seed piece opens a window, the index returns its best unused
+   neighbours, and these fill the window; the last one is cut to fit and the
+   rest of it opens the next window. Only a shard's last window is not full.
+
+The cost grows in proportion to the data. In return a seed finds neighbours in
+its own shard only: the larger ``shard_tokens``, the more of the best ones.
 """
 
 from __future__ import annotations
@@ -22,56 +22,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ..session import scratch_dir
 from .tokens import shared_byte_tokens
 
 WINDOW = 2048
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 4_000_000  # what one task holds and indexes at once
 QUERY_TERMS = 20  # a piece asks for its strongest terms, as search engines do for "more like this"
 NEIGHBOURS = 16  # fetched at once; the index is asked again while the window has room
-CHOICES = 32  # windows that a piece asks in one round
-MAX_SEEDS = 500_000  # of one round; bounds the queries that every task holds
 K1, B = 1.2, 0.75
 
-_PIECES = "id {id}, doc_tokens long, start long, ids binary, key long, number long, window long, offset long"
-
-
-def term_weights(pieces: list[np.ndarray], idf: np.ndarray, mean_size: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(piece, term, BM25 weight) of every distinct term of every piece, by piece and term."""
-    sizes = np.array([len(p) for p in pieces], np.int64)
-    keys, tf = np.unique(np.repeat(np.arange(len(pieces)), sizes) * len(idf) + np.concatenate(pieces), return_counts=True)
-    doc, term = np.divmod(keys, len(idf))
-    norm = K1 * (1 - B + B * sizes / max(1.0, mean_size))
-    return doc, term, (idf[term] * tf * (K1 + 1) / (tf + norm[doc])).astype(np.float32)
-
-
-def strongest_terms(doc: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> list[np.ndarray]:
-    """The query of each of ``n`` pieces."""
-    strongest = np.lexsort((-weight, doc))
-    starts = np.searchsorted(doc, np.arange(n + 1))
-    return [term[strongest[a:min(b, a + QUERY_TERMS)]] for a, b in zip(starts[:-1], starts[1:])]
+_PIECES = "id {id}, doc_tokens long, start long, ids binary, key long, window long"
 
 
 class ShardIndex:
     """BM25 postings over the pieces of one shard."""
 
     def __init__(self, pieces: list[np.ndarray], idf: np.ndarray):
-        doc, term, weight = term_weights(pieces, idf, sum(map(len, pieces)) / len(pieces))
-        self.queries = strongest_terms(doc, term, weight, len(pieces))
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        vocabulary = len(idf)
+        keys, tf = np.unique(np.repeat(np.arange(len(pieces)), sizes) * vocabulary + np.concatenate(pieces),
+                             return_counts=True)
+        doc, term = np.divmod(keys, vocabulary)
+        norm = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
+        weight = (idf[term] * tf * (K1 + 1) / (tf + norm[doc])).astype(np.float32)
+        strongest = np.lexsort((-weight, doc))
+        starts = np.searchsorted(doc, np.arange(len(pieces) + 1))
+        self.terms = [term[strongest[a:b]] for a, b in zip(starts[:-1], starts[1:])]
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
+        self.first = np.searchsorted(term[order], np.arange(vocabulary + 1))
         self.unused = np.ones(len(pieces), np.float32)
 
-    def neighbours(self, query: np.ndarray) -> list[int]:
-        """Unused pieces that share terms with ``query``, best first (ties: lower number)."""
+    def neighbours(self, piece: int) -> list[int]:
+        """Unused pieces that share terms with ``piece``, best first (ties: lower number).
+
+        The piece asks with its strongest terms and, if these find nothing unused, with the others.
+        """
+        terms = self.terms[piece]
+        return self._search(terms[:QUERY_TERMS]) or self._search(terms[QUERY_TERMS:])
+
+    def _search(self, terms: np.ndarray) -> list[int]:
         scores = np.zeros(len(self.unused), np.float32)
-        for term in query:
+        for term in terms:
             a, b = self.first[term], self.first[term + 1]
             scores[self.doc[a:b]] += self.weight[a:b]
         scores *= self.unused
@@ -80,108 +76,30 @@ class ShardIndex:
         return [i for i in best.tolist() if scores[i] > 0]
 
 
-class OpenWindows:
-    """Windows with room, each with the number and the query of its seed."""
-
-    def __init__(self, numbers: np.ndarray, rooms: np.ndarray, queries: list[np.ndarray]):
-        order = np.argsort(numbers)
-        self.numbers, self.rooms, self.queries = numbers[order], rooms[order], [queries[i] for i in order]
-
-    def index(self, vocabulary: int) -> None:
-        terms = np.concatenate(self.queries).astype(np.int64)
-        order = np.argsort(terms, kind="stable")
-        self.seed = np.repeat(np.arange(len(self.queries), dtype=np.int32), [len(q) for q in self.queries])[order]
-        self.first = np.searchsorted(terms[order], np.arange(vocabulary + 1))
-
-    def best(self, numbers: np.ndarray, pieces: list[np.ndarray], idf: np.ndarray, mean_size: float,
-             any_window: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The window that each piece asks to join (-1: none) and its score; a seed joins its own.
-
-        A piece asks the window that scores it best. If better pieces of this batch alone fill
-        that, it asks its next best. Windows of equal score, such as those of copies, share the
-        pieces evenly. With ``any_window``, so do all windows for pieces that share no term.
-        """
-        doc, term, weight = term_weights(pieces, idf, mean_size)
-        asked = self.first[term + 1] - self.first[term]
-        doc, term, weight, asked = (x[asked > 0] for x in (doc, term, weight, asked))
-        starts, windows = np.searchsorted(doc, np.arange(len(pieces) + 1)), len(self.numbers)
-        n = min(CHOICES, windows)
-        choices, scores = np.full((len(pieces), n + 1), -1, np.int64), np.zeros((len(pieces), n + 1))
-        if any_window:
-            choices[:, 0] = numbers % windows
-        own = np.minimum(np.searchsorted(self.numbers, numbers), windows - 1)
-        ties = np.tile(1 + 1e-7 * np.random.default_rng(5).random(windows), 2)
-        for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
-            if self.numbers[own[i]] == numbers[i]:
-                choices[i, 0], scores[i, 0] = own[i], np.inf
-            elif a < b:
-                lists = asked[a:b]
-                place = np.repeat(self.first[term[a:b]] - (np.cumsum(lists) - lists), lists) + np.arange(lists.sum())
-                found = np.bincount(self.seed[place], np.repeat(weight[a:b], lists), windows)
-                turn = int(numbers[i]) * 7919 % windows
-                found *= ties[turn:turn + windows]
-                top = np.argpartition(-found, n - 1)[:n]
-                top = top[np.argsort(-found[top], kind="stable")]
-                top = top[found[top] > 0]
-                if len(top):
-                    choices[i, :len(top)], scores[i, :len(top)] = top, found[top]
-        sizes, rows, rank = np.array([len(p) for p in pieces]), np.arange(len(pieces)), np.zeros(len(pieces), np.int64)
-        while True:
-            joined, score = choices[rows, rank], scores[rows, rank]
-            order = np.lexsort((numbers, -score, joined))
-            before = np.cumsum(sizes[order]) - sizes[order]
-            before -= before[np.searchsorted(joined[order], joined[order])]
-            refused = order[(joined[order] >= 0) & (before >= self.rooms[joined[order]])]
-            if not len(refused):
-                return joined, score
-            rank[refused] += 1
-
-
-def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, window: int,
-                 opened: OpenWindows | None = None) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yield (piece, begin, end, sequence, offset) that lay every id into one window.
-
-    Windows in ``opened`` are filled first; their sequences are -1, -2 and so on.
-    """
+def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Yield (piece, begin, end, sequence, offset) that lay every id into one window."""
     if not pieces:
         return
     index = ShardIndex(pieces, idf)
-    begun, seed = np.zeros(len(pieces), np.int64), 0
-
-    def next_piece() -> int | None:
-        nonlocal seed
-        while seed < len(pieces) and not index.unused[seed]:
-            seed += 1
-        return seed if seed < len(pieces) else None
-
-    for i in range(len(opened.numbers) if opened else 0):
-        room, waiting = int(opened.rooms[i]), []
-        while room:
-            waiting = waiting or index.neighbours(opened.queries[i])
-            piece = waiting.pop(0) if waiting else next_piece()
-            if piece is None:
-                return
-            begin = int(begun[piece])
-            end = min(len(pieces[piece]), begin + room)
-            yield piece, begin, end, -1 - i, window - room
-            room -= end - begin
-            begun[piece], index.unused[piece] = end, end < len(pieces[piece])
-            seed = min(seed, piece)
-
-    sequence, room, query, rest = 0, window, None, None
-    waiting = []
+    sequence, room, query, rest, seed = 0, window, None, None, 0
+    waiting: list[int] = []
     while True:
         if rest is not None:  # the cut end of the last neighbour opens the window
             piece, begin = rest
             rest = None
         else:
+            begin = 0
             waiting = [i for i in waiting if index.unused[i]]
             if query is not None and not waiting:
-                waiting = index.neighbours(index.queries[query])
-            piece = waiting.pop(0) if waiting else next_piece()  # a new seed, or no unused piece shares a term
-            if piece is None:
-                return
-            begin = int(begun[piece])
+                waiting = index.neighbours(query)
+            if waiting:
+                piece = waiting.pop(0)
+            else:  # a new seed, or no unused piece shares a term
+                while seed < len(pieces) and not index.unused[seed]:
+                    seed += 1
+                if seed == len(pieces):
+                    return
+                piece = seed
             index.unused[piece] = 0
         end = min(len(pieces[piece]), begin + room)
         yield piece, begin, end, sequence, window - room
@@ -204,7 +122,7 @@ def _tokenise(docs: DataFrame, tokenizer: str, separator: int, window: int, id_t
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for begin in range(0, len(batch), 500):
-                row, total, start, ids, key, numbers, own = [], [], [], [], [], [], []
+                row, total, start, ids, key, own = [], [], [], [], [], []
                 for i, text in enumerate(batch["text"].slice(begin, 500), begin):
                     found = np.append(tokens.encode(text.as_py()), np.uint32(separator)).astype("<u4")
                     for a in range(0, len(found), window):
@@ -215,14 +133,12 @@ def _tokenise(docs: DataFrame, tokenizer: str, separator: int, window: int, id_t
                         start.append(a)
                         ids.append(piece.astype("<u2" if vocabulary <= 65_536 else "<u4").tobytes())
                         key.append((lows[0] << 42) + (lows[1] << 21) + lows[2])
-                        numbers.append(number)
                         own.append(number if len(piece) == window else None)
-                        number += 1
+                        number += len(piece) == window
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(row, pa.int64())), pa.array(total, pa.int64()),
                      pa.array(start, pa.int64()), pa.array(ids, pa.binary()), pa.array(key, pa.int64()),
-                     pa.array(numbers, pa.int64()), pa.array(own, pa.int64()), pa.array([0] * len(row), pa.int64())],
-                    ["id", "doc_tokens", "start", "ids", "key", "number", "window", "offset"])
+                     pa.array(own, pa.int64())], ["id", "doc_tokens", "start", "ids", "key", "window"])
 
     return docs.mapInArrow(pieces, _PIECES.format(id=id_type))
 
@@ -251,73 +167,6 @@ def _document_frequencies(pieces: DataFrame, width: str) -> tuple[np.ndarray, in
     return n, pieces.count()
 
 
-def _draw_seeds(part: DataFrame, turn: int, share: float, mean_size: float, frequencies: Broadcast, width: str,
-                window: int, opened: OpenWindows | None) -> OpenWindows | None:
-    """``opened`` and a new window for about ``share`` of the pieces."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                weights = term_weights([np.frombuffer(x, width) for x in batch["ids"].to_pylist()], frequencies.value, mean_size)
-                queries = [q.astype("<u4").tobytes() for q in strongest_terms(*weights, len(batch))]
-                yield pa.RecordBatch.from_arrays([batch["number"], pa.array(queries, pa.binary())], ["number", "query"])
-
-    drawn = F.pmod(F.xxhash64("number", F.lit(turn)), F.lit(1 << 40)) < int(share * (1 << 40))
-    asked = part.where(drawn).select("number", "ids").mapInArrow(ask, "number long, query binary").toArrow()
-    numbers, queries = asked["number"].to_numpy(), [np.frombuffer(q, "<u4") for q in asked["query"].to_pylist()]
-    rooms = np.full(len(numbers), window, np.int64)
-    if opened:
-        numbers, rooms = np.concatenate([opened.numbers, numbers]), np.concatenate([opened.rooms, rooms])
-        queries = opened.queries + queries
-    return OpenWindows(numbers, rooms, queries) if len(numbers) else None
-
-
-def _pack_round(part: DataFrame, opened: Broadcast, any_window: bool, mean_size: float, frequencies: Broadcast,
-                width: str, window: int, shards: int) -> DataFrame:
-    """``part`` with ``window`` and ``offset`` set where a window took the piece; a cut piece gives two rows."""
-    schema = part.schema
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            number = batch["number"].to_numpy()
-            pieces = [np.frombuffer(x, width) for x in batch["ids"].to_pylist()]
-            seed, score = opened.value.best(number, pieces, frequencies.value, mean_size, any_window)
-            seed = np.where(seed < 0, -1 - number % 1_000_003, seed)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seed), pa.array(score)], [*batch.schema.names, "seed", "score"])
-
-    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = [b for b in batches if len(b)]
-        if not shard:
-            return
-        rows = pa.Table.from_batches(shard).combine_chunks()
-        seed, score, number = (rows[c].to_numpy() for c in ("seed", "score", "number"))
-        ids = [np.frombuffer(x, width) for x in rows["ids"].to_pylist()]
-        order, laid = np.lexsort((number, -score, seed)), []
-        for group in np.split(order, np.flatnonzero(np.diff(seed[order])) + 1):
-            own = seed[group[0]]
-            room = int(opened.value.rooms[own]) if own >= 0 else 0
-            for i in group.tolist():
-                end = min(len(ids[i]), room)
-                if end:
-                    laid.append((i, 0, end, opened.value.numbers[own], window - room))
-                    room -= end
-                if end < len(ids[i]):
-                    laid.append((i, end, len(ids[i]), -1, 0))
-        for a in range(0, len(laid), 20_000):
-            piece, begin, end, own, offset = map(np.array, zip(*laid[a:a + 20_000]))
-            taken = rows.take(pa.array(piece)).combine_chunks()
-            yield pa.RecordBatch.from_arrays([
-                taken["id"].combine_chunks(), taken["doc_tokens"].combine_chunks(), pa.array(taken["start"].to_numpy() + begin),
-                pa.array([ids[p][b:e].tobytes() for p, b, e in zip(piece, begin, end)], pa.binary()),
-                taken["key"].combine_chunks(), taken["number"].combine_chunks(), pa.array(own, mask=own < 0), pa.array(offset),
-            ], schema.names)
-
-    joined = part.mapInArrow(join, StructType([*schema, StructField("seed", LongType()), StructField("score", DoubleType())]))
-    return joined.repartition(shards, "seed").mapInArrow(lay, schema)
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, *, separator: int = 1, window: int = WINDOW,
                    shard_tokens: int = SHARD_TOKENS, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
@@ -340,35 +189,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, separator: int = 1, windo
     idf = np.log1p((total - n + 0.5) / (n + 0.5)).astype(np.float32)
     frequencies = spark.sparkContext.broadcast(idf)
 
-    tables, turn, opened, before = [table], 0, None, None
-    while True:
-        part = spark.read.parquet(tables[-1]).where(F.col("window").isNull())
-        left, size = part.agg(F.count(F.lit(1)), F.sum(F.octet_length("ids"))).first()
-        tokens = (size or 0) // int(width[-1])
-        if tokens <= shard_tokens:
-            break
-        # A tenth of the tokens stays without a window until the end, so that all windows get full.
-        room = int(opened.rooms.sum()) if opened else 0
-        seeds = min(MAX_SEEDS - (len(opened.numbers) if opened else 0), max(0 if room else 1, int(0.9 * tokens - room) // window))
-        turn += 1
-        if seeds > 0:
-            opened = _draw_seeds(part, turn, seeds / left, tokens / left, frequencies, width, window, opened)
-        if opened is None:
-            continue
-        opened.index(len(idf))
-        sent = spark.sparkContext.broadcast(opened)
-        tables.append(scratch_dir(spark, "packed"))
-        any_window = before is not None and tokens > 0.98 * before
-        _pack_round(part, sent, any_window, tokens / left, frequencies, width, window, -(-tokens // shard_tokens)) \
-            .write.parquet(tables[-1])
-        sent.unpersist()
-        before = tokens
-        taken = spark.read.parquet(tables[-1]).where(F.col("window").isNotNull()) \
-            .groupBy("window").agg(F.sum(F.octet_length("ids")).alias("size")).toArrow()
-        opened.rooms[np.searchsorted(opened.numbers, taken["window"].to_numpy())] -= taken["size"].to_numpy() // int(width[-1])
-        kept = np.flatnonzero(opened.rooms)
-        opened = OpenWindows(opened.numbers[kept], opened.rooms[kept], [opened.queries[i] for i in kept]) if len(kept) else None
-    last = spark.sparkContext.broadcast(opened)
+    part = pieces.where(F.col("window").isNull())
+    tokens = part.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    shards = max(1, round(tokens / int(width[-1]) / shard_tokens))
     schema = "id {}, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
     schema = schema.format(docs.schema["id"].dataType.simpleString())
 
@@ -378,18 +201,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, separator: int = 1, windo
             return
         rows = pa.Table.from_batches(shard).sort_by([("key", "ascending"), ("id", "ascending"), ("ids", "ascending")]).combine_chunks()
         ids = [np.frombuffer(x, width) for x in rows["ids"].to_pylist()]
-        laid = list(fill_windows(ids, frequencies.value, window, last.value))
+        base = TaskContext.get().partitionId() << 33
+        laid = list(fill_windows(ids, frequencies.value, window))
         for a in range(0, len(laid), 20_000):
             piece, begin, end, sequence, offset = map(np.array, zip(*laid[a:a + 20_000]))
             taken = rows.take(pa.array(piece))
-            if last.value:
-                sequence = np.where(sequence < 0, last.value.numbers[np.minimum(-1 - sequence, len(last.value.numbers) - 1)] * 2, sequence * 2 + 1)
-            else:
-                sequence = sequence * 2 + 1
             yield pa.RecordBatch.from_arrays([
                 taken["id"].combine_chunks(), pa.array(taken["start"].to_numpy() + begin), pa.array(end - begin),
                 pa.array([ids[p][b:e].astype("<u4").tobytes() for p, b, e in zip(piece, begin, end)], pa.binary()),
-                taken["doc_tokens"].combine_chunks(), pa.array(sequence), pa.array(offset),
+                taken["doc_tokens"].combine_chunks(), pa.array((base + sequence) * 2 + 1), pa.array(offset),
             ], ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"])
 
     @F.arrow_udf("binary")
@@ -397,10 +217,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, separator: int = 1, windo
         return pa.array([np.frombuffer(x, width).astype("<u4").tobytes() for x in ids.to_pylist()], pa.binary())
 
     filled = part.select("id", "doc_tokens", "start", "ids", "key") \
-        .coalesce(1).mapInArrow(pack, schema)
-    whole = spark.read.parquet(*tables).where(F.col("window").isNotNull()).select(
-        "id", "start", (F.octet_length("ids") / int(width[-1])).cast("long").alias("length"), widen("ids").alias("token_ids"),
-        "doc_tokens", (F.col("window") * 2).alias("sequence_id"), "offset")
+        .repartitionByRange(shards, "key", "id", "start").mapInArrow(pack, schema)
+    whole = pieces.where(F.col("window").isNotNull()).select(
+        "id", "start", F.lit(window).cast("long").alias("length"), widen("ids").alias("token_ids"), "doc_tokens",
+        (F.col("window") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return whole.unionByName(filled).withColumnRenamed("id", id_column)
 
 

@@ -91,20 +91,28 @@ def test_packing_lays_every_id_once(docs, nothing, texts):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
-def test_pieces_of_any_batch_join_the_window_that_shares_rare_terms():
-    idf = np.array([0, .1, .1, 2, 1, 1, 1, 1, 1, 2.0])
-    opened = packing.OpenWindows(np.array([70, 20]), np.array([4, 8]), [np.array([3, 9]), np.array([5, 1])])
-    opened.index(len(idf))
-    for numbers, pieces, joined in (([1, 2], [[3, 9, 9], [5, 6]], [1, 0]), ([3, 4], [[1, 3], [7, 8]], [1, -1])):
-        found, _ = opened.best(np.array(numbers), [np.array(p) for p in pieces], idf, 3.0, False)
-        assert found.tolist() == joined
-
-
-def test_index_prefers_the_piece_that_shares_rare_terms():
-    pieces = [np.array(x) for x in ([1, 2, 3, 9], [1, 2, 4], [3, 9, 9], [5, 6])]
-    found = packing.ShardIndex(pieces, np.array([0, .1, .1, 2, 1, 1, 1, 1, 1, 2.0]))
-    found.unused[0] = 0  # a seed is taken before it asks
-    assert found.neighbours(found.queries[0]) == [2, 1]
+def test_index_returns_the_best_unused_pieces():
+    rng = np.random.default_rng(7)
+    pieces = [rng.choice(50, rng.integers(1, 40), p=np.arange(1, 51) / 1275) for _ in range(90)] + [np.array([3, 9, 9]), np.array([3, 9, 9])]
+    idf = np.linspace(2, .1, 50).astype(np.float32)
+    found = packing.ShardIndex(pieces, idf)
+    found.unused[:30] = 0
+    mean = np.mean([len(p) for p in pieces])
+    for seed in range(30):
+        def weight(piece, term):
+            n = np.sum(pieces[piece] == term)
+            return idf[term] * n * 2.2 / (n + 1.2 * (.25 + .75 * len(pieces[piece]) / mean))
+        asked = sorted(set(pieces[seed].tolist()), key=lambda t: -weight(seed, t))[:packing.QUERY_TERMS]
+        scores = {i: sum(weight(i, t) for t in asked) for i in range(30, len(pieces))}
+        best = sorted((s for s in scores.values() if s > 0), reverse=True)[:packing.NEIGHBOURS]
+        assert np.allclose([scores[i] for i in found.neighbours(seed)], best, atol=1e-4)
+
+
+def test_other_terms_ask_when_the_strongest_find_nothing():
+    rare = np.arange(packing.QUERY_TERMS)
+    found = packing.ShardIndex([np.append(rare, 90), np.array([90, 91]), np.array([91])], np.linspace(2, .1, 92).astype(np.float32))
+    found.unused[0] = 0
+    assert found.neighbours(0) == [1]
 
 
 @pytest.mark.parametrize("width", [2, 5])
