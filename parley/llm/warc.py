@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 
-SEGMENT_CHARS = 1_000_000
-CHUNK_CHARS = 65_536
+SEGMENT_CHARS = 2_048
+CHUNK_CHARS = 512
 MIN_REVISIT_BYTES = 100
 FILE_RECORDS = 2_000  # bounds the size of an archive file, which one task reads whole
 
@@ -37,20 +37,25 @@ _RECORDS = """uri string, record_id string, page_id string, record_type string,
 def _roles(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``pages`` with digest, size, and the page whose equal payload is stored instead.
 
-    Sizes and digests travel in a narrow table; the html itself is shuffled once.
+    Digests are compared in a narrow table. The html is shuffled once, by its own
+    page and digest, which serves the join and the numbering of repeated rows.
     """
     digest, size = F.sha2("html", 256), F.octet_length("html")
-    pages = pages.withColumns({"digest": digest, "size": size})
-    narrow = pages.where(F.col("size") >= min_bytes).select("digest", "page_id")
+    pages = pages.withColumns({"digest": digest, "size": size}) \
+        .withColumn("own", F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(":"), F.col("digest")))
+    narrow = pages.where(F.col("size") >= min_bytes).select("own", "digest", "page_id").distinct()
     first = narrow.groupBy("digest").agg(F.min("page_id").alias("origin"))
-    owners = narrow.distinct().join(first, "digest").withColumnsRenamed({"digest": "of", "page_id": "page"})
-    same = F.col("digest").eqNullSafe(F.col("of")) & F.col("page_id").eqNullSafe(F.col("page"))
-    copy = Window.partitionBy("page_id", "digest").orderBy("url")
-    return pages.join(owners, same, "left").drop("of", "page") \
-        .withColumn("copy", F.row_number().over(copy)) \
+    owners = narrow.join(first, "digest").select("own", "origin")
+    copy = Window.partitionBy("own").orderBy("url")
+    return pages.join(owners, "own", "left").withColumn("copy", F.row_number().over(copy)).drop("own") \
         .withColumn("is_revisit", F.expr("origin IS NOT NULL AND (NOT page_id <=> origin OR copy > 1)"))
 
 
+def _cut(text: str | F.Column, chars: int) -> F.Column:
+    """``text`` in pieces of ``chars`` characters, in one pass over it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chars}}}"), F.lit(0))
+
+
 def _record(record_type: str, fields: dict[str, F.Column], block: F.Column) -> F.Column:
     """One record as text, without its last line end. Null header values leave their line out."""
     lines = [F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))).otherwise("")
@@ -88,18 +93,18 @@ def write_archives(pages: DataFrame, path: str, *, min_revisit_bytes: int = MIN_
         "Content-Type": F.lit("application/http;msgtype=response"),
     }, F.concat(F.lit(_HEAD + "Content-Length: "), F.col("size").cast("string"), F.lit("\r\n\r\n")))
 
-    chunks = F.expr(f"""array_join(transform(sequence(1, greatest(length(html), 1), {chunk_chars}),
-        i -> concat(lower(hex(octet_length(substring(html, i, {chunk_chars})))), '\r\n',
-                    substring(html, i, {chunk_chars}), '\r\n')), '')""")
+    chunks = F.array_join(F.transform(_cut("html", chunk_chars), lambda chunk: F.concat(
+        F.lower(F.hex(F.octet_length(chunk))), F.lit("\r\n"), chunk, F.lit("\r\n"))), "")
     body = F.when(F.length("html") > 0, F.concat(chunks, F.lit("0\r\n\r\n"))).otherwise("0\r\n\r\n")
     whole = F.concat(F.lit(_HEAD + "Transfer-Encoding: chunked\r\n\r\n"), body)
     # Revisits stay in the same pass over the shuffled pages, as one part without a body.
     segments = pages.withColumn("whole", F.when(~F.col("is_revisit"), whole).otherwise("")) \
         .withColumn("total", F.octet_length("whole")) \
-        .withColumn("parts", F.ceil(F.greatest(F.length("whole"), F.lit(1)) / segment_chars).cast("int")) \
-        .withColumn("part", F.explode(F.sequence(F.lit(1), F.col("parts")))) \
-        .withColumn("block", F.when(F.col("parts") == 1, F.col("whole")).otherwise(
-            F.expr(f"substring(whole, (part - 1) * {segment_chars} + 1, {segment_chars})")))
+        .withColumn("blocks", F.when(F.col("is_revisit"), F.array(F.lit(""))).otherwise(_cut("whole", segment_chars))) \
+        .withColumn("parts", F.size("blocks")) \
+        .select("page_id", "url", "digest", "size", "origin", "copy", "is_revisit", "total", "parts",
+                F.posexplode("blocks").alias("place", "block")) \
+        .withColumn("part", F.col("place") + 1)
     split = F.col("parts") > 1
     response = _record("response", common | {
         "Content-Type": F.lit("application/http;msgtype=response"), "WARC-Segment-Number": F.when(split, F.col("part")),
@@ -188,8 +193,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     row = [headers.get(n) for n in names]
                     if kind == "continuation":
                         row[1] = headers["warc-segment-origin-id"]
-                    rows.append(row + [int(headers.get("warc-segment-number", 0)),
-                                       int(headers.get("warc-segment-total-length", -1)), block])
+                    segment = int(headers.get("warc-segment-number", 0))
+                    # Segments are shuffled, so they travel compressed.
+                    rows.append(row + [segment, int(headers.get("warc-segment-total-length", -1)),
+                                       zlib.compress(block, 1) if segment else block])
                     held += len(block)
                     if held > 16_000_000:
                         yield batch_of(rows)
@@ -200,6 +207,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     records = files.mapInArrow(parse, _RECORDS)
 
+    @F.arrow_udf("binary")
+    def join_segments(parts: pa.Array, totals: pa.Array) -> pa.Array:
+        found = []
+        for segments, total in zip(parts.to_pylist(), totals.to_pylist()):
+            block = b"".join(zlib.decompress(s["block"]) for s in segments)
+            complete = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and len(block) == total
+            found.append(block if complete else None)
+        return pa.array(found, pa.binary())
+
     @F.arrow_udf("struct<payload_bytes:long,payload_digest:string,payload:binary>")
     def payload(blocks: pa.Array, types: pa.Array, digests: pa.Array) -> pa.Array:
         found = []
@@ -219,9 +235,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("segment", "block")))
     joined = records.where("segment > 0").groupBy("record_id").agg(
         *[F.max(c).alias(c) for c in ("uri", "page_id", "payload_digest", "total_length")], parts.alias("parts")) \
-        .withColumn("joined", F.expr("aggregate(parts, CAST('' AS BINARY), (all, p) -> concat(all, p.block))")) \
-        .withColumn("block", F.expr("""CASE WHEN octet_length(joined) = total_length
-            AND transform(parts, p -> p.segment) = sequence(1, size(parts)) THEN joined END""")) \
+        .withColumn("block", join_segments("parts", "total_length")) \
         .select("uri", "record_id", "page_id", F.lit("response").alias("record_type"),
                 F.lit(None).cast("string").alias("refers_to"), "payload_digest", "block")
     whole = single.unionByName(joined).withColumn("read", payload("block", "record_type", "payload_digest"))
