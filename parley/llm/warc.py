@@ -6,9 +6,9 @@ than a segment goes on in continuation records. Records are text, so Spark's
 text writer lays them out, compressed, in the shared folder.
 
 Reading: each task parses whole archive files record by record. Continuation
-records are grouped by the identifier of their origin, ordered by segment
-number and checked against the stated total length before the HTTP head and
-the chunk framing are taken off.
+records are grouped by the identifier of their origin, within a file and then
+across files, ordered by segment number and checked against the stated total
+length before the HTTP head and the chunk framing are taken off.
 """
 
 from __future__ import annotations
@@ -145,6 +145,13 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         place = end + 4 + size
 
 
+def assemble(segments: list[tuple[int, bytes]], total: int) -> bytes | None:
+    """The blocks in order of their segment numbers; None unless all are there and have ``total`` bytes together."""
+    segments = sorted(segments, key=lambda s: s[0])
+    block = b"".join(block for _, block in segments)
+    return block if [n for n, _ in segments] == list(range(1, len(segments) + 1)) and len(block) == total else None
+
+
 def _unframed(block: bytes) -> bytes | None:
     """The HTTP payload of a response block; None if its framing is damaged."""
     head, _, body = block.partition(b"\r\n\r\n")
@@ -172,7 +179,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload`` is null for a revisit, whose size and digest are those its record
     states, and for a response whose segments are missing, disagree with the
     total length, or are badly framed. The digest of a response is computed from
-    its payload. An unsegmented record needs no shuffle.
+    its payload. Segments that lie in one file are joined there; only those of
+    records that go on in another file are shuffled.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,22 +193,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in batches:
             for file in batch["content"]:
-                rows, held = [], 0
+                rows, held, open_ = [], 0, {}
                 for headers, block in parse_records(_inflated(file.as_py())):
                     kind = headers.get("warc-type")
                     if kind not in ("response", "revisit", "continuation"):
                         continue
-                    row = [headers.get(n) for n in names]
-                    if kind == "continuation":
-                        row[1] = headers["warc-segment-origin-id"]
-                    segment = int(headers.get("warc-segment-number", 0))
-                    # Segments are shuffled, so they travel compressed.
-                    rows.append(row + [segment, int(headers.get("warc-segment-total-length", -1)),
-                                       zlib.compress(block, 1) if segment else block])
+                    segment, total = int(headers.get("warc-segment-number", 0)), int(headers.get("warc-segment-total-length", -1))
+                    row = [headers.get(n) for n in names] + [segment, total, block]
+                    if segment:
+                        row[1] = headers.get("warc-segment-origin-id", row[1])
+                        parts = open_.setdefault(row[1], [])
+                        parts.append(row)
+                        block = assemble([(r[6], r[8]) for r in parts], total) if total >= 0 else None
+                        if block is None:
+                            continue
+                        row = [*open_.pop(row[1])[0][:6], 0, -1, block]
+                    rows.append(row)
                     held += len(block)
                     if held > 16_000_000:
                         yield batch_of(rows)
                         rows, held = [], 0
+                # What other files continue is shuffled, so it travels compressed.
+                rows += [[*r[:8], zlib.compress(r[8], 1)] for parts in open_.values() for r in parts]
                 if rows:
                     yield batch_of(rows)
 
@@ -211,9 +225,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def join_segments(parts: pa.Array, totals: pa.Array) -> pa.Array:
         found = []
         for segments, total in zip(parts.to_pylist(), totals.to_pylist()):
-            block = b"".join(zlib.decompress(s["block"]) for s in segments)
-            complete = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and len(block) == total
-            found.append(block if complete else None)
+            found.append(assemble([(s["segment"], zlib.decompress(s["block"])) for s in segments], total))
         return pa.array(found, pa.binary())
 
     @F.arrow_udf("struct<payload_bytes:long,payload_digest:string,payload:binary>")
@@ -232,7 +244,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             ["payload_bytes", "payload_digest", "payload"])
 
     single = records.where("segment = 0").drop("segment", "total_length")
-    parts = F.array_sort(F.collect_list(F.struct("segment", "block")))
+    parts = F.collect_list(F.struct("segment", "block"))
     joined = records.where("segment > 0").groupBy("record_id").agg(
         *[F.max(c).alias(c) for c in ("uri", "page_id", "payload_digest", "total_length")], parts.alias("parts")) \
         .withColumn("block", join_segments("parts", "total_length")) \

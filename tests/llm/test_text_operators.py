@@ -172,6 +172,20 @@ def test_archives_give_back_every_page(spark):
     assert all(r.payload is not None for r in rows if r.record_type == "response")
 
 
+def test_segments_join_across_files_and_in_any_order(spark, monkeypatch):
+    html = "".join(random.Random(3).choices("abcé漢\n", k=9_000))
+    monkeypatch.setattr(warc, "FILE_RECORDS", 7)
+    path = warc.scratch_dir(spark, "pages")
+    warc.write_archives(spark.createDataFrame([(1, "u", html), (2, "v", html[1:])], "page_id long, url string, html string"),
+                        path, segment_chars=100, chunk_chars=64)
+    assert {(r.page_id, bytes(r.payload).decode()) for r in warc.read_archives(spark, path).collect()} == {(1, html), (2, html[1:])}
+    assert warc.assemble([(2, b"b"), (1, b"a")], 2) == b"ab"
+    assert warc.assemble([(1, b"a"), (3, b"b")], 2) is None and warc.assemble([(1, b"a")], 2) is None
+    empty = warc.scratch_dir(spark, "pages")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_flow_fills_quotas_with_fresh_words_first():
     assert mixing.route({("a",): 100, ("a", "b"): 50, ("b",): 10}, {"a": 120, "b": 40}) == {("a",): 100, ("a", "b"): 50, ("b",): 10}
     assert mixing.route({("a",): 100}, {"a": 1_000}) == {("a",): 300}
