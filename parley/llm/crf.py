@@ -29,15 +29,16 @@ _EDGES = ".,:;!?()[]"
 
 
 def marks_of(word: str) -> str:
-    return word[:64].translate(_MARKS)
+    """The kinds of all characters of a word; letter runs count as one letter."""
+    return _LETTER_RUN.sub(lambda m: m[1] or m[2], word.translate(_MARKS))
 
 
 def features(marks: str, cue: str | None) -> list[str]:
     """The shape of a word, its outline without repetition, its digits, and its cue word.
 
-    In a shape, letter runs count as one letter and over four digits as 9+.
+    In a shape, over four digits count as 9+.
     """
-    shape = _DIGIT_RUN.sub("9+", _LETTER_RUN.sub(lambda m: m[1] or m[2], marks))
+    shape = _DIGIT_RUN.sub("9+", marks)
     digits = marks.count("9")
     found = [f"shape={shape}", f"outline={_ANY_RUN.sub(r'\1', shape.replace('9+', '9'))}",
              f"digits={min(digits, 8) if digits < 13 else 13}"]

@@ -23,8 +23,8 @@ def measure(docs: DataFrame, text: Column, *keep: Column) -> DataFrame:
     """``keep`` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
     n_repeat_words counts the words that lie in a three-word window occurring at
-    least twice. Each window is one long: its hash, with the window's position in
-    the low bits. After sorting, equal windows are neighbours.
+    least twice. Windows are sorted by their hash, with their position beside it,
+    so that equal ones are neighbours.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), has_word)
@@ -37,18 +37,17 @@ def measure(docs: DataFrame, text: Column, *keep: Column) -> DataFrame:
         *names, "n_symbols", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("shiftleft(1L, length(bin(size(words))))").alias("span"),
         F.expr("""CASE WHEN size(words) > 3 THEN sort_array(transform(sequence(0, size(words) - 3), i ->
-            (xxhash64(words[i], words[i + 1], words[i + 2]) & -shiftleft(1L, length(bin(size(words))))) | i))
-            ELSE CAST(array() AS array<bigint>) END""").alias("windows"))
-    same = "((windows[i] ^ windows[{}]) BETWEEN 0 AND span - 1)"
-    rows = rows.withColumn("twice", F.expr(f"""sort_array(filter(transform(windows, (w, i) ->
-        CASE WHEN (i > 0 AND {same.format('i - 1')}) OR (i < size(windows) - 1 AND {same.format('i + 1')})
-        THEN w & (span - 1) END), p -> p IS NOT NULL))"""))
+            struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place)))
+            ELSE CAST(array() AS array<struct<hash:bigint,place:int>>) END""").alias("windows"))
+    rows = rows.withColumn("twice", F.expr("""sort_array(filter(transform(windows, (w, i) ->
+        CASE WHEN (i > 0 AND w.hash = windows[greatest(i - 1, 0)].hash)
+            OR (i < size(windows) - 1 AND w.hash = windows[least(i + 1, size(windows) - 1)].hash)
+        THEN w.place END), p -> p IS NOT NULL))"""))
     return rows.select(
         *names, "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.expr("""CASE WHEN size(twice) = 0 THEN 0L ELSE 3L + aggregate(transform(twice, (p, i) ->
-            CASE WHEN i > 0 THEN least(3L, p - twice[i - 1]) ELSE 0L END), 0L, (n, x) -> n + x) END""").alias("n_repeat_words"))
+            CASE WHEN i > 0 THEN least(3L, CAST(p - twice[i - 1] AS BIGINT)) ELSE 0L END), 0L, (n, x) -> n + x) END""").alias("n_repeat_words"))
 
 
 def host_verdicts(measured: DataFrame, max_failure: float) -> DataFrame:

@@ -23,6 +23,7 @@ from parley.llm import (
     token_counts,
     warc,
 )
+from parley.llm.crf import features, marks_of
 from parley.llm.tokens import ByteTokens, load_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -246,6 +247,11 @@ def test_patterns_and_tagger_find_personal_data(spark):
     assert rows[0].p.masked == "Mail [email] or call [phone]."
 
 
+def test_tagger_reads_long_words_to_their_end():
+    # Made-up words: only their last characters differ.
+    assert features(marks_of("a-b" * 40 + "12"), None) != features(marks_of("a-b" * 40 + ".x"), None)
+
+
 def test_compression_tells_junk_from_prose(spark):
     rnd = random.Random(2)
     words = ["".join(rnd.choices("abcdefghij", k=rnd.randint(2, 6))) for _ in range(300)]
