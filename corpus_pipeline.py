@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.compression_quality import fit_quality, held_out, quality_score
@@ -18,7 +18,7 @@ from parley.llm.minmax_dedup import near_duplicates
 from parley.llm.mixing import mix_documents
 from parley.llm.packing import packed_pieces
 from parley.llm.pii import personal_data
-from parley.session import scratch_dir
+from parley.session import scratch_dir, stored
 
 MIN_QUALITY = 0.3
 
@@ -32,11 +32,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(groups, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    # Rows that repeat an id are one document, too; rows without an id are told apart by text.
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("doc_id")
-    return kept.withColumn("copy_number", F.row_number().over(same)).where("copy_number = 1").select(docs.columns)
+    # Ids may be missing or repeat, so each row gets a number of its own, written once.
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    kept = near_duplicates(numbered, id_column="_row").where("kept").select("_row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
