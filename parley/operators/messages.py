@@ -18,7 +18,9 @@ Three searches exist and deliberately differ (see each docstring):
 Keyword matching is distributed as follows: requests are expanded to the
 channels they may read, the distinct (channel, pattern) pairs are matched
 against the messages once (so a thousand users searching the same word in the
-same busy channel scan it once), and hits are joined back to the requests.
+same busy channel scan it once), and hits are joined back to the requests. With a
+substring index (:mod:`parley.operators.substrings`) only messages that hold all
+three-character pieces of the keyword are read and compared.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from ..functions.text import (
     utc_label,
 )
 from ..sources.tables import Tables
+from .substrings import SubstringIndex, candidate_messages
 
 DIRECT_FALLBACK_LABEL = "Direct Message"
 
@@ -110,18 +113,29 @@ def _search_requests(requests: DataFrame) -> DataFrame:
             .where(F.col("_pattern").isNotNull()))
 
 
-def _match(access: DataFrame, messages: DataFrame) -> DataFrame:
+def _match(access: DataFrame, messages: DataFrame, index: SubstringIndex | None = None) -> DataFrame:
     """Join (request, channel) access rows to the messages matching each keyword.
 
     The distinct (channel, pattern) pairs are matched once, then hits are joined
-    back to every request that shares them. Message copies collapse here.
+    back to every request that shares them. Message copies collapse here. With
+    an ``index``, patterns that have a three-character piece are looked up in it;
+    only the others scan the index's messages.
     """
     pairs = access.select("channel_id", "_pattern", "_literal").distinct() \
         .withColumn("_anchor", pattern_anchor("_pattern"))
-    msgs = messages.select("message_id", "channel_id", "sender_id", "body", "posted_at")
-    hits = (msgs.join(pairs, "channel_id")
-            .where(body_matches("body", "_pattern", "_literal", "_anchor"))
-            .dropDuplicates(["channel_id", "_pattern", "message_id"]))
+    columns = ["message_id", "channel_id", "sender_id", "body", "posted_at"]
+    matches = body_matches("body", "_pattern", "_literal", "_anchor")
+    if index is None:
+        hits = messages.select(columns).join(pairs, "channel_id").where(matches) \
+            .dropDuplicates(["channel_id", "_pattern", "message_id"])
+    else:
+        pairs = pin(pairs)
+        in_index = F.length("_anchor") >= 3
+        found = candidate_messages(index, pairs.where(in_index).select("_pattern").distinct())
+        hits = found.select("_pattern", *columns).join(pairs.where(in_index), ["channel_id", "_pattern"]).where(matches)
+        short = pairs.where(~in_index)
+        if not short.isEmpty():
+            hits = hits.unionByName(index.messages.select(columns).join(short, "channel_id").where(matches))
     return access.join(hits.drop("_literal", "_anchor"), ["channel_id", "_pattern"])
 
 
@@ -143,17 +157,18 @@ def member_visible_channels(t: Tables, viewers: DataFrame) -> DataFrame:
             .join(ws, "workspace_id"))
 
 
-def search_member_messages(t: Tables, requests: DataFrame) -> DataFrame:
+def search_member_messages(t: Tables, requests: DataFrame, index: SubstringIndex | None = None) -> DataFrame:
     """Substring search across all of each requester's workspaces.
 
     ``requests`` has (request_id, user_id, keyword). A message is visible when
     the user is a member of its channel and of that channel's workspace, for
     any channel type. Messages of deleted or unknown senders are kept with a
     NULL ``posted_by``. ``seq`` orders hits oldest first within the request.
+    With an ``index`` the messages are those it was written from.
     """
     req = _search_requests(requests.select("request_id", "user_id", "keyword"))
     access = member_visible_channels(t, req)
-    hits = _match(access, t.messages)
+    hits = _match(access, t.messages, index)
     hits = pin(with_sender_name(hits, t, name="posted_by"))  # numbered and returned from one copy
     out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_name", "workspace_name",
@@ -214,23 +229,23 @@ def workspace_search_access(t: Tables, requests: DataFrame) -> DataFrame:
     return access.withColumn("channel_name", label).drop("partner_name", "stored_name")
 
 
-def workspace_search_hits(t: Tables, requests: DataFrame) -> DataFrame:
+def workspace_search_hits(t: Tables, requests: DataFrame, index: SubstringIndex | None = None) -> DataFrame:
     """Unnumbered hits of the in-workspace search (see ``search_workspace_messages``)."""
     req = _search_requests(requests.select("request_id", "workspace_id", "user_id", "keyword"))
     access = workspace_search_access(t, req)
-    hits = _match(access, t.messages)
+    hits = _match(access, t.messages, index)
     return with_sender_name(hits, t, require_sender=True)
 
 
-def search_workspace_messages(t: Tables, requests: DataFrame) -> DataFrame:
+def search_workspace_messages(t: Tables, requests: DataFrame, index: SubstringIndex | None = None) -> DataFrame:
     """Substring search inside one workspace per request, newest first.
 
     ``requests`` has (request_id, workspace_id, user_id, keyword). Requesters who
     are not members of the workspace get nothing. Messages whose sender is NULL
     or unknown are dropped. ``seq`` runs by posted_at descending, then
-    message_id.
+    message_id. With an ``index`` the messages are those it was written from.
     """
-    hits = pin(workspace_search_hits(t, requests))  # numbered and returned from one copy
+    hits = pin(workspace_search_hits(t, requests, index))  # numbered and returned from one copy
     out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], descending=("posted_at",),
                           key_cols=["request_id", "message_id"])
     return out.select("request_id", "message_id", "channel_id", "sender_id", "body", "posted_at",

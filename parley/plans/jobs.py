@@ -21,6 +21,7 @@ from ..operators import integrity as C
 from ..operators import invitations as I
 from ..operators import messages as M
 from ..operators import stewardship as S
+from ..operators import substrings as G
 from ..schema import ALL_TABLES, CHAT_TABLES
 from ..session import scratch_dir, stored
 from ..sources.tables import Tables, read_tables, table_row_counts, write_tables
@@ -91,6 +92,19 @@ def search_workspace_messages(spark: SparkSession, root: str) -> DataFrame:
     return M.search_workspace_messages(t, _workspace_searches(t))
 
 
+def build_substring_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the index that substring searches look keywords up in; return how often each piece occurs."""
+    index = G.write_substring_index(_t(spark, root).messages, scratch_dir(spark, "substrings"))
+    return index.pieces.groupBy("piece").agg(F.sum(F.bit_count("mask")).alias("n_messages"))
+
+
+def search_indexed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Write the substring index, then serve every in-workspace keyword search from it."""
+    t = _t(spark, root)
+    index = G.write_substring_index(t.messages, scratch_dir(spark, "substrings"))
+    return M.search_workspace_messages(t, _workspace_searches(t), index)
+
+
 def search_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hit count per authorised in-workspace search request."""
     t = _t(spark, root)

@@ -137,7 +137,7 @@ def stream_term_postings(spark: SparkSession, root: str, out: str, checkpoint: s
     repeated copies of a message add nothing."""
     msgs = stream_table(spark, root, "messages").select("message_id", "channel_id", "body") \
         .dropDuplicates(["message_id"])
-    return to_files(X.term_postings(msgs, distinct=True), out, checkpoint, once)
+    return to_files(X.postings_of_distinct(msgs), out, checkpoint, once)
 
 
 SIDEBAR_SCHEMA = ("workspace_id string, user_id string, section string, item_id string, "
