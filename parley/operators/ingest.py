@@ -445,13 +445,12 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
     pair = (rows.where(live & ~is_self)
             .withColumn("_lo", F.least("actor_id", "target_id"))
             .withColumn("_hi", F.greatest("actor_id", "target_id")))
-    pair = _first_passing(pair, ["workspace_id", "_lo", "_hi"], F.lit(True))
+    pair = _first_passing(pair, ["workspace_id", "_lo", "_hi"], _has("_ut"))
     pair = pair.withColumn("_new", new_id(F.lit("channels"), F.lit(batch_id), F.col("_first")))
-    both_exist = _has("_ua") & _has("_ut")
     pair = pair.withColumn(
         "_pair_outcome",
-        F.when(~both_exist, F.lit("unknown_reference"))
-        .when(F.col("request_id") == F.col("_first"), F.lit("created")).otherwise(F.lit("found")))
+        F.when(F.col("request_id") == F.col("_first"), F.lit("created"))
+        .when(F.col("request_id") > F.col("_first"), F.lit("found")).otherwise(F.lit("unknown_reference")))
     created_pairs = pair.where(F.col("_pair_outcome") == "created")
     # Self-requests without an existing channel see pair channels created before them.
     events = created_pairs.select(

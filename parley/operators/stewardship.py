@@ -3,18 +3,20 @@ copies of personal data and text that predates the current write rules."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import java_trim, normalize_channel_name, normalize_email
+from ..functions.time import instant
 from ..sources.tables import Tables
 
 ACTIVE_DAYS = 28  # length of the running count of people posting
 
 
-def utc_day(moment: str) -> F.Column:
+def utc_day(moment: F.Column | str) -> F.Column:
     """The UTC date of an instant, whatever the session's time zone."""
     days = F.floor(F.unix_seconds(moment) / 86400).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
@@ -64,6 +66,37 @@ def workspace_activity(t: Tables) -> DataFrame:
                 "n_new_members", "n_new_channels", "n_invitations")
 
 
+def _monday(moment: F.Column | str) -> F.Column:
+    """The Monday on or before the UTC date of an instant."""
+    day = utc_day(moment)
+    return F.date_sub(day, F.weekday(day))
+
+
+def member_retention(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Per workspace and joining week, how many of those who joined posted in each week up to ``as_of``.
+
+    ``n_active`` counts members of the cohort who sent a message in that week to
+    any channel of the workspace, by its posting time; weeks without any have 0.
+    Weeks are UTC and begin on Monday. A person's posts of a week are one row
+    before they meet the memberships.
+    """
+    joined = t.workspace_memberships.join(t.workspaces.select("workspace_id"), "workspace_id", "left_semi") \
+        .groupBy("workspace_id", "user_id").agg(F.min("joined_at").alias("joined_at")) \
+        .select("workspace_id", "user_id", _monday("joined_at").alias("cohort_week"))
+    home = t.channels.select("channel_id", "workspace_id").distinct()
+    active = t.messages.select("channel_id", F.col("sender_id").alias("user_id"), _monday("posted_at").alias("week")).distinct() \
+        .join(home, "channel_id").select("workspace_id", "user_id", "week").distinct()
+    posted = joined.join(active, ["workspace_id", "user_id"]).groupBy("workspace_id", "cohort_week", "week") \
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    last = _monday(instant(as_of))
+    weeks = joined.groupBy("workspace_id", "cohort_week").agg(F.count(F.lit(1)).alias("n_joined")) \
+        .where(F.col("cohort_week") <= last) \
+        .withColumn("week", F.explode(F.sequence("cohort_week", last, F.expr("INTERVAL 7 DAYS"))))
+    return weeks.join(posted, ["workspace_id", "cohort_week", "week"], "left").select(
+        "workspace_id", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"), "n_joined",
+        F.coalesce("n_active", F.lit(0)).alias("n_active"))
+
+
 def audit_access_breaches(t: Tables) -> DataFrame:
     """Stored rows that membership should have kept out, one row per row and rule broken.
 

@@ -81,3 +81,27 @@ SELECT 'channels', channel_id, 'name', name, new_value,
             THEN 'name_taken' ELSE 'changed' END
 FROM n
 """
+
+MEMBER_RETENTION = """
+WITH j AS (SELECT workspace_id, user_id, CAST(date_trunc('week', joined_at) AS DATE) AS cohort_week
+           FROM workspace_memberships WHERE workspace_id IN (SELECT workspace_id FROM workspaces)),
+a AS (SELECT DISTINCT c.workspace_id, m.sender_id AS user_id, CAST(date_trunc('week', m.posted_at) AS DATE) AS week
+      FROM messages m JOIN channels c USING (channel_id)),
+n AS (SELECT workspace_id, cohort_week, count(*) AS n_joined FROM j GROUP BY ALL),
+w AS (SELECT *, CAST(unnest(generate_series(0, date_diff('day', cohort_week, DATE '2026-06-29') // 7)) AS INTEGER) AS week_no FROM n),
+p AS (SELECT workspace_id, cohort_week, date_diff('day', cohort_week, week) // 7 AS week_no, count(*) AS n
+      FROM j JOIN a USING (workspace_id, user_id) GROUP BY ALL)
+SELECT workspace_id, cohort_week, week_no, n_joined, coalesce(n, 0) AS n_active
+FROM w LEFT JOIN p USING (workspace_id, cohort_week, week_no)
+"""
+
+EXPORT_WORKSPACE_ARCHIVES = """
+SELECT workspace_id, 'members' AS section, NULL AS channel_id, NULL AS day,
+       (SELECT count(*) FROM workspace_memberships m WHERE m.workspace_id = w.workspace_id) AS n_rows FROM workspaces w
+UNION ALL
+SELECT workspace_id, 'channels', NULL, NULL,
+       (SELECT count(DISTINCT channel_id) FROM channels c WHERE c.workspace_id = w.workspace_id) FROM workspaces w
+UNION ALL
+SELECT workspace_id, 'messages', channel_id, CAST(posted_at AS DATE), count(DISTINCT message_id)
+FROM messages JOIN channels USING (channel_id) JOIN workspaces USING (workspace_id) GROUP BY ALL
+"""

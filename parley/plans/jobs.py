@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import access as A
+from ..operators import archives as V
 from ..operators import fulltext as X
 from ..operators import ingest as W
 from ..operators import integrity as C
@@ -552,6 +553,16 @@ def audit_access_breaches(spark: SparkSession, root: str) -> DataFrame:
     return S.audit_access_breaches(_t(spark, root))
 
 
+def member_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many members of each joining week still post in every week after, by workspace."""
+    return S.member_retention(_t(spark, root), AS_OF)
+
+
+def export_workspace_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write every workspace's members, channels and messages to a folder of its own; return the manifest."""
+    return stored(V.write_workspace_archives(_t(spark, root), scratch_dir(spark, "archives")), "archive-manifest")
+
+
 def export_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Write all that the tables hold about each user, sorted by user; return its index."""
     out = scratch_dir(spark, "personal-data")

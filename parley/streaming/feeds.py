@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ from ..functions.time import instant
 from ..operators import fulltext as X
 from ..operators import ingest as W
 from ..operators.access import direct_conversations, joined_private_channels, public_channels
+from ..operators.changes import table_changes
 from ..operators.invitations import pending_channel_invitations
-from ..schema import SCHEMAS
+from ..schema import PRIMARY_KEYS, SCHEMAS
 from ..sources.tables import Tables, table_path
 
 POST_STREAM_BATCH = "post-stream"
@@ -152,7 +154,8 @@ def affected_sidebars(t: Tables, changes: DataFrame) -> DataFrame:
     member, channel, channel membership or channel invitation. The user named by
     a change is affected. So are all members of a direct channel that someone
     joins, whose partner list changes, and everyone already in or invited to a
-    channel whose own row arrives after theirs.
+    channel whose own row arrives after theirs. Changes of source 'sidebar' name
+    a sidebar outright (see ``write_sidebar_removals``).
     """
     homes = t.channels.select("channel_id", F.col("workspace_id").alias("_home"), "type")
     c = changes.join(homes, "channel_id", "left").withColumn("workspace_id", F.coalesce("workspace_id", "_home"))
@@ -164,7 +167,8 @@ def affected_sidebars(t: Tables, changes: DataFrame) -> DataFrame:
         t.channel_invitations.select("channel_id", F.col("invitee_id").alias("user_id")))
     peers = watched.select("channel_id", "workspace_id").distinct().join(people, "channel_id") \
         .select("workspace_id", "user_id")
-    shared = c.where(new_channel & (F.col("type") == "public")) \
+    outright = (F.col("source") == "sidebar") & F.col("user_id").isNull()
+    shared = c.where((new_channel & (F.col("type") == "public")) | outright) \
         .select("workspace_id", F.lit(None).cast("string").alias("user_id"))
     return named.unionByName(peers).unionByName(shared).where(F.col("workspace_id").isNotNull()).distinct()
 
@@ -199,8 +203,37 @@ def sidebar_rows(t: Tables, keys: DataFrame) -> DataFrame:
             .unionByName(section(heads, "sidebar", "_none", "_none", None)))
 
 
-def change_stream(spark: SparkSession, root: str) -> DataFrame:
-    """New workspace members, channels, channel memberships and channel invitations as one stream."""
+_WATCHED = {  # table -> (source of its changes, column of the user they concern)
+    "workspace_memberships": ("workspace_member", "user_id"), "channels": ("channel", "creator_id"),
+    "channel_memberships": ("membership", "user_id"), "channel_invitations": ("invitation", "invitee_id"),
+}
+_CHANGES = "source string, workspace_id string, channel_id string, user_id string"
+
+
+def write_sidebar_removals(earlier: Tables, later: Tables, folder: str) -> None:
+    """Append to ``folder`` the sidebars that lose or change an entry between two snapshots.
+
+    Streams of tables see new rows only. This job compares the snapshots, finds
+    whose sidebars held the deleted and changed rows by the earlier one, and names
+    them; ``live_sidebar`` reads the folder and recomputes them. Running it for
+    equal snapshots starts an empty folder.
+    """
+    gone = []
+    for name, (source, user) in _WATCHED.items():
+        keys = list(PRIMARY_KEYS[name])
+        changed = table_changes(earlier[name], later[name], name).where("change != 'added'").select(keys)
+        rows = earlier[name].join(changed, keys, "left_semi")
+        gone.append(rows.select(F.lit(source).alias("source"), *[
+            (F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in ("workspace_id", "channel_id")],
+            F.col(user).alias("user_id")))
+    affected_sidebars(earlier, reduce(DataFrame.unionByName, gone)).select(
+        F.lit("sidebar").alias("source"), "workspace_id", F.lit(None).cast("string").alias("channel_id"), "user_id") \
+        .write.mode("append").parquet(folder)
+
+
+def change_stream(spark: SparkSession, root: str, removals: str | None = None) -> DataFrame:
+    """New workspace members, channels, channel memberships and channel invitations as one
+    stream, with the sidebars named in the folder ``removals``."""
     none = F.lit(None).cast("string")
 
     def changes(table: str, source: str, workspace, channel, user: str) -> DataFrame:
@@ -209,10 +242,11 @@ def change_stream(spark: SparkSession, root: str) -> DataFrame:
             F.col(user).alias("user_id"))
 
     channel = F.col("channel_id")
-    return (changes("workspace_memberships", "workspace_member", F.col("workspace_id"), none, "user_id")
-            .unionByName(changes("channels", "channel", F.col("workspace_id"), channel, "creator_id"))
-            .unionByName(changes("channel_memberships", "membership", none, channel, "user_id"))
-            .unionByName(changes("channel_invitations", "invitation", none, channel, "invitee_id")))
+    added = (changes("workspace_memberships", "workspace_member", F.col("workspace_id"), none, "user_id")
+             .unionByName(changes("channels", "channel", F.col("workspace_id"), channel, "creator_id"))
+             .unionByName(changes("channel_memberships", "membership", none, channel, "user_id"))
+             .unionByName(changes("channel_invitations", "invitation", none, channel, "invitee_id")))
+    return added if removals is None else added.unionByName(spark.readStream.schema(_CHANGES).parquet(removals))
 
 
 def sidebar_writer(spark: SparkSession, root: str, out: str) -> Callable[[DataFrame, int], None]:
@@ -236,11 +270,12 @@ def sidebar_writer(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
 
 
 def live_sidebar(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True,
-                 interval: str = "2 seconds"):
+                 interval: str = "2 seconds", removals: str | None = None):
     """Recompute the sidebars each batch of changes touches and write them anew;
     readers take the latest of each. Tables are re-read in every batch, so the
-    sidebars reflect all changes."""
-    writer = change_stream(spark, root).writeStream.foreachBatch(sidebar_writer(spark, root, out)) \
+    sidebars reflect all changes. Deleted rows take effect through ``removals``,
+    the folder that ``write_sidebar_removals`` appends to."""
+    writer = change_stream(spark, root, removals).writeStream.foreachBatch(sidebar_writer(spark, root, out)) \
         .option("checkpointLocation", checkpoint)
     query = _start(writer, once, interval).start()
     if once:

@@ -256,7 +256,7 @@ def get_or_create_direct_channels(w: World, batch: str):
         if cands:
             best = min(cands, key=lambda c: (c["created_at"].replace(tzinfo=None), c["channel_id"]))
             cid, outcome = best["channel_id"], "found"
-        elif a not in w.users or b not in w.users:
+        elif b not in w.users:
             out.append((r["request_id"], "unknown_reference", None, None))
             continue
         else:

@@ -14,6 +14,8 @@ CASES = [
     ("audit_access_breaches", Q.AUDIT_ACCESS_BREACHES),
     ("export_personal_data", Q.EXPORT_PERSONAL_DATA),
     ("normalise_stored_text", Q.NORMALISE_STORED_TEXT),
+    ("member_retention", Q.MEMBER_RETENTION),
+    ("export_workspace_archives", Q.EXPORT_WORKSPACE_ARCHIVES),
 ]
 
 
