@@ -293,7 +293,7 @@ def read_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Copy the nine chat tables to a fresh folder as a full refresh."""
-    return write_tables(_t(spark, root), scratch_dir(spark, "tables"), mode="refresh")
+    return write_tables(_t(spark, root), scratch_dir(spark, "tables"), mode="refresh", for_lookups=True)
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,8 @@ CLUSTER_SETTINGS: dict[str, str] = {
     # Broadcast only what AQE measures below this size.
     "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.files.maxPartitionBytes": "256MB",
+    # Parquet keeps minimum and maximum of this timestamp type, so reads by time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Instants are stored and compared in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Arrow batches for the stemming UDF.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import ALL_TABLES, CHAT_TABLES, SCHEMAS
+from .clustering import clustered
 
 # Physical types accepted for each declared type.
 _COMPATIBLE: dict[type, tuple[type, ...]] = {
@@ -41,6 +42,10 @@ WRITE_ORDER: dict[str, tuple[str, ...]] = {
     "messages": ("channel_id", "posted_at"),
 }
 
+# Columns that lookups of a table start from, where one sort order can't serve them all.
+LOOKUP_COLUMNS: dict[str, tuple[str, ...]] = {
+    "messages": ("channel_id", "sender_id", "posted_at"),
+}
 
 # Columns looked up by equality that the sort order does not cluster: written
 # with Parquet Bloom filters so a point lookup can skip row groups.
@@ -154,7 +159,8 @@ def _resolved(spark: SparkSession, path: str):
 
 
 def write_tables(t: Tables, dest: str, mode: str = "refresh",
-                 names: Iterable[str] = CHAT_TABLES) -> DataFrame:
+                 names: Iterable[str] = CHAT_TABLES, for_lookups: bool = False,
+                 files: int | None = None) -> DataFrame:
     """Write tables under ``dest`` as ``<table>.parquet`` folders, parents first.
 
     ``mode`` is ``"refresh"`` (a new copy holding exactly the given rows; a
@@ -163,6 +169,11 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
     A destination that any written table reads from is refused before anything
     is written. Returns one row per table with the number of rows this run
     wrote, observed during the write itself rather than by a second pass.
+
+    ``for_lookups`` places messages so that reading one channel, one sender or
+    one period skips most files. It costs a pass for the value ranges and a
+    shuffle, which pay for copies that are read often. ``files`` fixes the
+    number of their files.
     """
     if mode not in ("refresh", "append"):
         raise ValueError(f"mode must be 'refresh' or 'append', not {mode!r}")
@@ -183,6 +194,8 @@ def write_tables(t: Tables, dest: str, mode: str = "refresh",
         df = frames[n].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[n].fields])
         obs = Observation(f"rows_{n}_{uuid.uuid4().hex}")
         df = df.observe(obs, F.count(F.lit(1)).alias("n"))
+        if for_lookups and n in LOOKUP_COLUMNS:
+            df = clustered(df, LOOKUP_COLUMNS[n], files)
         writer = df.sortWithinPartitions(*WRITE_ORDER[n]).write.mode("errorifexists" if mode == "refresh" else "append")
         for c in BLOOM_COLUMNS.get(n, ()):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
