@@ -119,3 +119,22 @@ SELECT request_id, message_id, upper(substr(sender_name, 1, 1)) AS initial, send
        body
 FROM hits
 """
+
+MENTION_INBOX = r"""
+WITH m AS (SELECT DISTINCT * FROM messages),
+a AS (SELECT message_id, body, unnest(range(1, length(body) + 1)) AS i FROM m WHERE contains(body, '@')),
+n AS (SELECT a.message_id, a.i, u.user_id, length(u.username) AS n FROM a JOIN users u
+      ON u.username <> '' AND substr(a.body, a.i + 1, length(u.username)) = u.username
+      WHERE substr(a.body, a.i, 1) = '@'
+        AND (a.i = 1 OR NOT regexp_matches(substr(a.body, a.i - 1, 1), '[\pL\pM\pN]'))
+        AND NOT regexp_matches(substr(a.body, a.i + 1 + length(u.username), 1), '[\pL\pM\pN]')),
+hit AS (SELECT DISTINCT message_id, user_id FROM (SELECT *, max(n) OVER (PARTITION BY message_id, i) AS best FROM n)
+        WHERE n = best)
+SELECT hit.user_id, m.message_id, c.workspace_id, m.channel_id, m.sender_id, m.posted_at, m.body,
+       (SELECT min(o.posted_at) FROM m o WHERE o.sender_id = hit.user_id AND o.channel_id = m.channel_id
+        AND o.posted_at > m.posted_at) AS answered_at
+FROM hit JOIN m USING (message_id) JOIN channels c ON c.channel_id = m.channel_id
+WHERE EXISTS (SELECT 1 FROM workspace_memberships w WHERE w.workspace_id = c.workspace_id AND w.user_id = hit.user_id)
+  AND (c.type = 'public' OR (c.type IN ('private', 'direct') AND EXISTS (
+       SELECT 1 FROM channel_memberships s WHERE s.channel_id = c.channel_id AND s.user_id = hit.user_id)))
+"""

@@ -105,3 +105,12 @@ UNION ALL
 SELECT workspace_id, 'messages', channel_id, CAST(posted_at AS DATE), count(DISTINCT message_id)
 FROM messages JOIN channels USING (channel_id) JOIN workspaces USING (workspace_id) GROUP BY ALL
 """
+
+MERGE_DUPLICATE_ACCOUNTS = """
+WITH u AS (SELECT user_id, created_at, lower(trim(email, (SELECT string_agg(chr(i::INT), '') FROM range(1, 33) r(i)))) AS address
+           FROM users),
+s AS (SELECT sender_id, count(DISTINCT message_id) AS n FROM messages GROUP BY sender_id)
+SELECT u.user_id, CASE WHEN address = '' THEN u.user_id ELSE first_value(u.user_id) OVER (
+       PARTITION BY address ORDER BY u.created_at, u.user_id) END AS kept_user_id, coalesce(s.n, 0) AS n_messages
+FROM u LEFT JOIN s ON s.sender_id = u.user_id
+"""

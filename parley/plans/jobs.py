@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import access as A
+from ..operators import accounts as U
 from ..operators import archives as V
 from ..operators import fulltext as X
 from ..operators import ingest as W
 from ..operators import integrity as C
 from ..operators import invitations as I
+from ..operators import mentions as N
 from ..operators import messages as M
 from ..operators import stewardship as S
 from ..operators import substrings as G
@@ -112,6 +114,11 @@ def search_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     return M.search_hit_counts(t, _workspace_searches(t))
 
 
+def mention_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's mentions in channels they can read, with when they next wrote there."""
+    return N.mention_inbox(_t(spark, root))
+
+
 def message_cards_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every message as a channel-page card."""
     return M.message_cards_timeline(_t(spark, root))
@@ -383,6 +390,16 @@ def delete_workspaces(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables with accounts of one address united; return what every account became."""
+    t = _t(spark, root)
+    out = scratch_dir(spark, "merge_accounts")
+    duplicates = stored(U.duplicate_accounts(t.users), "duplicate-accounts")
+    write_tables(U.merge_accounts(t, duplicates), f"{out}/tables", mode="refresh")
+    U.merge_report(t, duplicates).write.parquet(f"{out}/accounts.parquet")
+    return spark.read.parquet(f"{out}/accounts.parquet")
+
+
 # -- bulk ingestion ----------------------------------------------------------------
 
 BATCH_ID = "write-log"

@@ -16,6 +16,7 @@ CASES = [
     ("normalise_stored_text", Q.NORMALISE_STORED_TEXT),
     ("member_retention", Q.MEMBER_RETENTION),
     ("export_workspace_archives", Q.EXPORT_WORKSPACE_ARCHIVES),
+    ("merge_duplicate_accounts", Q.MERGE_DUPLICATE_ACCOUNTS),
 ]
 
 
