@@ -19,8 +19,8 @@ sequential loop, the replay is expressed with set operations:
   report, the appended rows and the rejections all read the same decided rows
   instead of re-running the checks;
 * registration has two unique keys (e-mail and username), where one pass is not
-  enough; it resolves conflicts in rounds, checkpointed between rounds, each
-  accepting the requests that come first on both keys among those left.
+  enough; conflicts that form chains are settled in order, a bounded number of
+  requests at a time.
 
 New ids are the md5 of (table, batch id, request id) in UUID layout: stable
 under task retries and reproducible when parent and child rows are written by
@@ -36,6 +36,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -512,6 +513,54 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
 
 # -- accounts ----------------------------------------------------------------------
 
+CLAIMS_IN_ORDER = 1_000_000  # requests, of three short columns, that one task settles one after another
+
+
+def _claims_in_order(batches):
+    """The requests that get both keys when taken in the order given."""
+    emails, usernames = set(), set()
+    for batch in batches:
+        free = []
+        for email, username in zip(batch["email"], batch["username"]):
+            free.append(email not in emails and username not in usernames)
+            if free[-1]:
+                emails.add(email)
+                usernames.add(username)
+        yield batch[free]
+
+
+def _first_claims(cand: DataFrame) -> DataFrame:
+    """The requests (request_id, email, username) that serial replay would accept.
+
+    First, all requests that come first on both keys win at once, and those that
+    share a key with them are out, however many want the same name. That leaves
+    chains, where each decision waits for the one before. They are short of
+    parallel work by nature, so the earliest ``CLAIMS_IN_ORDER`` requests left are
+    settled in order by one task. Both steps repeat until no request is left.
+    """
+    accepted = []
+
+    def others(winners: DataFrame) -> DataFrame:
+        accepted.append(winners)
+        return pin(cand.join(winners.select("email"), "email", "left_anti")
+                   .join(winners.select("username"), "username", "left_anti"))
+
+    while True:
+        first_e = cand.groupBy("email").agg(F.min("request_id").alias("_fe"))
+        first_u = cand.groupBy("username").agg(F.min("request_id").alias("_fu"))
+        cand = others(pin(cand.join(first_e, "email").join(first_u, "username")
+                          .where((F.col("request_id") == F.col("_fe")) & (F.col("request_id") == F.col("_fu")))
+                          .select("request_id", "email", "username")))
+        if cand.isEmpty():
+            break
+        block = cand.select("request_id", "email", "username").orderBy("request_id").limit(CLAIMS_IN_ORDER)
+        cand = others(pin(block.coalesce(1).sortWithinPartitions("request_id")
+                          .mapInPandas(_claims_in_order, block.schema)))
+        if cand.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, accepted)
+
+
 def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str = "batch") -> IngestResult:
     """Register accounts. Requests: (request_id, email, username, password_hash, nickname).
 
@@ -521,11 +570,8 @@ def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
     precomputed.
 
     With two unique keys a single "first per key" pass is wrong: for (a,x),
-    (a,y), (b,y) serial replay accepts the first and the third. Conflicts are
-    resolved in rounds: accept every candidate that comes first on both keys
-    among those left, drop candidates sharing a key with them, checkpoint, and
-    repeat. Requests without any in-batch conflict settle in the first round;
-    only chains of conflicts need more.
+    (a,y), (b,y) serial replay accepts the first and the third. See
+    ``_first_claims`` for how conflicts within the batch are settled.
     """
     users_e = _flag(t.users.select(F.col("email")), "_e_taken")
     users_u = _flag(t.users.select(F.col("username")), "_u_taken")
@@ -533,22 +579,7 @@ def register_users(t: Tables, req: DataFrame, as_of: dt.datetime, batch_id: str
             .join(users_e, "email", "left").join(users_u, "username", "left"))
     nulls = F.col("email").isNull() | F.col("username").isNull() | F.col("password_hash").isNull()
     rows = pin(rows.withColumn("_cand", ~_has("_e_taken") & ~_has("_u_taken") & ~nulls))
-    cand = rows.where("_cand").select("request_id", "email", "username")
-    rounds = []
-    while True:  # each round settles at least the smallest request left, so this ends
-        first_e = cand.groupBy("email").agg(F.min("request_id").alias("_fe"))
-        first_u = cand.groupBy("username").agg(F.min("request_id").alias("_fu"))
-        winners = pin(cand.join(first_e, "email").join(first_u, "username")
-                      .where((F.col("request_id") == F.col("_fe")) & (F.col("request_id") == F.col("_fu")))
-                      .select("request_id", "email", "username"))
-        rounds.append(winners)
-        cand = pin(cand.join(winners.select("email"), "email", "left_anti")
-                   .join(winners.select("username"), "username", "left_anti"))
-        if cand.isEmpty():
-            break
-    accepted = rounds[0]
-    for winners in rounds[1:]:
-        accepted = accepted.unionByName(winners)
+    accepted = _first_claims(rows.where("_cand").select("request_id", "email", "username"))
     win_e = accepted.select("email", F.col("request_id").alias("_we"))
     win_u = accepted.select("username", F.col("request_id").alias("_wu"))
     first_win_e = win_e.groupBy("email").agg(F.min("_we").alias("_we"))

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from parley.operators import ingest as W
 from parley.schema import ALL_TABLES, SCHEMAS
+from parley.session import pin
 from parley.sources.tables import Tables
 
 AS_OF = dt.datetime(2026, 7, 1)
@@ -47,3 +48,25 @@ def test_bulk_registration_equals_serial(spark, requests, existing):
         "request_id bigint, email string, username string, password_hash string, nickname string")
     got = {r["request_id"]: r["outcome"] for r in W.register_users(t, req, AS_OF).report.collect()}
     assert got == serial(existing, requests)
+
+
+def _registered(spark, requests):
+    t = Tables(spark, None, {n: spark.createDataFrame([], SCHEMAS[n]) for n in ALL_TABLES})
+    req = spark.createDataFrame([(i, e, u, "h", None) for i, (e, u) in enumerate(requests, start=1)],
+                                "request_id bigint, email string, username string, password_hash string, nickname string")
+    return {r["request_id"]: r["outcome"] for r in W.register_users(t, req, AS_OF).report.collect()}
+
+
+def test_a_long_chain_of_conflicts_takes_few_rounds(spark, monkeypatch):
+    # Each made-up request shares its address with one neighbour and its name with the other.
+    chain = [(f"e{(i + 1) // 2}", f"u{i // 2}") for i in range(10_000)]
+    rounds = []
+    monkeypatch.setattr(W, "pin", lambda df: rounds.append(1) or pin(df))
+    assert _registered(spark, chain) == serial([], [(e, u, True) for e, u in chain])
+    assert len(rounds) <= 6
+
+
+def test_chains_longer_than_one_block_are_settled_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(W, "CLAIMS_IN_ORDER", 40)
+    chain = [(f"e{(i + 1) // 2}", f"u{i // 2}") for i in range(150)] + [("e1", "x"), ("y", "u70"), ("y", "x")]
+    assert _registered(spark, chain) == serial([], [(e, u, True) for e, u in chain])
