@@ -434,7 +434,8 @@ def get_or_create_direct_channels(t: Tables, req: DataFrame, as_of: dt.datetime,
     cand = direct_channel_matches(t, rows.where(_has("_wm") & F.col("target_id").isNotNull()))
     existing = cand.groupBy("request_id").agg(F.min(F.struct("created_at", "channel_id")).alias("_e")) \
         .select("request_id", F.col("_e.channel_id").alias("_existing"))
-    rows = rows.join(existing, "request_id", "left")
+    # Settling pairs and self-requests reads these rows many times; the lookup runs once.
+    rows = pin(rows.join(existing, "request_id", "left"))
     is_self = F.col("actor_id") == F.col("target_id")
     base_reason = _first_reason([
         (~_has("_wm"), "not_workspace_member"),

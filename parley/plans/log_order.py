@@ -129,7 +129,7 @@ def touched_things(t: Tables, log: DataFrame) -> DataFrame:
         touch(_thing("direct", "home", "seat_user"), True, "accept_channel_invitation",
               where=F.col("stored_type") == direct),
     ]
-    rows = _resolved(t, log)
+    rows = stored(_resolved(t, log), "log-order")
     named = rows.select("request_id", "kind", F.explode(F.array(*touches)).alias("t")) \
         .select("request_id", "kind", "t.thing", "t.changes")
     # Deleting a channel or workspace frees the users that its rows held, and a direct channel's members.

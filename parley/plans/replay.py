@@ -11,13 +11,14 @@ at a time in request_id order. The log is first split into waves (see
 
 Each stage checkpoints only its decisions, which are as small as its requests.
 Between waves the tables that checks read are written and read back, which keeps
-plans short. Messages, the largest table, are never read by a check: they stay one
+plans short. The last wave's tables are left to the caller. Messages, the largest table, are never read by a check: they stay one
 lazy plan, which the caller writes once at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -99,7 +100,8 @@ def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
     log = stored(with_waves(t, log, STAGES), "log-waves")
     stages = {(r["wave"], r["kind"]) for r in log.select("wave", "kind").distinct().collect()}
     reports = []
-    for wave in sorted({w for w, _ in stages}):
+    last = max((w for w, _ in stages), default=0)
+    for wave in range(last + 1):
         before = t
         for kind in STAGES:
             if (wave, kind) not in stages:
@@ -111,6 +113,8 @@ def replay_write_requests(t: Tables, log: DataFrame, as_of: dt.datetime,
             else:
                 t, report = _delete(t, kind, req)
             reports.append(report.select("request_id", F.lit(kind).alias("kind"), "outcome"))
-        changed = [name for name in CHAT_TABLES if name != "messages" and t[name] is not before[name]]
-        t = t.replace(**{name: stored(t[name], name) for name in changed})
+        if wave < last:
+            changed = [name for name in CHAT_TABLES if name != "messages" and t[name] is not before[name]]
+            with ThreadPoolExecutor(len(CHAT_TABLES)) as writers:  # small tables fill the executors together
+                t = t.replace(**dict(zip(changed, writers.map(lambda name: stored(t[name], name), changed))))
     return t, reduce(DataFrame.unionByName, reports)
