@@ -532,7 +532,7 @@ def live_channel_feed(spark: SparkSession, root: str) -> DataFrame:
     """Run the live feed over the message log until caught up; return the feed."""
     out, ck = _stream_dirs(spark, "feed")
     L.live_channel_feed(spark, root, out, ck)
-    return L.read_output(spark, out, L.FEED_SCHEMA)
+    return L.read_feed(spark, out)
 
 
 def stream_post_messages(spark: SparkSession, root: str) -> DataFrame:

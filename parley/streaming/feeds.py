@@ -9,18 +9,18 @@ maintained incrementally from streams of new rows:
 * ``stream_term_postings`` -- the full-text postings kept current;
 * ``live_sidebar`` -- sidebars recomputed for the members a change touches.
 
-Exactly-once output without deleting anything: the first three are stateless
+Exactly-once output without deleting anything: posting and postings are stateless
 (or dedupe-only) plans written with Spark's file sink, whose metadata log
 records which files each committed micro-batch produced, so a restarted query
 resumes from its checkpoint and readers never see an uncommitted or repeated
-batch. The sidebar recomputation needs fresh tables per batch, so it runs in
-``foreachBatch`` and writes each attempt of a batch to its own numbered folder;
+batch. Feed and sidebars need fresh tables per batch, so they run in
+``foreachBatch`` and write each attempt of a batch to its own numbered folder;
 readers take the last attempt of each batch.
 
 Late rows are never dropped: no watermark is used. Repeated copies of a message
 are removed with streaming dedupe on ``message_id``, whose state grows with the
 number of distinct ids (use the RocksDB state store provider for large feeds).
-Static sides (users, memberships, channels) are read when the query starts.
+Posting reads its static sides (users, memberships, channels) when the query starts.
 """
 
 from __future__ import annotations
@@ -96,16 +96,45 @@ FEED_SCHEMA = ("message_id string, channel_id string, sender_id string, body str
                "posted_at timestamp, sender_name string")
 
 
-def live_channel_feed(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True):
+def _attempt_folder(spark: SparkSession, out: str, batch_id: int) -> str:
+    """A new folder for this attempt at a batch; earlier attempts stay as they are."""
+    folder = f"{out}/batch_id={batch_id}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{folder}/attempt={len(system.listStatus(path)) if system.exists(path) else 0}"
+
+
+def _last_attempts(rows: DataFrame) -> DataFrame:
+    final = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(final, ["batch_id", "attempt"])
+
+
+def live_channel_feed(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True,
+                      interval: str = "2 seconds"):
     """Emit every new message once, with its sender's username (NULL when the
-    sender is NULL or unknown), however late its posted_at. Messages whose
-    channel is missing are still emitted; readers sort."""
+    sender is NULL or unknown), however late its posted_at. Users are read anew in
+    every batch, so new and renamed senders appear under their current names.
+    Messages whose channel is missing are still emitted; readers sort."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        users = Tables(spark, root).users.select(F.col("user_id").alias("sender_id"),
+                                                 F.col("username").alias("sender_name"))
+        batch.join(users, "sender_id", "left").select(
+            "message_id", "channel_id", "sender_id", "body", "posted_at", "sender_name") \
+            .write.parquet(_attempt_folder(spark, out, batch_id))
+
     msgs = stream_table(spark, root, "messages").dropDuplicates(["message_id"])
-    users = Tables(spark, root).users.select(F.col("user_id").alias("sender_id"),
-                                             F.col("username").alias("sender_name"))
-    feed = msgs.join(users, "sender_id", "left").select(
-        "message_id", "channel_id", "sender_id", "body", "posted_at", "sender_name")
-    return to_files(feed, out, checkpoint, once)
+    query = _start(msgs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once, interval).start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def read_feed(spark: SparkSession, out: str) -> DataFrame:
+    """Every message that the live feed has emitted to ``out`` so far."""
+    if not _is_dir(spark, out):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    rows = spark.read.schema(f"{FEED_SCHEMA}, batch_id bigint, attempt int").parquet(out)
+    return _last_attempts(rows).drop("batch_id", "attempt")
 
 
 POST_SCHEMA = "request_id bigint, outcome string, message_id string, channel_id string, sender_id string, body string"
@@ -258,13 +287,10 @@ def sidebar_writer(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
 
     def write(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, root)
-        folder = f"{out}/batch_id={batch_id}"
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        attempt = len(system.listStatus(path)) if system.exists(path) else 0
         mark = spark.range(1).select(*[F.lit("attempt" if f.name == "section" else None).cast(f.dataType).alias(f.name)
                                        for f in spark.createDataFrame([], SIDEBAR_SCHEMA).schema])
-        sidebar_rows(t, affected_sidebars(t, batch)).unionByName(mark).write.parquet(f"{folder}/attempt={attempt}")
+        sidebar_rows(t, affected_sidebars(t, batch)).unionByName(mark) \
+            .write.parquet(_attempt_folder(spark, out, batch_id))
 
     return write
 
@@ -288,9 +314,7 @@ def latest_sidebars(spark: SparkSession, out: str) -> DataFrame:
     member sees the rows under the own user_id and the workspace's with a NULL one."""
     if not _is_dir(spark, out):
         return spark.createDataFrame([], SIDEBAR_SCHEMA)
-    rows = spark.read.parquet(out)
-    final = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    rows = rows.join(final, ["batch_id", "attempt"]).where(F.col("section") != "attempt")
+    rows = _last_attempts(spark.read.parquet(out)).where(F.col("section") != "attempt")
     latest = rows.groupBy(F.col("workspace_id").alias("_workspace"), F.col("user_id").alias("_user")) \
         .agg(F.max("batch_id").alias("_latest"))
     return rows.join(latest, (F.col("workspace_id") == F.col("_workspace")) & F.col("user_id").eqNullSafe(F.col("_user"))

@@ -42,7 +42,7 @@ def test_feed_and_postings_survive_restart(spark, tmp_path):
     L.live_channel_feed(spark, root, feed_out, feed_ck)  # nothing new: no repeats
 
     t = Tables(spark, src)
-    feed = L.read_output(spark, feed_out, L.FEED_SCHEMA)
+    feed = L.read_feed(spark, feed_out)
     want = (t.messages.dropDuplicates(["message_id"])
             .join(t.users.select(F.col("user_id").alias("sender_id"), F.col("username").alias("sender_name")),
                   "sender_id", "left")
@@ -120,3 +120,24 @@ def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
     assert got.where(F.col("item_id") == gone).count() == 0
     L.sidebar_writer(spark, after, out)(changes.limit(0), 0)
     assert L.latest_sidebars(spark, out).count() == 0
+
+
+def test_running_feed_shows_senders_who_joined_or_changed_names_since(spark, tmp_path):
+    root, out = str(tmp_path / "tables"), str(tmp_path / "feed")
+    t = Tables(spark, data_dir("sf0.001"))
+    posts = t.messages.where("sender_id IS NOT NULL").join(t.users.select(F.col("user_id").alias("sender_id")),
+                                                           "sender_id", "left_semi").dropDuplicates(["message_id"])
+    one, two = [posts.where(f"message_id = '{r['message_id']}'").select(t.messages.columns)
+                for r in posts.orderBy("message_id").limit(2).collect()]
+    t.users.limit(0).write.parquet(f"{root}/users.parquet")
+    one.write.parquet(f"{root}/messages.parquet")
+    query = L.live_channel_feed(spark, root, out, str(tmp_path / "ck"), once=False, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        t.users.write.mode("append").parquet(f"{root}/users.parquet")
+        two.write.mode("append").parquet(f"{root}/messages.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    names = {r["message_id"]: r["sender_name"] for r in L.read_feed(spark, out).collect()}
+    assert names[one.first()["message_id"]] is None and names[two.first()["message_id"]] is not None
