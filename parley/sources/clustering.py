@@ -32,14 +32,14 @@ def _rank_value(df: DataFrame, column: str) -> F.Column:
 
 def _range_number(value: F.Column, bounds: list[int]) -> F.Column:
     """How many of the sorted ``bounds`` lie below ``value``, by binary search; 0 for null."""
-    sorted_bounds = F.array(*[F.lit(b).cast("long") for b in bounds])
+    sorted_bounds = F.expr(f"CAST(array({', '.join(map(str, bounds))}) AS array<bigint>)")
     steps = F.array(*[F.lit(1 << b) for b in reversed(range(BITS))])
     return F.aggregate(steps, F.lit(0), lambda below, step: F.when(
         F.get(sorted_bounds, below + step - 1) < value, below + step).otherwise(below))
 
 
-def curve_position(df: DataFrame, columns: tuple[str, ...]) -> F.Column | None:
-    """Each row's place on the curve through ``columns``; None for a table without any values.
+def with_curve_position(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``df`` with ``_place``, each row's place on the curve through ``columns``.
 
     Range bounds come from one aggregate over the whole table and are 255
     numbers per column, however large the table is.
@@ -49,15 +49,14 @@ def curve_position(df: DataFrame, columns: tuple[str, ...]) -> F.Column | None:
     shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     found = df.select(*[_rank_value(df, c).alias(c) for c in columns]) \
         .agg(*[F.percentile_approx(c, shares).alias(c) for c in columns]).first()
-    place = None
-    for i, column in enumerate(columns):
-        if found[column] is None:
-            continue
-        number = _range_number(_rank_value(df, column), found[column]).cast("long")
+    # Range numbers are columns of their own, so each is searched once and not for every bit.
+    numbers = {f"_range{i}": _range_number(_rank_value(df, c), found[c] or []).cast("long") for i, c in enumerate(columns)}
+    place = F.lit(0).cast("long")
+    for i, number in enumerate(numbers):
         for bit in range(BITS):
-            part = F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(columns) + len(columns) - 1 - i)
-            place = part if place is None else place.bitwiseOR(part)
-    return place
+            place = place.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(1),
+                                                bit * len(columns) + len(columns) - 1 - i))
+    return df.withColumns(numbers).withColumn("_place", place).drop(*numbers)
 
 
 def clustered(df: DataFrame, columns: tuple[str, ...], files: int | None = None) -> DataFrame:
@@ -67,10 +66,7 @@ def clustered(df: DataFrame, columns: tuple[str, ...], files: int | None = None)
     files by the other columns. Without ``files``, adaptive execution
     chooses their number from the data's size.
     """
-    place = curve_position(df, columns)
-    if place is None:
-        return df
-    placed = df.withColumn("_place", place)
+    placed = with_curve_position(df, columns)
     keys = ["_place", *columns]
     ranged = placed.repartitionByRange(files, *keys) if files else placed.repartitionByRange(*keys)
     return ranged.drop("_place")

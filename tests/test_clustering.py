@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from parley.schema import empty
-from parley.sources.clustering import clustered, curve_position
+from parley.sources.clustering import clustered, with_curve_position
 from parley.sources.tables import Tables, write_tables
 
 
@@ -54,4 +54,4 @@ def test_empty_tables_nulls_and_too_many_columns(spark):
     rows = spark.createDataFrame([(None, 1), ("é", None), ("", 2), ("é", None)], "a string, b long")
     assert sorted(clustered(rows, ("a", "b"), 2).collect(), key=repr) == sorted(rows.collect(), key=repr)
     with pytest.raises(ValueError, match="columns"):
-        curve_position(rows, ("a",) * 8)
+        with_curve_position(rows, ("a",) * 8)
