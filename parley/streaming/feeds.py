@@ -105,8 +105,10 @@ def _attempt_folder(spark: SparkSession, out: str, batch_id: int) -> str:
 
 
 def _last_attempts(rows: DataFrame) -> DataFrame:
+    """The rows of each batch's last attempt. A batch can hold nearly all rows, so they
+    stay where they are read and only the list of attempts, a row per batch, is sent to them."""
     final = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(final, ["batch_id", "attempt"])
+    return rows.join(F.broadcast(final), ["batch_id", "attempt"])
 
 
 def live_channel_feed(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True,

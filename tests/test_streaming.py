@@ -141,3 +141,20 @@ def test_running_feed_shows_senders_who_joined_or_changed_names_since(spark, tmp
         query.stop()
     names = {r["message_id"]: r["sender_name"] for r in L.read_feed(spark, out).collect()}
     assert names[one.first()["message_id"]] is None and names[two.first()["message_id"]] is not None
+
+
+def test_one_large_batch_is_read_without_moving_its_rows(spark, tmp_path):
+    out = str(tmp_path / "feed")
+    rows = spark.range(1000).select(*[F.col("id").cast("string").alias(c) for c in (
+        "message_id", "channel_id", "sender_id", "body")], F.timestamp_seconds("id").alias("posted_at"),
+        F.lit("anna").alias("sender_name"))
+    for attempt in (0, 1):
+        rows.write.parquet(f"{out}/batch_id=0/attempt={attempt}")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a feed larger than any broadcast
+    try:
+        feed = L.read_feed(spark, out)
+        assert feed.count() == 1000
+        assert "SortMergeJoin" not in feed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
