@@ -76,7 +76,8 @@ def mention_inbox(t: Tables) -> DataFrame:
     people = t.users.select("user_id", "username").distinct()
     named = mentioned_names(t.messages, people).join(people, "username").select("message_id", "user_id")
     channels = t.channels.select("channel_id", "workspace_id", "type").distinct()
-    rows = t.messages.select("message_id", "channel_id", "posted_at").distinct().join(named, "message_id") \
+    addressed = t.messages.where(F.contains("body", F.lit("@")))  # few, and all others mention nobody
+    rows = addressed.select("message_id", "channel_id", "posted_at").distinct().join(named, "message_id") \
         .join(channels, "channel_id") \
         .join(t.workspace_memberships.select("workspace_id", "user_id"), ["workspace_id", "user_id"], "left_semi")
     seats = t.channel_memberships.select("channel_id", "user_id").distinct().withColumn("seat", F.lit(True))
@@ -84,6 +85,5 @@ def mention_inbox(t: Tables) -> DataFrame:
         (F.col("type") == "public") | (F.col("type").isin("private", "direct") & F.col("seat")))
     answered = rows.join(_next_post(rows, t.messages), ["user_id", "channel_id", "posted_at"]) \
         .select("user_id", "message_id", "workspace_id", "answered_at")
-    return answered.join(t.messages.select(columns).where(F.contains("body", F.lit("@"))).dropDuplicates(["message_id"]),
-                         "message_id") \
+    return answered.join(addressed.select(columns).dropDuplicates(["message_id"]), "message_id") \
         .select("user_id", "message_id", "workspace_id", "channel_id", "sender_id", "posted_at", "body", "answered_at")

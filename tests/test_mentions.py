@@ -1,6 +1,7 @@
 """Mentions against their expected-result SQL and on small made-up messages."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -57,3 +58,12 @@ def test_next_post_is_strictly_later_and_may_be_hours_away(spark):
     assert sorted(map(tuple, rows.collect())) == [("m1", 65), ("m3", 540), ("m5", None)]
     frames["channels"] = table("channels", ("c", "w", "talk", "private", "bob", at(0)))
     assert mention_inbox(Tables(spark, None, frames)).count() == 0
+
+
+def test_messages_without_a_mention_are_left_out_before_copies_are_compared(spark):
+    plan = mention_inbox(Tables(spark, data_dir("odd")))._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    copies = [i for i, line in enumerate(lines) if re.search(
+        r"Aggregate \[message_id#\d+, channel_id#\d+, posted_at#\d+\S*\],", line)]
+    assert copies
+    assert all("Contains(body" in "".join(lines[i + 1:i + 4]) for i in copies)
