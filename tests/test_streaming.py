@@ -158,3 +158,19 @@ def test_one_large_batch_is_read_without_moving_its_rows(spark, tmp_path):
         assert "SortMergeJoin" not in feed._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_sidebars_of_one_large_batch_are_not_gathered_by_batch(spark, tmp_path):
+    out = str(tmp_path / "sidebar")
+    rows = spark.range(1000).select(
+        F.lit("w").alias("workspace_id"), F.col("id").cast("string").alias("user_id"), F.lit("sidebar").alias("section"),
+        *[F.lit(None).cast("string").alias(c) for c in ("item_id", "label")], F.lit(None).cast("timestamp").alias("created_at"))
+    rows.write.parquet(f"{out}/batch_id=0/attempt=0")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for sidebars larger than any broadcast
+    try:
+        latest = L.latest_sidebars(spark, out)
+        assert latest.count() == 1000
+        assert "BroadcastHashJoin" in latest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
