@@ -33,7 +33,7 @@ from ..schema import (
     UNIQUE_KEYS,
     required_columns,
 )
-from ..session import pin
+from ..session import stored
 from ..sources.tables import Tables
 
 INVITATION_LIFETIME_DAYS = 7
@@ -262,14 +262,14 @@ def delete_users(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame, Data
     refused = blockers.groupBy("user_id").agg(F.min(F.struct("_p", "rule")).alias("_b")) \
         .select("user_id", F.col("_b.rule").alias("blocking_rule"))
     deleted = known.join(refused, "user_id", "left_anti")
-    refused = pin(refused)
-    # The verdicts are as small as the target list; pinning them keeps every
-    # count and every rewritten table from re-deriving them.
-    outcome = pin(targets.join(known.withColumn("_known", F.lit(True)), "user_id", "left")
+    refused = stored(refused, "refused-users")
+    # The verdicts are as small as the target list. Written with their true size, they
+    # are broadcast to every count and every rewritten table, which then stay unshuffled.
+    outcome = stored(targets.join(known.withColumn("_known", F.lit(True)), "user_id", "left")
                   .join(refused.withColumn("_refused", F.lit(True)), "user_id", "left")
                   .select("user_id", F.when(F.col("_known").isNull(), F.lit("unknown"))
                           .when(F.col("_refused").isNotNull(), F.lit("refused"))
-                          .otherwise(F.lit("deleted")).alias("outcome")))
+                          .otherwise(F.lit("deleted")).alias("outcome")), "user-verdicts")
     d = outcome.where(F.col("outcome") == "deleted").select("user_id")
     counts = [
         _count_by(t.profiles.join(d, "user_id", "left_semi"), "user_id", "n_profiles"),
@@ -312,8 +312,8 @@ def delete_channels(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]:
     Counts are taken on the input tables; messages count distinct ids."""
     targets = targets.select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
     known = _flag_keys(t.channels.select("channel_id"), "_k")
-    outcome = pin(targets.join(known, "channel_id", "left")
-                  .select("channel_id", F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome")))
+    outcome = stored(targets.join(known, "channel_id", "left").select(
+        "channel_id", F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome")), "channel-verdicts")
     d = outcome.where(F.col("outcome") == "deleted").select("channel_id")
     counts = [
         _count_by(t.channel_memberships.join(d, "channel_id", "left_semi"), "channel_id", "n_channel_memberships"),
@@ -331,11 +331,10 @@ def delete_workspaces(t: Tables, targets: DataFrame) -> tuple[Tables, DataFrame]
     invitations and channels, cascading through the channels. Never refused."""
     targets = targets.select("workspace_id").where(F.col("workspace_id").isNotNull()).distinct()
     known = _flag_keys(t.workspaces.select("workspace_id"), "_k")
-    outcome = pin(targets.join(known, "workspace_id", "left")
-                  .select("workspace_id",
-                          F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome")))
+    outcome = stored(targets.join(known, "workspace_id", "left").select(
+        "workspace_id", F.when(F.col("_k").isNull(), "unknown").otherwise("deleted").alias("outcome")), "workspace-verdicts")
     d = outcome.where(F.col("outcome") == "deleted").select("workspace_id")
-    chans = pin(t.channels.select("channel_id", "workspace_id").join(d, "workspace_id", "left_semi"))
+    chans = stored(t.channels.select("channel_id", "workspace_id").join(d, "workspace_id", "left_semi"), "erased-channels")
     gone_channels = chans.select("channel_id")
 
     def via_channel(df: DataFrame, name: str, distinct_col: str | None = None) -> DataFrame:

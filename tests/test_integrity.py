@@ -107,3 +107,14 @@ def test_write_tables_refuses_its_own_source(spark, tmp_path):
     counts = write_tables(src, str(tmp_path / "copy"), mode="append", names=("workspaces",)).collect()
     assert counts[0]["rows_written"] == src.workspaces.count()
     assert Tables(spark, str(tmp_path / "copy")).workspaces.count() == 2 * src.workspaces.count()
+
+
+def test_deletions_leave_messages_where_they_are(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # far below the tables, above the deletions
+    try:
+        nxt, _ = C.delete_channels(t, t.write_requests.where("kind = 'delete_channel'").selectExpr("target_id AS channel_id"))
+        nxt, _, _ = C.delete_users(nxt, t.write_requests.where("kind = 'delete_user'").selectExpr("target_id AS user_id"))
+        assert "Exchange hashpartitioning" not in nxt.messages._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
