@@ -18,6 +18,7 @@ aggregate or an anti join, so no group is ever gathered into one task.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -128,41 +129,69 @@ def integrity_summary(columns: DataFrame, unique_keys: DataFrame, foreign_keys:
     return rows.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("long").alias("n_findings"))
 
 
+def missing_values(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The distinct values of ``column`` that ``parents``, a table of one column, does not hold.
+
+    Only this column is shuffled. The values found are usually few and written with
+    their true size, so joining them leaves the wide rows where they are.
+    """
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    return stored(values.join(parents.toDF("_parent"), F.col(column) == F.col("_parent"), "left_anti"), "missing-values")
+
+
+def _any(conditions: list[F.Column]) -> F.Column:
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
+def _classify(t: Tables, table: str) -> DataFrame:
+    cols = SCHEMAS[table].fieldNames()
+    keys = [key for name, key in _all_keys() if name == table]
+    checks = _column_checks(table)
+    is_null, off_domain = _any([c[1] for c in checks]), _any([c[2] for c in checks])
+
+    rows, repeated, unknown = t[table], [], []
+    for i, key in enumerate(keys):
+        # A digest is enough here: a chance match only sends a sound row to the exact check below.
+        seen = t[table].dropna(subset=list(key)).groupBy(F.xxhash64(*key).alias(f"_key{i}")).agg(F.count(F.lit(1)).alias("_n"))
+        seen = stored(seen.where(F.col("_n") > 1).select(f"_key{i}"), "repeated-keys")
+        rows = rows.join(seen, F.xxhash64(*key) == F.col(f"_key{i}"), "left")
+        repeated.append(F.col(f"_key{i}").isNotNull())
+    for j, (_, col, parent, pcol, _) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == table):
+        missing = missing_values(t[table], col, t[parent].select(pcol)).toDF(f"_missing{j}")
+        rows = rows.join(missing, F.col(col) == F.col(f"_missing{j}"), "left")
+        unknown.append(F.col(f"_missing{j}").isNotNull())
+    rows = rows.select(*cols, _any(unknown).alias("_orphan"), _any([is_null, off_domain, *repeated, *unknown]).alias("_suspect"))
+
+    g = stored(rows.where("_suspect").groupBy(*cols, "_orphan").agg(F.count(F.lit(1)).alias("_copies")), "suspect-rows")
+    shared = []
+    for i, key in enumerate(keys):
+        held = g.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1) \
+            .select(*[F.col(c).alias(f"_k{i}_{c}") for c in key])
+        g = g.join(held, [g[c] == held[f"_k{i}_{c}"] for c in key], "left")
+        shared.append(F.col(f"_k{i}_{key[0]}").isNotNull())
+    first = (F.when(is_null, F.lit("null"))
+             .when(off_domain, F.lit("domain"))
+             .when(_any(shared), F.lit("duplicate_key"))
+             .when(F.col("_orphan"), F.lit("unknown_reference")))
+    suspects = stored(g.select(*cols, "_copies", first.alias("_reason")), "classified-rows")
+    sound = rows.where("NOT _suspect").select(*cols, F.lit(1).cast("long").alias("_copies"),
+                                              F.lit(None).cast("string").alias("_reason"))
+    return sound.unionByName(suspects)
+
+
 def classify_rows(t: Tables) -> dict[str, DataFrame]:
     """Every chat table's distinct rows with ``_copies`` (how many identical
     input rows each stands for) and ``_reason``, the first rule the row breaks
     among 'null', 'domain', 'duplicate_key' and 'unknown_reference' (NULL when
-    clean). Identical copies are collapsed first with a count (one aggregate),
-    so the key and reference checks run over distinct rows.
+    clean).
+
+    Narrow passes find the key values held more than once and the references
+    without a parent. Only rows that have one of these, or break a rule by
+    themselves, are compared with each other and written; all others are single,
+    clean rows and are read from their table again when they are needed.
     """
-    classified: dict[str, DataFrame] = {}
-    for table in CHAT_TABLES:
-        cols = [f.name for f in SCHEMAS[table].fields]
-        g = t[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        checks = _column_checks(table)
-        is_null = reduce(lambda a, b: a | b, [c[1] for c in checks])
-        off_domain = reduce(lambda a, b: a | b, [c[2] for c in checks])
-        for i, (_, key) in enumerate(k for k in _all_keys() if k[0] == table):
-            shared = (g.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > 1).select(*[F.col(c).alias(f"_k{i}_{c}") for c in key])
-                      .withColumn(f"_dk{i}", F.lit(True)))
-            g = g.join(shared, [g[c] == shared[f"_k{i}_{c}"] for c in key], "left") \
-                .drop(*[f"_k{i}_{c}" for c in key])
-        dup_key = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in g.columns if c.startswith("_dk")])
-        fks = [fk for fk in FOREIGN_KEYS if fk[0] == table]
-        for j, (_, col, parent, pcol, _) in enumerate(fks):
-            parents = t[parent].select(F.col(pcol).alias(f"_p{j}")).distinct() \
-                .withColumn(f"_fk{j}", F.lit(True))
-            g = g.join(parents, g[col] == parents[f"_p{j}"], "left").drop(f"_p{j}")
-        orphan = reduce(lambda a, b: a | b,
-                        [F.col(fk[1]).isNotNull() & F.col(f"_fk{j}").isNull() for j, fk in enumerate(fks)],
-                        F.lit(False))
-        first = (F.when(is_null, F.lit("null"))
-                 .when(off_domain, F.lit("domain"))
-                 .when(dup_key, F.lit("duplicate_key"))
-                 .when(orphan, F.lit("unknown_reference")))
-        classified[table] = g.select(*cols, "_copies", first.alias("_reason"))
-    return classified
+    with ThreadPoolExecutor(len(CHAT_TABLES)) as tables:  # small tables fill the executors together
+        return dict(zip(CHAT_TABLES, tables.map(lambda table: _classify(t, table), CHAT_TABLES)))
 
 
 def clean_rows(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -204,7 +233,7 @@ def quarantine_invalid_rows(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]
     'unknown_reference' (judged against the input tables). Returns the clean
     tables and the quarantine (table_name, row_key, reason); clean plus
     quarantined rows equal the input row count of every table. Jobs that need
-    both should write ``classify_rows`` once and derive both from it.
+    both should call ``classify_rows`` once and derive both from it.
     """
     classified = classify_rows(t)
     return clean_rows(classified), quarantine_rows(classified)

@@ -341,14 +341,11 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Classify every row once (written to a fresh folder), then write the clean
-    tables, the quarantine and its counts from that; return the quarantine."""
+    """Classify every row once, then write the clean tables, the quarantine and
+    its counts from that to a fresh folder; return the quarantine."""
     t = _t(spark, root)
     out = scratch_dir(spark, "quarantine")
-    classified = {}
-    for table, g in C.classify_rows(t).items():
-        g.write.parquet(f"{out}/classified/{table}.parquet")
-        classified[table] = spark.read.parquet(f"{out}/classified/{table}.parquet")
+    classified = C.classify_rows(t)
     C.quarantine_rows(classified).write.parquet(f"{out}/quarantine.parquet")
     write_tables(Tables(spark, None, C.clean_rows(classified)), f"{out}/clean", mode="refresh", names=CHAT_TABLES)
     q = spark.read.parquet(f"{out}/quarantine.parquet")

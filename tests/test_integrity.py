@@ -109,6 +109,11 @@ def test_write_tables_refuses_its_own_source(spark, tmp_path):
     assert Tables(spark, str(tmp_path / "copy")).workspaces.count() == 2 * src.workspaces.count()
 
 
+def test_sound_rows_are_not_shuffled_to_find_the_others(spark):
+    clean = C.clean_rows(C.classify_rows(Tables(spark, data_dir("odd"))))
+    assert "Exchange hashpartitioning" not in clean["messages"]._jdf.queryExecution().toString()
+
+
 def test_deletions_leave_messages_where_they_are(spark):
     t = Tables(spark, data_dir("sf0.01"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # far below the tables, above the deletions
