@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import java_trim, normalize_channel_name, normalize_email
 from ..functions.time import instant
 from ..sources.tables import Tables
+from .integrity import missing_values
 
 ACTIVE_DAYS = 28  # length of the running count of people posting
 
@@ -136,7 +137,8 @@ def personal_records(t: Tables) -> dict[str, DataFrame]:
 
     ``record`` has every column of the stored row but the password hash. An
     invitation by address belongs to every account with that address, compared
-    trimmed and in lower case. Identical copies of a row count once.
+    trimmed and in lower case. Identical copies of a row count once: they meet in
+    the shuffle that places rows by user and record, the only one of whole rows.
     """
     sections = {
         "account": ("users", "user_id", "user_id", "created_at"),
@@ -151,17 +153,20 @@ def personal_records(t: Tables) -> dict[str, DataFrame]:
         "workspace_invitation_received": ("workspace_invitations", "invitee_email", "invitation_id", "created_at"),
         "message": ("messages", "sender_id", "message_id", "posted_at"),
     }
-    ids = t.users.select("user_id", F.col("user_id").alias("owner")).distinct()
-    addresses = t.users.select("user_id", normalize_email("email").alias("owner")).distinct()
+    addresses = t.users.select(F.col("user_id").alias("_owner"), normalize_email("email").alias("_address")).distinct()
     out = {}
     for section, (table, owner, record_id, moment) in sections.items():
-        rows = t[table].drop("password_hash").distinct()
-        by_address = owner == "invitee_email"
-        rows = rows.select((normalize_email(owner) if by_address else F.col(owner)).alias("owner"),
-                           F.col(record_id).alias("record_id"), F.col(moment).alias("recorded_at"),
-                           F.struct(*rows.columns).alias("record"))
-        out[section] = rows.join(addresses if by_address else ids, "owner") \
-            .select("user_id", "record_id", "recorded_at", "record")
+        rows = t[table].drop("password_hash")
+        columns = rows.columns
+        if owner == "invitee_email":
+            rows = rows.withColumn("_address", normalize_email(owner)).join(addresses, "_address").drop("_address")
+            owner = "_owner"
+        elif table != "users":
+            gone = missing_values(rows, owner, t.users.select("user_id")).toDF("_gone")
+            rows = rows.where(F.col(owner).isNotNull()).join(gone, F.col(owner) == F.col("_gone"), "left_anti")
+        rows = rows.repartitionByRange(owner, record_id).distinct()
+        out[section] = rows.select(F.col(owner).alias("user_id"), F.col(record_id).alias("record_id"),
+                                   F.col(moment).alias("recorded_at"), F.struct(*columns).alias("record"))
     return out
 
 

@@ -583,7 +583,7 @@ def export_personal_data(spark: SparkSession, root: str) -> DataFrame:
     index = None
     for section, rows in S.personal_records(_t(spark, root)).items():
         path = f"{out}/{section}.parquet"
-        rows.repartitionByRange("user_id", "record_id").sortWithinPartitions("user_id", "record_id").write.parquet(path)
+        rows.sortWithinPartitions("user_id", "record_id").write.parquet(path)
         part = spark.read.parquet(path).select("user_id", F.lit(section).alias("section"), "record_id", "recorded_at")
         index = part if index is None else index.unionByName(part)
     return index

@@ -39,3 +39,8 @@ def test_normalising_twice_changes_nothing_more(spark):
 def test_personal_records_leave_out_password_hashes(spark):
     for rows in S.personal_records(Tables(spark, data_dir("odd"))).values():
         assert "password_hash" not in rows.schema["record"].dataType.fieldNames()
+
+
+def test_personal_records_are_shuffled_once(spark):
+    plan = S.personal_records(Tables(spark, data_dir("odd")))["message"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
