@@ -170,6 +170,13 @@ def personal_records(t: Tables) -> dict[str, DataFrame]:
     return out
 
 
+# Per stored text, the rule that today's writes apply to it.
+TEXT_RULES = {
+    ("workspaces", "name"): java_trim, ("workspaces", "description"): java_trim, ("channels", "name"): normalize_channel_name,
+    ("workspace_invitations", "invitee_email"): normalize_email, ("messages", "body"): java_trim,
+}
+
+
 def text_changes(t: Tables) -> DataFrame:
     """Stored names, addresses and bodies that differ from what the write rules would store today.
 
@@ -177,7 +184,8 @@ def text_changes(t: Tables) -> DataFrame:
     empty), 'name_taken' where another channel of the workspace has the new name
     or an earlier one takes it now, else 'changed'.
     """
-    def differing(table: str, key: str, column: str, new: F.Column, *more: str) -> DataFrame:
+    def differing(table: str, key: str, column: str, *more: str) -> DataFrame:
+        new = TEXT_RULES[table, column](column)
         rows = t[table].select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
                                F.lit(column).alias("column_name"), F.col(column).alias("old_value"),
                                new.alias("new_value"), *more)
@@ -185,12 +193,12 @@ def text_changes(t: Tables) -> DataFrame:
 
     blank = F.col("new_value") == ""
     plain = reduce(DataFrame.unionByName, [
-        differing("workspaces", "workspace_id", "name", java_trim("name")),
-        differing("workspaces", "workspace_id", "description", java_trim("description")),
-        differing("workspace_invitations", "invitation_id", "invitee_email", normalize_email("invitee_email")),
-        differing("messages", "message_id", "body", java_trim("body")),
+        differing("workspaces", "workspace_id", "name"),
+        differing("workspaces", "workspace_id", "description"),
+        differing("workspace_invitations", "invitation_id", "invitee_email"),
+        differing("messages", "message_id", "body"),
     ]).withColumn("outcome", F.when(blank & (F.col("column_name") != "description"), "blank").otherwise("changed"))
-    names = differing("channels", "channel_id", "name", normalize_channel_name("name"), "workspace_id", "created_at")
+    names = differing("channels", "channel_id", "name", "workspace_id", "created_at")
     stored = t.channels.select("workspace_id", F.col("name").alias("new_value"), F.lit(True).alias("stored")).distinct()
     names = names.join(stored, ["workspace_id", "new_value"], "left")
     turn = F.struct("created_at", "row_key")
@@ -201,16 +209,22 @@ def text_changes(t: Tables) -> DataFrame:
 
 
 def with_text_changes(t: Tables, changes: DataFrame) -> Tables:
-    """The tables with every 'changed' value of ``changes`` in place of the old one."""
+    """The tables with every 'changed' value of ``changes`` in place of the old one.
+
+    ``changes`` comes from ``text_changes``, so only rows that a rule would alter
+    are compared with it; all others pass through without a shuffle.
+    """
     keys = {"workspaces": ("workspace_id", ["name", "description"]), "channels": ("channel_id", ["name"]),
             "workspace_invitations": ("invitation_id", ["invitee_email"]), "messages": ("message_id", ["body"])}
     out = {}
     for table, (key, columns) in keys.items():
-        rows = t[table]
+        altered = reduce(lambda a, b: a | b, [
+            F.coalesce(F.col(c) != TEXT_RULES[table, c](c), F.lit(False)) for c in columns])
+        rows = t[table].where(altered)
         for column in columns:
             new = changes.where((F.col("table_name") == table) & (F.col("column_name") == column)
                                 & (F.col("outcome") == "changed")) \
                 .select(F.col("row_key").alias(key), F.col("old_value").alias(column), F.col("new_value").alias("_new"))
             rows = rows.join(new, [key, column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
-        out[table] = rows.select(t[table].columns)
+        out[table] = t[table].where(~altered).unionByName(rows.select(t[table].columns))
     return t.replace(**out)

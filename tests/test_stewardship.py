@@ -7,6 +7,7 @@ from conftest import data_dir
 from parley.operators import stewardship as S
 from parley.operators import stewardship_sql as Q
 from parley.plans import jobs
+from parley.session import stored
 from parley.sources.tables import Tables
 
 CASES = [
@@ -44,3 +45,14 @@ def test_personal_records_leave_out_password_hashes(spark):
 def test_personal_records_are_shuffled_once(spark):
     plan = S.personal_records(Tables(spark, data_dir("odd")))["message"]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_text_that_no_rule_alters_is_not_shuffled(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    changes = stored(S.text_changes(t), "text-changes")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = S.with_text_changes(t, changes).messages._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled.startswith("Union")  # one branch passes through, the other meets the changes
