@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import pin, stored
+from ..session import stored
 from ..functions.ordering import sequence_within
 from ..functions.text import (
     body_matches,
@@ -128,7 +128,7 @@ def _matches(access: DataFrame, messages: DataFrame, index: SubstringIndex | Non
         hits = messages.select(columns).join(pairs, "channel_id").where(matches) \
             .dropDuplicates(["channel_id", "_pattern", "message_id"])
     else:
-        pairs = pin(pairs)
+        pairs = stored(pairs, "searched-channels")
         in_index = F.length("_anchor") >= 3
         found = candidate_messages(index, pairs.where(in_index).select("_pattern").distinct())
         hits = found.select("_pattern", *columns).join(pairs.where(in_index), ["channel_id", "_pattern"]).where(matches)
@@ -143,19 +143,20 @@ def _match(access: DataFrame, messages: DataFrame, index: SubstringIndex | None
     return access.join(_matches(access, messages, index), ["channel_id", "_pattern"])
 
 
-def ordered_hits(access: DataFrame, found: DataFrame, by: list[str]) -> DataFrame:
-    """Every request's messages of ``found``, numbered oldest first by ``seq``.
+def ordered_hits(access: DataFrame, found: DataFrame, by: list[str], newest_first: bool = False,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every request's messages of ``found``, numbered by ``seq``, oldest first unless told otherwise.
 
-    ``access`` (request_id and the columns ``by``) meets ``found`` (``by``,
+    ``access`` (request_id, the columns ``by`` and those to ``keep``) meets ``found`` (``by``,
     message_id, posted_at and more, one row per match) on ``by``. Many requests
     can hit the same messages of a busy channel. So the matches are written once
     in order of time, and a hit is only a request and a place in that order until
     it has its number.
     """
-    order = ["posted_at", "message_id"]
+    order = [F.desc("posted_at") if newest_first else F.asc("posted_at"), F.asc("message_id")]
     found = stored(found.repartitionByRange(*order).sortWithinPartitions(*order)
                    .withColumn("_place", F.monotonically_increasing_id()), "matches")
-    hits = access.select("request_id", *by).join(found.select(*by, "_place"), by).select("request_id", "_place")
+    hits = access.select("request_id", *by, *keep).join(found.select(*by, "_place"), by).select("request_id", "_place", *keep)
     return sequence_within(hits, ["request_id"], ["_place"]).join(found, "_place")
 
 
@@ -264,10 +265,9 @@ def search_workspace_messages(t: Tables, requests: DataFrame, index: SubstringIn
     or unknown are dropped. ``seq`` runs by posted_at descending, then
     message_id. With an ``index`` the messages are those it was written from.
     """
-    hits = pin(workspace_search_hits(t, requests, index))  # numbered and returned from one copy
-    out = sequence_within(hits, ["request_id"], ["posted_at", "message_id"], descending=("posted_at",),
-                          key_cols=["request_id", "message_id"])
-    return out.select("request_id", "message_id", "channel_id", "sender_id", "body", "posted_at",
+    access = workspace_search_access(t, _search_requests(requests.select("request_id", "workspace_id", "user_id", "keyword")))
+    found = with_sender_name(_matches(access, t.messages, index), t, require_sender=True)
+    return ordered_hits(access, found, ["channel_id", "_pattern"], newest_first=True, keep=("channel_type", "channel_name")).select("request_id", "message_id", "channel_id", "sender_id", "body", "posted_at",
                       "sender_name", "channel_type", "channel_name", "seq")
 
 
