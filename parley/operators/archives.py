@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources.tables import Tables
 from .messages import with_sender_name
 from .stewardship import utc_day
@@ -33,27 +36,29 @@ def archive_sections(t: Tables) -> dict[str, DataFrame]:
 
 
 def write_workspace_archives(t: Tables, out: str) -> DataFrame:
-    """Write ``<out>/workspace_id=<id>/section=<name>/`` for every workspace and return the manifest.
+    """Write ``<out>/workspace_id=<id>/`` for every workspace and return the manifest.
 
-    Rows are range-sorted by workspace, channel and time before they are written,
-    so a workspace has few files, and a very busy channel is spread over several
-    tasks and files. The manifest has one row per workspace for its members and
-    its channels, also when there are none, and one per channel and day with
-    messages: workspace_id, section, channel_id, day, n_rows.
+    An archive's rows name their ``section`` and leave the columns of the others
+    NULL, so that a small workspace is one file: files, not rows, cost most of the
+    time when there are many workspaces. Rows are range-sorted by workspace,
+    section, channel and time before they are written, so a very busy channel is
+    spread over several tasks and files. The manifest has one row per workspace
+    for its members and its channels, also when there are none, and one per
+    channel and day with messages: workspace_id, section, channel_id, day, n_rows.
     """
-    order = {"members": ["workspace_id", "user_id"], "channels": ["workspace_id", "channel_id", "user_id"],
-             "messages": ["workspace_id", "channel_id", "posted_at", "message_id"]}
-    found = {}
-    for section, rows in archive_sections(t).items():
-        rows.withColumn("section", F.lit(section)).repartitionByRange(*order[section]).sortWithinPartitions(*order[section]) \
-            .write.mode("append").partitionBy("workspace_id", "section").parquet(out)
-        wanted = rows.select("workspace_id", *[c for c in ("channel_id", "day") if c in rows.columns]).schema
-        found[section] = t.spark.read.schema(wanted.add("section", "string")).parquet(out).where(F.col("section") == section)
-    none = {"channel_id": F.lit(None).cast("string"), "day": F.lit(None).cast("date")}
-    days = found["messages"].groupBy("workspace_id", "section", "channel_id", "day").agg(F.count(F.lit(1)).alias("n_rows"))
-    for section, n in (("members", F.count(F.lit(1))), ("channels", F.countDistinct("channel_id"))):
-        counts = found[section].groupBy("workspace_id").agg(n.alias("n_rows"))
-        days = days.unionByName(t.workspaces.select("workspace_id").distinct().join(counts, "workspace_id", "left").select(
-            "workspace_id", F.lit(section).alias("section"), *[c.alias(name) for name, c in none.items()],
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
-    return days
+    order = ["workspace_id", "section", "channel_id", "posted_at", "message_id", "user_id"]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        part.withColumn("section", F.lit(section)) for section, part in archive_sections(t).items()])
+    # Tasks put their own files in place, as one process moving every workspace's folder would take as long as writing them.
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("workspace_id") \
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(out)
+    place = ["workspace_id", "section", "channel_id", "day"]
+    held = stored(t.spark.read.schema(rows.select(place).schema).parquet(out).groupBy(place).agg(F.count(F.lit(1)).alias("n_rows")),
+                  "archive-counts")
+    manifest = held.where(F.col("section") == "messages")
+    for section, n in (("members", F.sum("n_rows")), ("channels", F.count("channel_id"))):
+        counts = held.where(F.col("section") == section).groupBy("workspace_id").agg(n.alias("n_rows"))
+        manifest = manifest.unionByName(t.workspaces.select("workspace_id").distinct().join(counts, "workspace_id", "left").select(
+            "workspace_id", F.lit(section).alias("section"), F.lit(None).cast("string").alias("channel_id"),
+            F.lit(None).cast("date").alias("day"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+    return manifest
