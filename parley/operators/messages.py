@@ -73,8 +73,8 @@ def channel_timeline(t: Tables, require_sender: bool = False, scope: DataFrame |
         msgs = msgs.join(scope.select("channel_id"), "channel_id", "left_semi")
     msgs = msgs.join(t.channels.select("channel_id"), "channel_id", "left_semi")
     msgs = with_sender_name(msgs, t, require_sender=require_sender)
-    return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True,
-                           key_cols=["message_id"]).select(
+    # Whole rows are put in order and written, so that a history can be counted and returned from one copy.
+    return sequence_within(msgs, ["channel_id"], ["posted_at", "message_id"], dedupe=True).select(
         "channel_id", "message_id", "sender_id", "body", "posted_at", "sender_name", "seq"
     )
 

@@ -61,3 +61,8 @@ def test_many_searches_of_one_channel_write_its_messages_once(spark):
         == [(f"m{i:03}", i + 1) for i in range(200)]
     assert hits.count() == 12_000
     assert written() - before < 1_000_000
+
+
+def test_a_written_history_is_not_made_again_from_the_message_log(spark):
+    history = M.channel_timeline(Tables(spark, data_dir("odd")))
+    assert not [f for f in history.inputFiles() if "messages.parquet" in f]
