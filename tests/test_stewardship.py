@@ -56,3 +56,14 @@ def test_text_that_no_rule_alters_is_not_shuffled(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffled.startswith("Union")  # one branch passes through, the other meets the changes
+
+
+def test_posts_are_sent_to_their_channels_once_for_both_rules(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = S.audit_access_breaches(Tables(spark, data_dir("odd")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "message_id" in line]) == 1
