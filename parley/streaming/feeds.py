@@ -189,7 +189,10 @@ def affected_sidebars(t: Tables, changes: DataFrame) -> DataFrame:
     a sidebar outright (see ``write_sidebar_removals``).
     """
     homes = t.channels.select("channel_id", F.col("workspace_id").alias("_home"), "type")
-    c = changes.join(homes, "channel_id", "left").withColumn("workspace_id", F.coalesce("workspace_id", "_home"))
+    # New workspace members name no channel; in the join they would all meet in one task.
+    c = changes.where("channel_id IS NOT NULL").join(homes, "channel_id", "left") \
+        .unionByName(changes.where("channel_id IS NULL"), allowMissingColumns=True) \
+        .withColumn("workspace_id", F.coalesce("workspace_id", "_home"))
     named = c.where(F.col("user_id").isNotNull()).select("workspace_id", "user_id")
     new_channel = F.col("source") == "channel"
     watched = c.where((new_channel & (F.col("type") != "public"))

@@ -174,3 +174,13 @@ def test_sidebars_of_one_large_batch_are_not_gathered_by_batch(spark, tmp_path):
         assert "BroadcastHashJoin" in latest._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_changes_without_a_channel_do_not_meet_in_one_task(spark):
+    t = Tables(spark, data_dir("odd"))
+    changes = t.channels.select(F.lit("channel").alias("source"), "workspace_id", "channel_id", F.col("creator_id").alias("user_id")) \
+        .unionByName(t.workspace_memberships.select(F.lit("workspace_member").alias("source"), "workspace_id",
+                                                    F.lit(None).cast("string").alias("channel_id"), "user_id"))
+    plan = L.affected_sidebars(t, changes)._jdf.queryExecution().optimizedPlan().toString()
+    looked_up = [part.split("Relation")[0] for part in plan.split("Join LeftOuter")[1:]]
+    assert looked_up and all("isnotnull(channel_id" in rows for rows in looked_up)
